@@ -108,5 +108,5 @@ def normalize_census(records: DataFrame) -> DataFrame:
     """
     categories = [name for name in FEATURE_FIELDS if name not in NUMBER_FIELDS]
     cleaned = {name: strip_blanks(F.col(name)) for name in categories}
-    cleaned["income"] = F.regexp_replace(strip_blanks(F.col("income")), r"\.\z", "")
+    cleaned["income"] = F.regexp_replace(strip_blanks(F.col("income")), r"(?<=\S)\.\z", "")
     return records.withColumns(cleaned)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
 _ALWAYS_WHOLE_FROM = 2.0**52
+_EXACT_POWERS_OF_TEN = 22
 
 
 def is_finite(value: Column) -> Column:
@@ -29,6 +30,20 @@ def floor_double(value: Column) -> Column:
     return F.when(F.abs(value) < _ALWAYS_WHOLE_FROM, F.floor(value).cast("double")).otherwise(value)
 
 
+def round_decimal(value: Column, digits: int) -> Column:
+    """``F.round`` for doubles: by the shortest decimal form, with halves away from zero.
+
+    ``F.round`` builds a BigDecimal per value. Away from a half, binary arithmetic gives the same
+    double several times faster, so only the values near one take the slow way.
+    """
+    if not 0 <= digits <= _EXACT_POWERS_OF_TEN:
+        return F.round(value, digits)
+    scaled = value * 10.0**digits
+    nearest = F.rint(scaled)
+    clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e11)
+    return F.when(clear, nearest / 10.0**digits + 0.0).otherwise(F.round(value, digits))
+
+
 def sigmoid(margin: Column) -> Column:
     """The logistic function, which maps a margin to a probability."""
     return 1.0 / (1.0 + F.exp(-margin))

@@ -1,8 +1,8 @@
 """Expressions on dense (``features``) and sparse (``indices``, ``amounts``) vectors.
 
-Spark interprets array lambdas element by element but compiles plain arithmetic, so narrow vectors
-get one term per element and only wide ones a lambda. The terms are written as SQL text, which
-reaches the JVM in one call; these builders therefore take column names.
+Spark interprets array lambdas element by element but compiles plain arithmetic. Where that matters,
+narrow vectors get one term per element and only wide ones a lambda. The terms are written as SQL
+text, which reaches the JVM in one call; those builders therefore take column names.
 """
 
 import math
@@ -14,15 +14,14 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.literals import constant
 
-# Beyond this many terms the generated method grows too large for the JVM to compile.
+# Beyond these sizes the generated method grows too large for the JVM to compile.
 _MAX_UNROLLED_TERMS = 48
-_MAX_UNROLLED_ROUNDINGS = 16
+_MAX_UNROLLED_LOOKUPS = 16
 
 
 def all_finite(vector: Column) -> Column:
     """True if the array exists and holds no null, NaN or infinity; never null."""
-    nan, high, low = (F.array_contains(vector, bad) for bad in (math.nan, math.inf, -math.inf))
-    return (nan | high | low).eqNullSafe(False)
+    return F.forall(vector, lambda value: F.abs(value) < math.inf).eqNullSafe(True)
 
 
 def is_dense_vector(vector: Column, width: int) -> Column:
@@ -30,54 +29,28 @@ def is_dense_vector(vector: Column, width: int) -> Column:
     return (F.size(vector) == width) & all_finite(vector)
 
 
-def strictly_ascending(indices: Column) -> Column:
-    """True if every element is greater than the one before it."""
-    return indices == F.array_distinct(F.sort_array(indices))
-
-
 def is_sparse_vector(indices: Column, amounts: Column, width: int) -> Column:
-    """True if ascending positions below ``width`` pair up with finite amounts; never null."""
-    in_range = (F.get(indices, 0) >= 0) & (F.array_max(indices) < width)
-    well_formed = (
-        (F.size(indices) == F.size(amounts))
-        & ((F.size(indices) == 0) | in_range)
-        & all_finite(amounts)
-        & strictly_ascending(indices)
-    )
-    return well_formed.eqNullSafe(True)
+    """True if strictly ascending positions below ``width`` have finite amounts; never null."""
+    last_if_ascending = F.aggregate(indices, F.lit(-1), lambda last, i: F.when(i > last, i))
+    paired = (last_if_ascending < width) & (F.size(indices) == F.size(amounts))
+    return paired.eqNullSafe(True) & all_finite(amounts)
 
 
-def to_dense(indices: Column, amounts: Column, width: int) -> Column:
-    """Write a sparse vector out in full, in time linear in ``width``."""
+def to_dense(indices: str, amounts: str, width: int) -> Column:
+    """Write a sparse vector out in full, with zeros for its absent entries."""
+    if 0 < width <= _MAX_UNROLLED_LOOKUPS:
+        places = (f"int(array_position({indices}, {j})) - 1" for j in range(width))
+        return F.array(*(F.expr(f"coalesce(get({amounts}, {place}), 0D)") for place in places))
 
     def gap_and_value(index: Column, place: Column) -> Column:
         gap = index - F.coalesce(F.get(indices, place - 1), F.lit(-1)) - 1
-        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(amounts[place]))
+        return F.concat(F.array_repeat(F.lit(0.0), gap), F.array(F.get(amounts, place)))
 
     tail = width - 1 - F.coalesce(F.array_max(indices), F.lit(-1))
     head = F.flatten(F.transform(indices, gap_and_value))
     return F.concat(head, F.array_repeat(F.lit(0.0), tail))
 
 
-def rounded(vector: str, width: int, digits: int) -> Column:
-    """Round each element's decimal form to ``digits`` places, halves away from zero.
-
-    Spark's ``round`` does this through a BigDecimal. Away from a half, binary arithmetic gives the
-    same double many times faster, so only the values near one take the slow way.
-    """
-    scale = f"1e{digits}D"
-
-    def element(x: str) -> str:
-        scaled = f"{x} * {scale}"
-        clear = f"abs({scaled}) < 1e11D AND abs({scaled} - rint({scaled})) < 0.499D"
-        return f"if({clear}, rint({scaled}) / {scale} + 0D, round({x}, {digits}))"
-
-    if width > _MAX_UNROLLED_ROUNDINGS:
-        return F.expr(f"transform({vector}, x -> {element('x')})")
-    elements = ", ".join(element(f"{vector}[{j}]") for j in range(width))
-    return F.expr(f"if({vector} IS NULL, NULL, array({elements}))")
-
-
 def dot_products(vector: str, matrix: np.ndarray, offsets: np.ndarray) -> Column:
     """An array holding ``offsets[i] + matrix[i] . vector`` for every row of the matrix."""
     return _row_sums(vector, matrix, offsets, lambda x, m: f"{x} * {m}")

@@ -1,8 +1,9 @@
 """The update rule that linear and logistic regression share."""
 
 import math
+from collections import deque
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -51,3 +52,49 @@ class Descent:
                 if t >= 2 and math.hypot(*change) < limit:
                     break
         return path
+
+
+class LookAhead:
+    """A ``Gradient`` for smooth losses that serves most iterations without reading the data.
+
+    One call of ``measure``, a pass over the data, gives the gradient and the curvature at several
+    coefficient vectors. Those are placed where the descent is expected to go, by running it ahead
+    on what has been measured so far. An iteration that lands within ``_NEAR`` of a measured vector
+    is answered by the tangent there, whose error is of the order of that distance squared. Any
+    other starts a new pass, so a bad forecast costs time but never accuracy.
+    """
+
+    _NEAR = 1e-6
+    _HORIZON = 32
+
+    def __init__(
+        self,
+        descent: Descent,
+        measure: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
+        lengths: Callable[[np.ndarray], np.ndarray],
+    ) -> None:
+        """``lengths`` tells, for each row of coefficient changes, how much the margins change."""
+        self._forecast = replace(descent, iterations=min(descent.iterations, self._HORIZON))
+        self._measure = measure
+        self._lengths = lengths
+        self._measured: deque[tuple[np.ndarray, ...]] = deque(maxlen=16 * self._HORIZON)
+
+    def __call__(self, t: int, coefficients: np.ndarray) -> np.ndarray:
+        ahead = []
+        if self._measured:
+            distance, slope = self._tangent(coefficients)
+            if distance <= self._NEAR:
+                return slope
+            ahead = self._forecast.path(lambda _, at: self._tangent(at)[1], coefficients, t - 1)
+        anchors = np.array([coefficients, *ahead])
+        slopes, curvatures = self._measure(anchors)
+        self._measured.extend(zip(anchors, slopes, curvatures))
+        return slopes[0]
+
+    def _tangent(self, coefficients: np.ndarray) -> tuple[float, np.ndarray]:
+        """The distance to the nearest measured vector, and the gradient extrapolated from it."""
+        anchors = np.array([anchor for anchor, *_ in self._measured])
+        distances = np.nan_to_num(self._lengths(coefficients - anchors), nan=math.inf)
+        anchor, slope, curvature = self._measured[distances.argmin()]
+        estimate = slope + curvature @ (coefficients - anchor)
+        return distances.min() if np.isfinite(estimate).all() else math.inf, estimate

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import is_finite
-from fitloom.functions.vectors import is_dense_vector, is_sparse_vector, rounded, to_dense
-from fitloom.runtime.frames import require_model_size
+from fitloom.functions.scalars import is_finite, round_decimal
+from fitloom.functions.vectors import is_dense_vector, is_sparse_vector, to_dense
+from fitloom.runtime.frames import require_model_size, with_column_once
 
 
 def is_sparse(points: DataFrame) -> bool:
@@ -22,6 +22,12 @@ def with_valid_vectors(points: DataFrame, width: int) -> DataFrame:
     return points.where(is_dense_vector(F.col("features"), width))
 
 
+def blank_invalid_vectors(points: DataFrame, width: int) -> DataFrame:
+    """Keep every dense point, but make its vector null unless it is finite and of that width."""
+    features = F.col("features")
+    return with_column_once(points, "features", F.when(is_dense_vector(features, width), features))
+
+
 def with_known_labels(points: DataFrame) -> DataFrame:
     """Keep the points whose label is not null, NaN or infinite."""
     return points.where(is_finite(F.col("label")))
@@ -37,9 +43,10 @@ def assemble_features(
     )
 
 
-def round_features(points: DataFrame, width: int, digits: int = 4) -> DataFrame:
+def round_features(points: DataFrame, digits: int = 4) -> DataFrame:
     """Round every feature, but not the label, with halves away from zero."""
-    return points.withColumn("features", rounded("features", width, digits))
+    rounded = F.transform("features", lambda value: round_decimal(value, digits))
+    return points.withColumn("features", rounded)
 
 
 def project_features(points: DataFrame, kept: Sequence[int]) -> DataFrame:
@@ -56,14 +63,16 @@ def sparse_width(points: DataFrame) -> int:
 def densify(points: DataFrame, width: int) -> DataFrame:
     """Replace ``indices`` and ``amounts`` by ``features``, with zeros for absent entries."""
     require_model_size(width, "a dense vector")
-    features = to_dense(F.col("indices"), F.col("amounts"), width)
-    return points.withColumn("features", features).drop("indices", "amounts")
+    dense = with_column_once(points, "features", to_dense("indices", "amounts", width))
+    return dense.drop("indices", "amounts")
 
 
 def entries(points: DataFrame, *keep: str) -> DataFrame:
     """One row per stored vector element: the ``keep`` columns, ``feature`` and ``value``."""
     if not is_sparse(points):
-        return points.select(*keep, F.posexplode("features").alias("feature", "value"))
+        # A plain explode would make the optimiser build each vector again to test its length.
+        cells = points.select(*keep, F.posexplode_outer("features").alias("feature", "value"))
+        return cells.where(F.col("feature").isNotNull())
     pairs = F.arrays_zip("indices", "amounts")
     return points.select(*keep, F.inline(pairs).alias("feature", "value"))
 
@@ -79,13 +88,17 @@ def entries_and_marker(points: DataFrame, marker: int, *keep: str) -> DataFrame:
     return entries(marked, *keep)
 
 
-def collapse_repeats(points: DataFrame) -> DataFrame:
+def collapse_repeats(points: DataFrame, width: int) -> DataFrame:
     """One row per distinct dense labelled point, with the number of its rows as ``copies``.
 
-    Coded records repeat heavily, so one shuffle here shrinks every later pass of a fit.
+    Coded records repeat heavily, so one shuffle here shrinks every later pass of a fit. Grouping
+    by the elements, not by the array, keeps the aggregate in generated code.
     """
+    names = [f"_x{j}" for j in range(width)]
+    spread = points.selectExpr("*", *(f"features[{j}] AS {name}" for j, name in enumerate(names)))
     copies = F.sum("copies") if "copies" in points.columns else F.count("*")
-    return points.groupBy("label", "features").agg(copies.alias("copies"))
+    distinct = spread.groupBy("label", *names).agg(copies.alias("copies"))
+    return distinct.select("label", F.array(*names).alias("features"), "copies")
 
 
 def preview(points: DataFrame, key: str, n: int = 5) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.literals import constant
-from fitloom.functions.vectors import dot_products, is_dense_vector, sparse_dot_products
-from fitloom.operators.descent import Descent
+from fitloom.functions.vectors import dot_products, sparse_dot_products
+from fitloom.operators.descent import Descent, Gradient
 from fitloom.operators.features import is_sparse
 from fitloom.operators.moments import Moments
 from fitloom.operators.scaling import Scaler
@@ -78,10 +78,14 @@ class LinearFit:
     path: Sequence[np.ndarray] = ()
 
     @classmethod
-    def of_path(cls, path: Sequence[np.ndarray], start: np.ndarray, n_rows: int) -> "LinearFit":
-        """The fit at the end of a descent."""
+    def by_descent(
+        cls, descent: Descent, gradient: Gradient, width: int, n_rows: int
+    ) -> "LinearFit":
+        """Run a descent from its start."""
         if not n_rows:
-            return cls.without_rows(len(start) - 1)
+            return cls.without_rows(width)
+        start = descent.start(width)
+        path = descent.path(gradient, start)
         return cls(LinearModel.of(path[-1] if path else start), n_rows, path)
 
     @classmethod
@@ -114,8 +118,7 @@ def fit_linear(
         covariances = rows.scatter[:-1] / rows.count @ direction
         return np.append(covariances + mean_residual * rows.mean[:-1], mean_residual)
 
-    start = descent.start(train.width)
-    return LinearFit.of_path(descent.path(gradient, start), start, train.count)
+    return LinearFit.by_descent(descent, gradient, train.width, train.count)
 
 
 def fit_ridge(train: Moments, reg: float = 0.1) -> LinearFit:
@@ -142,13 +145,10 @@ def predict_linear(model: LinearModel, points: DataFrame) -> DataFrame:
 def with_margins(points: DataFrame, models: Mapping[int, LinearModel], width: int) -> DataFrame:
     """One row per dense point and model, with ``model_id`` and ``margin``, from a single scan.
 
-    The points need not be valid: an unusable vector gets null margins.
+    A null vector gets null margins.
     """
     coefficients = np.reshape([model.coefficients for model in models.values()], (-1, width + 1))
-    margins = F.when(
-        is_dense_vector(F.col("features"), width),
-        dot_products("features", coefficients[:, :-1], coefficients[:, -1]),
-    ).otherwise(F.array())
+    margins = dot_products("features", coefficients[:, :-1], coefficients[:, -1])
     pairs = F.arrays_zip(constant(list(models), "array<bigint>"), margins)
     return points.select("*", F.inline(pairs).alias("model_id", "margin"))
 

@@ -1,6 +1,8 @@
 """Binary logistic regression on labels 0 and 1."""
 
 from contextlib import AbstractContextManager
+from dataclasses import replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
@@ -9,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.functions.scalars import sigmoid
-from fitloom.operators.descent import Descent, Gradient
+from fitloom.operators.descent import Descent, Gradient, LookAhead
 from fitloom.operators.features import collapse_repeats, is_sparse
 from fitloom.operators.linear import LinearFit, LinearModel
 from fitloom.operators.moments import Moments, Part, measure, merge
@@ -21,12 +23,18 @@ from fitloom.runtime.training_set import TrainingSet, training_set
 PLAIN_DESCENT = Descent(iterations=100, reg=0.01, intercept=False)
 STANDARDIZED_DESCENT = Descent(iterations=100, reg=0.01)
 
+# Curvature takes a product per pair of features, which pays for itself only on narrow points.
+_MAX_LOOK_AHEAD_WIDTH = 32
+
 
 def fit_logistic(points: DataFrame, width: int, descent: Descent = PLAIN_DESCENT) -> LinearFit:
-    """Gradient descent on dense or sparse features as they are, with one pass per iteration."""
+    """Full-batch gradient descent on dense or sparse features as they are."""
     with cached_points(points, width) as train:
-        start = descent.start(width)
-        return LinearFit.of_path(descent.path(loss_gradient(train), start), start, train.n_rows)
+        if is_sparse(points):
+            gradient = _one_pass_gradient(train)
+        else:
+            gradient = _dense_gradient(train, cached_moments(train), descent)
+        return LinearFit.by_descent(descent, gradient, width, train.n_rows)
 
 
 def fit_standardized_logistic(
@@ -34,10 +42,10 @@ def fit_standardized_logistic(
 ) -> tuple[LinearFit, Scaler]:
     """Gradient descent on the z-scores of dense features; the fit is in those units."""
     with cached_points(points, width) as train:
-        scaler = cached_moments(train).scaler()
-        start = descent.start(width)
-        path = descent.path(standardized_gradient(train, scaler), start)
-        return LinearFit.of_path(path, start, train.n_rows), scaler
+        moments = cached_moments(train)
+        scaler = moments.scaler()
+        gradient = standardized_gradient(train, moments, scaler, descent)
+        return LinearFit.by_descent(descent, gradient, width, train.n_rows), scaler
 
 
 def fit_converged_logistic(
@@ -48,7 +56,7 @@ def fit_converged_logistic(
     The intercept is not penalised, so there is an optimum only if both classes occur. Otherwise
     the result is a fit on no rows.
     """
-    with persisted(collapse_repeats(points)) as distinct:
+    with persisted(collapse_repeats(points, width)) as distinct:
         sizes = dict(distinct.groupBy(F.col("label") == 1).sum("copies").collect())
         if len(sizes) < 2:
             return LinearFit.without_rows(width), None
@@ -75,8 +83,9 @@ def classify_margins(rows: DataFrame) -> DataFrame:
 def cached_points(points: DataFrame, width: int) -> AbstractContextManager[TrainingSet]:
     """Cache labelled points for a descent, keeping each distinct dense point only once."""
     require_model_size(width + 1, "the logistic model")
-    distinct = points if is_sparse(points) else collapse_repeats(points)
-    return training_set(distinct, width, labelled=True)
+    if is_sparse(points):
+        return training_set(points.withColumn("copies", F.lit(1)), width, labelled=True)
+    return training_set(collapse_repeats(points, width), width, labelled=True)
 
 
 def cached_moments(train: TrainingSet) -> Moments:
@@ -88,30 +97,58 @@ def cached_moments(train: TrainingSet) -> Moments:
     return Moments(*train.fold(summarise, merge)) if train.n_rows else Moments.empty(train.width)
 
 
-def loss_gradient(train: TrainingSet) -> Gradient:
+def standardized_gradient(
+    train: TrainingSet, moments: Moments, scaler: Scaler, descent: Descent
+) -> Gradient:
+    """The gradient of the mean log loss on the z-scores of cached dense points."""
+    mean, factors = scaler.mean, scaler.factors
+    z_scores = train.mapped(lambda b: replace(b, features=(b.features - mean) * factors))
+    return _dense_gradient(z_scores, moments.standardized(scaler), descent)
+
+
+def _dense_gradient(train: TrainingSet, moments: Moments, descent: Descent) -> Gradient:
+    if train.width > _MAX_LOOK_AHEAD_WIDTH:
+        return _one_pass_gradient(train)
+
+    def root_mean_square_margins(coefficients: np.ndarray) -> np.ndarray:
+        weights, intercepts = coefficients[:, :-1], coefficients[:, -1]
+        variances = (weights @ moments.scatter[:-1, :-1] * weights).sum(axis=1) / moments.count
+        return np.sqrt(np.abs(variances) + (weights @ moments.mean[:-1] + intercepts) ** 2)
+
+    return LookAhead(descent, partial(_slopes_and_curvatures, train), root_mean_square_margins)
+
+
+def _one_pass_gradient(train: TrainingSet) -> Gradient:
     """The gradient of the mean log loss; each call is one pass over the cached points."""
 
-    def gradient(_: int, coefficients: np.ndarray) -> np.ndarray | None:
+    def gradient(_: int, coefficients: np.ndarray) -> np.ndarray:
         def summarise(block: Block) -> np.ndarray:
             margins = block.dot(coefficients[:-1]) + coefficients[-1]
-            errors = 1 / (1 + np.exp(-margins)) - block.labels
-            if block.copies is not None:
-                errors *= block.copies
+            errors = (_sigmoid(margins) - block.labels) * block.copies
             return np.append(block.weighted_sum(errors), errors.sum())
 
-        return train.fold(summarise) / train.n_rows if train.n_rows else None
+        return train.fold(summarise) / train.n_rows
 
     return gradient
 
 
-def standardized_gradient(train: TrainingSet, scaler: Scaler) -> Gradient:
-    """``loss_gradient`` for a model of z-scores. The chain rule spares rescaling the cache."""
-    raw_gradient = loss_gradient(train)
+def _slopes_and_curvatures(train: TrainingSet, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The mean log loss's gradient and Hessian for each row of coefficients, in one pass."""
+    size = train.width + 1
+    first, second = np.triu_indices(size)
 
-    def gradient(t: int, coefficients: np.ndarray) -> np.ndarray | None:
-        slope = raw_gradient(t, LinearModel.of(coefficients).in_raw_units(scaler).coefficients)
-        if slope is None:
-            return None
-        return np.append((slope[:-1] - slope[-1] * scaler.mean) * scaler.factors, slope[-1])
+    def summarise(block: DenseBlock) -> np.ndarray:
+        terms = np.vstack([block.features.T, np.ones(len(block.features))])
+        chances = _sigmoid(at @ terms)
+        weighted = terms * block.copies
+        slopes = (chances - block.labels) @ weighted.T
+        return np.hstack([slopes, (chances * (1 - chances)) @ (weighted[first] * terms[second]).T])
 
-    return gradient
+    means = train.fold(summarise) / train.n_rows
+    curvatures = np.empty((len(at), size, size))
+    curvatures[:, first, second] = curvatures[:, second, first] = means[:, size:]
+    return means[:, :size], curvatures
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return 0.5 + 0.5 * np.tanh(0.5 * margins)

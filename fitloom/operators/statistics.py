@@ -12,7 +12,7 @@ from fitloom.functions.vectors import to_dense
 from fitloom.operators.features import entries, entries_and_marker, is_sparse, with_known_labels
 from fitloom.operators.moments import total_moments
 from fitloom.operators.scaling import fit_sparse_scaler, mean_and_std
-from fitloom.runtime.frames import collect_model, local_frame
+from fitloom.runtime.frames import collect_model, local_frame, with_column_once
 
 SCREEN_THRESHOLD = 0.15
 
@@ -104,7 +104,7 @@ def class_totals(points: DataFrame, width: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("feature", "total"))).alias("cells"))
         .select("label", "cells.feature", "cells.total")
     )
-    dense = cells.withColumn("sums", to_dense(F.col("feature"), F.col("total"), width + 1))
+    dense = with_column_once(cells, "sums", to_dense("feature", "total", width + 1))
     n_rows = F.col("sums")[width].cast("bigint")
     return dense.select("label", n_rows.alias("n_rows"), F.slice("sums", 1, width).alias("totals"))
 
@@ -122,9 +122,7 @@ def screen_by_class(
     n = float(scaler.n_rows)
     excess = F.col("total") - members * constant(scaler.mean)[feature]
     spread = F.sqrt(members * (n - members) * (n - 1) / n) * constant(scaler.std)[feature]
-    correlations = (
-        class_totals(points, width)
-        .select("label", "n_rows", F.posexplode("totals").alias("feature", "total"))
-        .select("label", "feature", F.try_divide(excess, spread).alias("r"))
-    )
-    return mark_selected(correlations, threshold).where("selected").drop("selected")
+    classes = class_totals(points, width)
+    cells = classes.select("*", F.posexplode("totals").alias("feature", "total"))
+    correlations = with_column_once(cells, "r", F.try_divide(excess, spread))
+    return mark_selected(correlations, threshold).where("selected").select("label", "feature", "r")

@@ -21,6 +21,7 @@ _QUANTILES_PER_BIN = 32
 
 def fit_tree(
     points: DataFrame,
+    width: int,
     classes: int = 2,
     impurity: str = "gini",
     max_depth: int = 10,
@@ -32,11 +33,11 @@ def fit_tree(
     rows. Features are instead binned over all rows first, after which the learner only sees each
     distinct combination of bins once, with a weight.
     """
-    with persisted(collapse_repeats(points)) as distinct:
+    with persisted(collapse_repeats(points, width)) as distinct:
         thresholds = _candidate_thresholds(distinct, max_bins)
         if not thresholds:
             return Tree({})
-        with persisted(collapse_repeats(_binned(distinct, thresholds))) as binned:
+        with persisted(collapse_repeats(_binned(distinct, thresholds), width)) as binned:
             known_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
             rows = binned.select(
                 F.col("label").alias("label", metadata=known_classes),

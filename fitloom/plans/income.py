@@ -63,7 +63,7 @@ def tree_study(
     """
     spark = lines.sparkSession
     train, test = _load_points(lines, output, codebook, normalize)
-    tree = fit_tree(train)
+    tree = fit_tree(train, CENSUS_WIDTH)
     predictions, errors = _deliver(_pairs(predict_tree(tree, test)), output)
 
     summary = local_frame(
@@ -114,11 +114,12 @@ def classifier_comparison(
     bayes = fit_naive_bayes(train, CENSUS_WIDTH)
     results = []
     if bayes.n_rows:
+        tree = fit_tree(train, CENSUS_WIDTH)
         logistic, scaler = fit_standardized_logistic(train, CENSUS_WIDTH)
         commoner_class = float(bayes.labels[np.argmax(bayes.sizes)])
         scored = test.withColumn("majority", F.lit(commoner_class))
         scored = predict_naive_bayes(bayes, scored).withColumnRenamed("prediction", "bayes")
-        scored = predict_tree(fit_tree(train), scored).withColumnRenamed("prediction", "tree")
+        scored = predict_tree(tree, scored).withColumnRenamed("prediction", "tree")
         scored = predict_logistic(logistic.model.in_raw_units(scaler), scored)
         stacked = scored.withColumnRenamed("prediction", "logistic").unpivot(
             "label", ["bayes", "logistic", "majority", "tree"], "model_name", "prediction"

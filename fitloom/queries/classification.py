@@ -25,6 +25,13 @@ def income_bayes_study(spark: SparkSession, data_dir: str, output: str | None =
     return studies.naive_bayes_study(lines, output, inputs.codebook(spark, data_dir))["summary"]
 
 
+def income_bayes_errors(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the naive Bayes study and list each test line's label, prediction and error."""
+    lines = read_table(spark, data_dir, "census_lines")
+    output = output or new_folder(spark, "income-bayes")
+    return studies.naive_bayes_study(lines, output, inputs.codebook(spark, data_dir))["predictions"]
+
+
 def income_tree_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Grow a tree on the raw census training lines and report its test error and size."""
     lines = read_table(spark, data_dir, "census_lines")
@@ -107,13 +114,21 @@ def logistic_score(spark: SparkSession, data_dir: str, output: str | None = None
 
 def tree_fit_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grow the depth-10 income tree on the training records and list its nodes."""
-    return tree_fitting.fit_tree(_training_points(spark, data_dir)).to_frame(spark)
+    return tree_fitting.fit_tree(_training_points(spark, data_dir), CENSUS_WIDTH).to_frame(spark)
+
+
+def tree_fit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grow the income tree and spell out each leaf as a rule, with how it fares on test records."""
+    points = inputs.census_points(spark, data_dir)
+    tree = tree_fitting.fit_tree(inputs.labelled(points, "train"), CENSUS_WIDTH)
+    rules = leaf_report({"fitted": tree}, inputs.labelled(points, "test"), FEATURE_FIELDS)
+    return rules.drop("tree_name")
 
 
 def tree_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare training and test error at depths 1 to 10, to show where overfitting begins."""
     points = inputs.census_points(spark, data_dir)
-    tree = tree_fitting.fit_tree(inputs.labelled(points, "train"), max_depth=10)
+    tree = tree_fitting.fit_tree(inputs.labelled(points, "train"), CENSUS_WIDTH, max_depth=10)
     return tree_fitting.depth_sweep(tree, inputs.labelled(points, "test"), range(1, 11))
 
 

@@ -50,6 +50,13 @@ SELECT (SELECT count(*) FROM points WHERE dataset = 'train') AS n_train,
 FROM {_bayes_predictions("points", "line_id")}
 """
 
+INCOME_BAYES_ERRORS = f"""
+WITH points AS {given.CENSUS_LINE_POINTS}
+SELECT line_id, label, prediction, pow(label - prediction, 2) AS squared_error,
+       squared_error - min(squared_error) OVER () AS normalized_error
+FROM {_bayes_predictions("points", "line_id")}
+"""
+
 LOGISTIC_SCORE = f"""
 SELECT model_id, record_id, 1 / (1 + exp(-{given.MARGIN})) AS probability,
        ({given.MARGIN} > 0)::DOUBLE AS prediction

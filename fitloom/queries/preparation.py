@@ -55,10 +55,15 @@ def scale_unit_variance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is centred. Returns one row per line and feature, zeros included.
     """
-    points = inputs.sparse_line_points(spark, data_dir)
-    scaler = fit_sparse_scaler(points)
-    cells = features.entries(features.densify(points, scaler.width), "line_id", "label")
-    return scaler.transform_entries(cells, "scaled").select("line_id", "feature", "label", "scaled")
+    return _scaled_line_cells(spark, data_dir, "scaled", centre=False)
+
+
+def standardize_sparse_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the LibSVM lines into z-scores, one row per line and feature.
+
+    Unlike scaling alone, this moves absent entries away from zero.
+    """
+    return _scaled_line_cells(spark, data_dir, "z", centre=True)
 
 
 def scale_sparse_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,8 +83,9 @@ def standardize_features(
     tracks = inputs.tracks(spark, data_dir)
     scaler = fit_scaler(tracks)
     write_table(scaler.to_frame(spark), output or new_folder(spark, "track-scaler"))
-    cells = scaler.transform_entries(features.entries(tracks, "track_id", "label"), "z", True)
-    return cells.select("track_id", "feature", "label", "z")
+    cells = features.entries(tracks, "track_id", "label")
+    z_scores = scaler.transform_entries(cells, "z", centre=True)
+    return z_scores.select("track_id", "feature", "label", "z")
 
 
 def project_screened_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,3 +112,10 @@ def split_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def preview_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the five tracks with the lowest ids as stored, with the length of their vectors."""
     return features.preview(read_table(spark, data_dir, "track_points"), "track_id")
+
+
+def _scaled_line_cells(spark: SparkSession, data_dir: str, name: str, centre: bool) -> DataFrame:
+    points = inputs.sparse_line_points(spark, data_dir)
+    scaler = fit_sparse_scaler(points)
+    cells = features.entries(features.densify(points, scaler.width), "line_id", "label")
+    return scaler.transform_entries(cells, name, centre).select("line_id", "feature", "label", name)

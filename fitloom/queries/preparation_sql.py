@@ -33,14 +33,22 @@ FROM {CODED_CATEGORIES} GROUP BY field_name, category, code, place
 
 DENSIFY_POINTS = f"SELECT * FROM {given.DENSIFIED_LINES}"
 
+_LINE_CELLS = f"""(
+    SELECT *, avg(x) OVER f AS mean,
+           CASE WHEN min(x) OVER f < max(x) OVER f THEN stddev_samp(x) OVER f END AS std
+    FROM (
+        SELECT *, unnest(range(len(features)))::INTEGER AS feature, unnest(features) AS x
+        FROM {given.DENSIFIED_LINES}
+    )
+    WINDOW f AS (PARTITION BY feature)
+)"""
+
 SCALE_UNIT_VARIANCE = f"""
-SELECT line_id, feature, label,
-       CASE WHEN min(x) OVER f < max(x) OVER f THEN x / stddev_samp(x) OVER f ELSE 0 END AS scaled
-FROM (
-    SELECT line_id, label, unnest(range(len(features)))::INTEGER AS feature, unnest(features) AS x
-    FROM {given.DENSIFIED_LINES}
-)
-WINDOW f AS (PARTITION BY feature)
+SELECT line_id, feature, label, coalesce(x / std, 0) AS scaled FROM {_LINE_CELLS}
+"""
+
+STANDARDIZE_SPARSE_LINES = f"""
+SELECT line_id, feature, label, coalesce((x - mean) / std, 0) AS z FROM {_LINE_CELLS}
 """
 
 SCALE_SPARSE_POINTS = f"""

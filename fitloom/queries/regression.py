@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fitloom.functions.scalars import is_finite
 from fitloom.operators import moments, tuning
 from fitloom.operators.descent import Descent
-from fitloom.operators.features import with_valid_vectors
+from fitloom.operators.features import blank_invalid_vectors, with_valid_vectors
 from fitloom.operators.linear import LinearFit, fit_linear, fit_ridge, predict_linear, with_margins
 from fitloom.operators.splits import fold_number, split_dataset
 from fitloom.plans import regression as studies
@@ -25,6 +25,15 @@ def year_regression_study(
     return studies.regression_study(lines, output, width=TRACK_WIDTH)["summary"]
 
 
+def year_regression_residuals(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Run the regression study and list its best fit's error on every validation line."""
+    lines = read_table(spark, data_dir, "track_lines")
+    output = output or new_folder(spark, "year-regression")
+    return studies.regression_study(lines, output, width=TRACK_WIDTH)["validation_residuals"]
+
+
 def scaled_regression_study(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -74,7 +83,8 @@ def linear_score(spark: SparkSession, data_dir: str, output: str | None = None)
     A track without twelve finite features gets a null prediction.
     """
     models = load_usable_models(read_table(spark, data_dir, "linear_models"), "year", TRACK_WIDTH)
-    scored = with_margins(read_table(spark, data_dir, "track_points"), models, TRACK_WIDTH)
+    tracks = blank_invalid_vectors(read_table(spark, data_dir, "track_points"), TRACK_WIDTH)
+    scored = with_margins(tracks, models, TRACK_WIDTH)
     predictions = scored.select("model_id", "track_id", F.col("margin").alias("prediction"))
     return write_table(predictions, output or new_folder(spark, "year-predictions"))
 

@@ -1,9 +1,14 @@
-"""The two file operations that DataFrames lack, on any file system that Spark can reach."""
+"""The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)
@@ -12,10 +17,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def create_marker(spark: SparkSession, file: str) -> None:
-    """Create an empty file, which readers see either whole or not at all."""
-    file_system, path = _locate(spark, file)
-    file_system.createNewFile(path)
+def publish(spark: SparkSession, draft: str, target: str) -> None:
+    """Give a folder that this run has just written its final name, which must still be free."""
+    (file_system, old), (_, new) = _locate(spark, draft), _locate(spark, target)
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"could not publish {draft} as {target}")
 
 
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:

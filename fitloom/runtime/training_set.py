@@ -8,7 +8,7 @@ import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from fitloom.runtime.passes import Merge, Summary, fold_batches, unpickled
 # A block and the arrays computed from it should fit the processor's cache.
 _BLOCK_BYTES = 256 * 2**10
 # Less than this per task costs more to schedule than to compute.
-_MIN_TASK_BYTES = 384 * 2**10
+_MIN_TASK_BYTES = 512 * 2**10
 _MAX_TASK_BYTES = 256 * 2**20
 
 
@@ -31,31 +31,36 @@ class TrainingSet:
     """Cached blocks of points. ``n_rows`` counts every row that they stand for."""
 
     blocks: DataFrame
-    block_type: type[Block]
+    open_block: Callable[[tuple], Block]
     partitions: int
     width: int
     n_rows: int
 
     def fold(self, summarise: Callable[[Block], Summary], merge: Merge = np.add) -> Summary | None:
         """Run one distributed pass that summarises every block and merges the summaries."""
-        block_type, width = self.block_type, self.width
+        open_block = self.open_block
 
         def summarise_batch(batch: pa.RecordBatch) -> Iterator[Summary]:
-            return (summarise(block_type(width, *arrays)) for arrays in unpickled(batch))
+            return (summarise(open_block(arrays)) for arrays in unpickled(batch))
 
         return fold_batches(self.blocks, summarise_batch, merge, self.partitions)
 
+    def mapped(self, change: Callable[[Block], Block]) -> "TrainingSet":
+        """A view of the same cache in which every block has passed through ``change``."""
+        open_block = self.open_block
+        return replace(self, open_block=lambda arrays: change(open_block(arrays)))
+
 
 @contextmanager
 def training_set(points: DataFrame, width: int, labelled: bool = False) -> Iterator[TrainingSet]:
-    """Pack and cache valid dense or sparse vectors; ``labelled`` adds ``label`` and any ``copies``.
+    """Pack and cache valid dense or sparse vectors; ``labelled`` adds ``label`` and ``copies``.
 
     The cache spills to disk and keeps its lineage, so losing an executor only costs the time to
     pack its blocks again.
     """
     block_type = DenseBlock if "features" in points.columns else SparseBlock
     vector = ["features"] if block_type is DenseBlock else ["indices", "amounts"]
-    extras = [name for name in ("label", "copies") if labelled and name in points.columns]
+    extras = ["label", "copies"] if labelled else []
     packed = points.select(*vector, *extras).mapInArrow(
         _packing(block_type, width), "block binary, n_rows bigint, n_bytes bigint"
     )
@@ -70,8 +75,13 @@ def training_set(points: DataFrame, width: int, labelled: bool = False) -> Itera
         cores = points.sparkSession.sparkContext.defaultParallelism
         if better := _better_partition_count([size.n_bytes for size in sizes], partitions, cores):
             blocks, partitions = caches.enter_context(persisted(packed.repartition(better))), better
-        n_rows = sum(size.n_rows for size in sizes)
-        yield TrainingSet(blocks.select("block"), block_type, partitions, width, n_rows)
+        yield TrainingSet(
+            blocks.select("block"),
+            lambda arrays: block_type(width, *arrays),
+            partitions,
+            width,
+            n_rows=sum(size.n_rows for size in sizes),
+        )
 
 
 def _better_partition_count(filled_bytes: list[int], partitions: int, cores: int) -> int | None:

@@ -8,6 +8,7 @@ unless the line is ok. No line, however broken, makes a parser fail.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitloom.functions.scalars import is_finite
 from fitloom.functions.text import NUMBER, is_blank, to_number, to_numbers
 from fitloom.functions.vectors import all_finite, is_sparse_vector
 from fitloom.operators.features import round_features
@@ -39,7 +40,7 @@ def parse_labeled_lines(lines: DataFrame, width: int) -> DataFrame:
     parsed = _parse_numbers(lines, ",", width + 1).withColumns(
         {"label": F.col("numbers")[0], "features": F.slice("numbers", 2, width)}
     )
-    return round_features(parsed.drop("numbers"), width, FEATURE_DIGITS)
+    return round_features(parsed.drop("numbers"), FEATURE_DIGITS)
 
 
 def parse_vector_lines(lines: DataFrame, width: int) -> DataFrame:
@@ -87,7 +88,7 @@ def parse_sparse_lines(lines: DataFrame) -> DataFrame:
     )
     shaped = line.rlike(rf"\A\s*+{NUMBER}(?:\s++\d++:{NUMBER})*+\s*+\z")
     typed = {name: F.col(f"point.{name}") for name in ("label", "indices", "amounts")}
-    sound = all_finite(F.array(typed["label"])) & is_sparse_vector(
+    sound = is_finite(typed["label"]) & is_sparse_vector(
         typed["indices"], typed["amounts"], MAX_SPARSE_WIDTH
     )
     status = F.when(sound, OK).when(is_blank(line), "blank").otherwise("malformed")
@@ -136,6 +137,6 @@ def _parse_numbers(lines: DataFrame, separator: str, n_fields: int) -> DataFrame
 
 def _with_status(lines: DataFrame, status: Column, typed: dict[str, Column]) -> DataFrame:
     accepted = is_ok()
-    return lines.withColumn("status", status).withColumns(
+    return with_column_once(lines, "status", status).withColumns(
         {name: F.when(accepted, value) for name, value in typed.items()}
     )

@@ -1,37 +1,57 @@
-"""One-call readers from a path of text files to typed rows.
+"""One call from a path of text files to typed rows, or to a stored table of them.
 
-They are strict by default: an invalid line raises ``InvalidLineError``. With ``strict=False`` such
-lines are left out; use ``load_lines`` instead to keep them for inspection.
+The ``read_*`` functions are strict by default: an invalid line raises ``InvalidLineError``. With
+``strict=False`` such lines are left out. ``ingest_files`` keeps them in a quarantine instead.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.sources import formats
-from fitloom.sources.ingest import require_valid
-from fitloom.sources.text_files import read_lines
+from fitloom.sources.ingest import LoadedLines, load_lines, require_valid
+from fitloom.sources.text_files import read_lines, read_train_and_test_lines
+
+# The parser of each format. Dense formats take their width from the first numeric line.
+PARSERS: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "labeled": lambda lines: formats.parse_labeled_lines(lines, formats.labeled_width(lines)),
+    "census": formats.parse_census_lines,
+    "libsvm": formats.parse_sparse_lines,
+    "vectors": lambda lines: formats.parse_vector_lines(lines, formats.vector_width(lines)),
+}
 
 
 def read_labeled_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Read ``label,f0,f1,...`` lines that are as wide as the first numeric one."""
-    lines = read_lines(spark, path)
-    return _typed(formats.parse_labeled_lines(lines, formats.labeled_width(lines)), strict)
+    """Read ``label,f0,f1,...`` lines as dense labelled points."""
+    return _read(spark, "labeled", path, strict)
 
 
 def read_census_csv(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Read census records of 15 comma-separated fields."""
-    return _typed(formats.parse_census_lines(read_lines(spark, path)), strict)
+    return _read(spark, "census", path, strict)
 
 
 def read_libsvm(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
     """Read ``label index:value ...`` lines as sparse labelled points."""
-    return _typed(formats.parse_sparse_lines(read_lines(spark, path)), strict)
+    return _read(spark, "libsvm", path, strict)
 
 
 def read_dense_vectors(spark: SparkSession, path: str, strict: bool = True) -> DataFrame:
-    """Read unlabelled space-separated vectors that are as wide as the first numeric one."""
-    lines = read_lines(spark, path)
-    return _typed(formats.parse_vector_lines(lines, formats.vector_width(lines)), strict)
+    """Read lines of space-separated numbers as unlabelled points."""
+    return _read(spark, "vectors", path, strict)
+
+
+def ingest_files(
+    spark: SparkSession, line_format: str, path: str, output: str, test_path: str | None = None
+) -> LoadedLines:
+    """Load text files into a new table. With ``test_path``, ``path`` is the training set."""
+    if test_path is None:
+        lines = read_lines(spark, path)
+    else:
+        lines = read_train_and_test_lines(spark, path, test_path)
+    return load_lines(PARSERS[line_format](lines), output)
 
 
-def _typed(parsed: DataFrame, strict: bool) -> DataFrame:
+def _read(spark: SparkSession, line_format: str, path: str, strict: bool) -> DataFrame:
+    parsed = PARSERS[line_format](read_lines(spark, path))
     return formats.valid_lines(require_valid(parsed) if strict else parsed)

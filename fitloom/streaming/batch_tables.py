@@ -5,15 +5,17 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitloom.runtime.files import create_marker, list_names
+from fitloom.runtime import files
 from fitloom.runtime.frames import local_frame
 
+_PREFIX = "batch="
+
 
 class BatchTable:
-    """A table that gains one Parquet folder per micro-batch.
+    """A plain Parquet table that gains one partition, ``batch=<id>``, per micro-batch.
 
-    Every attempt writes to a folder of its own and then names it in an empty marker file. Readers
-    follow only markers, so a half-written folder is never seen and nothing needs to be overwritten.
+    A batch is written to a hidden folder and then renamed, so readers never see half of one and
+    nothing is overwritten. Like a stream's checkpoint, this needs an atomic rename.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
@@ -21,43 +23,48 @@ class BatchTable:
         self._path = path
         self._schema = schema
 
+    def has(self, batch_id: int) -> bool:
+        return files.exists(self._spark, self._folder(batch_id))
+
     def batch_ids(self) -> list[int]:
-        """The finished batches in ascending order."""
-        return list(self._folders())
+        """The stored batches in ascending order."""
+        names = files.list_names(self._spark, self._path)
+        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, unless that batch is stored already."""
-        if batch_id in self._folders():
+        if self.has(batch_id):
             # Spark commits a stateful operator's state only if its output is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        name = f"{batch_id:012d}-{uuid.uuid4().hex}"
-        (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(f"{self._path}/data/{name}")
-        create_marker(self._spark, f"{self._path}/finished/{name}")
+        draft = f"{self._path}/_drafts/{uuid.uuid4().hex}"
+        (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(draft)
+        files.publish(self._spark, draft, self._folder(batch_id))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        folders = self._folders()
-        paths = [folders[batch_id] for batch_id in (folders if batch_ids is None else batch_ids)]
+        if batch_ids is None:
+            paths = [self._path] if files.exists(self._spark, self._path) else []
+        else:
+            paths = [self._folder(batch_id) for batch_id in batch_ids]
         if not paths:
             return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._spark.read.schema(self._schema).parquet(*paths).drop("batch")
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch; none before the first."""
         return self.read(self.batch_ids()[-1:])
 
-    def _folders(self) -> dict[int, str]:
-        names = sorted(list_names(self._spark, f"{self._path}/finished"))
-        return {int(name.partition("-")[0]): f"{self._path}/data/{name}" for name in names}
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._path}/{_PREFIX}{batch_id}"
 
 
 class MergedTable:
     """A keyed table that takes upserts at a cost that depends on the batch, not on the table.
 
     Batches are stored as changes, and reading applies ``merge``, which must reduce any rows to one
-    per key, to the last snapshot and the changes since. A snapshot is taken whenever the number of
-    batches has doubled, so all snapshots together cost about twice the last one.
+    per key, to the last snapshot and the changes since. Once the changes have as many rows as that
+    snapshot, a new one is taken, so rewriting never costs more than twice what has come in.
     """
 
     def __init__(
@@ -66,22 +73,29 @@ class MergedTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame],
-        first_snapshot_after: int = 16,
+        check_every: int = 16,
     ) -> None:
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._merge = merge
-        self._first_snapshot_after = first_snapshot_after
+        self._check_every = check_every
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Apply one batch of changed rows."""
+        """Apply one batch, which holds at most one row per key."""
         self._changes.write(changes, batch_id)
-        covered = max(self._snapshots.batch_ids(), default=-1) + 1
-        if batch_id + 1 >= max(2 * covered, self._first_snapshot_after):
-            self._snapshots.write(self.read(), batch_id)
+        if (batch_id + 1) % self._check_every == 0:
+            snapshot, newer = self._live_batches()
+            if self._changes.read(newer).count() >= self._snapshots.read(snapshot).count():
+                self._snapshots.write(self.read(), batch_id)
 
     def read(self) -> DataFrame:
         """One row per key."""
+        snapshot, newer = self._live_batches()
+        rows = self._snapshots.read(snapshot).unionByName(self._changes.read(newer))
+        return self._merge(rows) if len(snapshot) + len(newer) > 1 else rows
+
+    def _live_batches(self) -> tuple[list[int], list[int]]:
+        """The last snapshot, if there is one, and the batches of changes after it."""
         snapshot = self._snapshots.batch_ids()[-1:]
-        newer = [no for no in self._changes.batch_ids() if not snapshot or no > snapshot[0]]
-        return self._merge(self._snapshots.read(snapshot).unionByName(self._changes.read(newer)))
+        covered = max(snapshot, default=-1)
+        return snapshot, [batch_id for batch_id in self._changes.batch_ids() if batch_id > covered]

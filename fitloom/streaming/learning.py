@@ -48,8 +48,9 @@ class _Learner(StreamJob):
         return source.writeStream.foreachBatch(self._process)
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id not in self.models.batch_ids():
-            self.models.write(self._learn(self.models.latest(), batch), batch_id)
+        if not self.models.has(batch_id):
+            previous = self.models.read([batch_id - 1] if batch_id else [])
+            self.models.write(self._learn(previous, batch), batch_id)
 
 
 class _LineLearner(_Learner):
@@ -146,13 +147,15 @@ class LogisticLearner(_CensusLearner):
         if last := previous.first():
             model, n_steps = LinearModel(np.array(last.weights), last.intercept), last.n_steps
         with logistic.cached_points(points, CENSUS_WIDTH) as batch:
-            moments = _with_stored_moments(logistic.cached_moments(batch), last)
-            scaler = moments.scaler()
-            start = model.in_standard_units(scaler).coefficients
-            path = self._descent.path(logistic.standardized_gradient(batch, scaler), start, n_steps)
-        if path:
-            model = LinearModel.of(path[-1]).in_raw_units(scaler)
-        row = (*_linear_row(model, moments), n_steps + len(path))
+            added = logistic.cached_moments(batch)
+            moments = _with_stored_moments(added, last)
+            if batch.n_rows:
+                scaler = moments.scaler()
+                gradient = logistic.standardized_gradient(batch, added, scaler, self._descent)
+                start = model.in_standard_units(scaler).coefficients
+                path = self._descent.path(gradient, start, done=n_steps)
+                model, n_steps = LinearModel.of(path[-1]).in_raw_units(scaler), n_steps + len(path)
+        row = (*_linear_row(model, moments), n_steps)
         return local_frame(self.spark, [row], self.SCHEMA)
 
 

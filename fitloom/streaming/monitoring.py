@@ -103,14 +103,12 @@ class DailyError(StreamJob):
         return entries.writeStream.foreachBatch(self._process)
 
     def _process(self, entries: DataFrame, batch_id: int) -> None:
-        if batch_id not in self._ledger.batch_ids():
-            self._ledger.write(self._unseen(entries), batch_id)
+        if not self._ledger.has(batch_id):
+            self._ledger.write(self._unseen(entries) if batch_id else entries.distinct(), batch_id)
         self._totals.upsert(self._errors(self._ledger.read([batch_id])), batch_id)
 
     def _unseen(self, entries: DataFrame) -> DataFrame:
         """One copy of each new entry. The batch's id range lets the scan skip old ledger files."""
-        if not self._ledger.batch_ids():
-            return entries.distinct()
         low, high = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
         seen = self._ledger.read().where(F.col("entry_id").between(low, high)).select("entry_id")
         return entries.distinct().join(seen, "entry_id", "left_anti")

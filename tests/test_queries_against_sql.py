@@ -1,23 +1,18 @@
 """Every query with SQL beside it returns the same columns, types and rows as that SQL."""
 
 import importlib
-import inspect
-import pkgutil
 
 import pytest
 
-import fitloom.queries
+from fitloom.queries.catalog import all_queries
 from tests.support.compare import assert_matches_sql
 
 
 def queries_with_sql():
-    for module in pkgutil.iter_modules(fitloom.queries.__path__, "fitloom.queries."):
-        if module.name.endswith("_sql") and not module.name.endswith("inputs_sql"):
-            statements = importlib.import_module(module.name)
-            queries = importlib.import_module(module.name.removesuffix("_sql"))
-            for name, query in inspect.getmembers(queries, inspect.isfunction):
-                if not name.startswith("_") and hasattr(statements, name.upper()):
-                    yield pytest.param(query, getattr(statements, name.upper()), id=name)
+    for name, query in all_queries().items():
+        statements = importlib.import_module(f"{query.__module__}_sql")
+        if sql := getattr(statements, name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))

@@ -1,6 +1,7 @@
 """Binary logistic regression on labels 0 and 1."""
 
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import replace
 from functools import partial
 
@@ -17,7 +18,7 @@ from fitloom.operators.linear import LinearFit, LinearModel
 from fitloom.operators.moments import Moments, Part, measure, merge
 from fitloom.operators.scaling import Scaler
 from fitloom.runtime.blocks import Block, DenseBlock
-from fitloom.runtime.frames import persisted, require_model_size
+from fitloom.runtime.frames import persisted_compactly, require_model_size
 from fitloom.runtime.training_set import TrainingSet, training_set
 
 PLAIN_DESCENT = Descent(iterations=100, reg=0.01, intercept=False)
@@ -56,12 +57,12 @@ def fit_converged_logistic(
     The intercept is not penalised, so there is an optimum only if both classes occur. Otherwise
     the result is a fit on no rows.
     """
-    with persisted(collapse_repeats(points, width)) as distinct:
+    with persisted_compactly(collapse_repeats(points, width)) as distinct:
         sizes = dict(distinct.groupBy(F.col("label") == 1).sum("copies").collect())
         if len(sizes) < 2:
             return LinearFit.without_rows(width), None
         solver = LogisticRegression(
-            regParam=reg, standardization=False, weightCol="copies", tol=1e-10, maxIter=1000
+            regParam=reg, standardization=False, weightCol="copies", tol=1e-7, maxIter=1000
         )
         found = solver.fit(distinct.withColumn("features", array_to_vector("features")))
     model = LinearModel(found.coefficients.toArray(), found.intercept)
@@ -80,12 +81,16 @@ def classify_margins(rows: DataFrame) -> DataFrame:
     return rows.withColumns(classes).drop("margin")
 
 
-def cached_points(points: DataFrame, width: int) -> AbstractContextManager[TrainingSet]:
+@contextmanager
+def cached_points(points: DataFrame, width: int) -> Iterator[TrainingSet]:
     """Cache labelled points for a descent, keeping each distinct dense point only once."""
     require_model_size(width + 1, "the logistic model")
-    if is_sparse(points):
-        return training_set(points.withColumn("copies", F.lit(1)), width, labelled=True)
-    return training_set(collapse_repeats(points, width), width, labelled=True)
+    with ExitStack() as caches:
+        if is_sparse(points):
+            counted = points.withColumn("copies", F.lit(1))
+        else:
+            counted = caches.enter_context(persisted_compactly(collapse_repeats(points, width)))
+        yield caches.enter_context(training_set(counted, width, labelled=True))
 
 
 def cached_moments(train: TrainingSet) -> Moments:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from fitloom.errors import FitloomError
 from fitloom.operators.kmeans import Clustering, best_clusterings, draw_distinct_points
 from fitloom.operators.mixture import Mixture, Posteriors, is_covariance
 from fitloom.operators.moments import Part, measure, merge_each
@@ -183,6 +184,8 @@ def _run_together(train: TrainingSet, schedules: list[Schedule]) -> list[Step]:
 
 def _iterate(train: TrainingSet, mixtures: list[Mixture]) -> list[Step]:
     """One EM iteration for each mixture, in a single pass."""
+    if not all(np.isfinite(mixture.covariances).all() for mixture in mixtures):
+        raise FitloomError("the points lie so far apart that their variance overflows a double")
     all_posteriors = [mixture.posteriors() for mixture in mixtures]
 
     def expect(block: DenseBlock, posteriors: Posteriors) -> tuple[float, list[Part]]:

@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassifier
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.operators.features import collapse_repeats, entries
 from fitloom.operators.statistics import quantiles
 from fitloom.operators.tree import ROOT, Node, Tree, depth_of, predict_tree
-from fitloom.runtime.frames import collect_model, local_frame, persisted
+from fitloom.runtime.frames import (
+    collect_model,
+    local_frame,
+    persisted_compactly,
+    require_model_size,
+)
 from fitloom.runtime.joins import lookup_join
 from fitloom.runtime.workspace import new_folder, stage
 
@@ -33,30 +38,19 @@ def fit_tree(
     rows. Features are instead binned over all rows first, after which the learner only sees each
     distinct combination of bins once, with a weight.
     """
-    with persisted(collapse_repeats(points, width)) as distinct:
+    learner = DecisionTreeClassifier(
+        impurity=impurity, maxDepth=max_depth, maxBins=max_bins + 1, weightCol="copies", seed=0
+    )
+    # Declaring the classes saves the learner a pass to count them.
+    known_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    with persisted_compactly(collapse_repeats(points, width)) as distinct:
         thresholds = _candidate_thresholds(distinct, max_bins)
         if not thresholds:
             return Tree({})
-        with persisted(collapse_repeats(_binned(distinct, thresholds), width)) as binned:
-            known_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-            rows = binned.select(
-                F.col("label").alias("label", metadata=known_classes),
-                array_to_vector("features").alias("features"),
-                "copies",
-            )
-            learner = DecisionTreeClassifier(
-                impurity=impurity,
-                maxDepth=max_depth,
-                maxBins=max_bins + 1,
-                weightCol="copies",
-                seed=0,
-            )
-            grown = learner.fit(rows)
-    # The saved form of the model is its only public node table.
-    folder = new_folder(points.sparkSession, "tree")
-    grown.save(folder)
-    saved = points.sparkSession.read.parquet(f"{folder}/data")
-    return _as_tree(collect_model(saved, len(saved.columns) + classes, "the tree"), thresholds)
+        binned = collapse_repeats(_binned(distinct, thresholds), width)
+        vectors = binned.withColumn("features", array_to_vector("features"))
+        grown = learner.fit(vectors.withMetadata("label", known_classes))
+    return _as_tree(_saved_nodes(points.sparkSession, grown), thresholds)
 
 
 def depth_sweep(tree: Tree, test: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -176,6 +170,14 @@ def _binned(points: DataFrame, thresholds: list[np.ndarray]) -> DataFrame:
     return bucketizer.transform(columns).withColumn("features", F.expr(f"array({from_one})"))
 
 
+def _saved_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> list[Row]:
+    """The learner's nodes. The saved form of the model is its only public node table."""
+    require_model_size(model.numNodes * (model.numClasses + len(Node._fields)), "the tree")
+    folder = new_folder(spark, "tree")
+    model.save(folder)
+    return spark.read.parquet(f"{folder}/data").collect()
+
+
 def _as_tree(saved_nodes: list[Row], thresholds: list[np.ndarray]) -> Tree:
     """Number the learner's nodes by place, and turn its cuts between bins back into values."""
     by_id = {row.id: row for row in saved_nodes}

@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import finite_or_null
 from fitloom.operators.descent import Descent
 from fitloom.operators.linear import LinearFit, LinearModel, fit_linear, fit_ridge
 from fitloom.operators.moments import Moments, SplitMoments
@@ -135,11 +134,9 @@ def select_best_model(validation: DataFrame, models: Mapping[int, LinearModel])
 
     A model that is not finite is reported without an error and cannot win.
     """
-    mean_squares = (
-        finite_or_null(F.avg((model.margin(validation) - F.col("label")) ** 2))
-        for model in models.values()
-    )
-    n_validation, *errors = validation.agg(F.count("*"), *mean_squares).first()
+    squares = ((model.margin(validation) - F.col("label")) ** 2 for model in models.values())
+    n_validation, *means = validation.agg(F.count("*"), *map(F.avg, squares)).first()
+    errors = [mean if mean is not None and math.isfinite(mean) else None for mean in means]
     best = best_place(errors)
     rows = [
         (model_id, n_validation, error, None if error is None else math.sqrt(error), place == best)

@@ -14,6 +14,8 @@ from fitloom.errors import ModelTooLargeError
 # Every task gets a copy of the model it works with; this many doubles take 32 MiB.
 MAX_MODEL_VALUES = 2**22
 
+_MIN_ROWS_PER_TASK = 20_000
+
 
 def require_model_size(n_values: int, what: str) -> None:
     """Fail before building a model that is too large to send to every task."""
@@ -53,3 +55,14 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def persisted_compactly(rows: DataFrame) -> Iterator[DataFrame]:
+    """``persisted``, in no more partitions than the number of rows warrants.
+
+    Spark does not merge the small shuffle partitions of a cached aggregate, and every pass of a
+    fit would schedule a task for each.
+    """
+    with persisted(rows):
+        yield rows.coalesce(rows.count() // _MIN_ROWS_PER_TASK + 1)

@@ -8,17 +8,12 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-import fitloom
-
-# Task code travels with the job, so the library need not be installed on executors.
-cloudpickle.register_pickle_by_value(fitloom)
-
-# No task, and no final collect, merges more summaries than about this many.
-FAN_IN = 64
+# No task, and no final collect, merges more summaries than about this many. Even those of the
+# largest allowed model then stay within Spark's default limit of 1 GiB per result.
+FAN_IN = 30
 
 # A summary is model-sized and made of numbers, NumPy arrays, plain tuples and lists.
 Summary = Any

@@ -69,27 +69,30 @@ class _LineLearner(_Learner):
     def _parse(self, lines: DataFrame) -> DataFrame:
         """Add ``status`` and the columns of a point."""
 
+    def _training_points(self, parsed: DataFrame) -> DataFrame:
+        return valid_lines(parsed)
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         parsed = self._parse(batch).withColumn("line", F.when(~is_ok(), F.col("line")))
         with persisted(parsed):
             refused = parsed.where(~is_ok()).select("line_id", "file_name", "status", "line")
             self._quarantine.write(refused, batch_id)
-            super()._process(valid_lines(parsed), batch_id)
+            super()._process(self._training_points(parsed), batch_id)
 
 
 class _CensusLearner(_LineLearner):
-    """A learner fed with census lines, of which it uses those for training."""
+    """A learner fed with census lines. It checks them all, and learns from those for training."""
 
     def __init__(self, spark: SparkSession, folder: str, codebook: Codebook) -> None:
         super().__init__(spark, folder)
         self._codebook = codebook
 
-    def _writer(self, source: DataFrame) -> DataStreamWriter:
-        return super()._writer(source.where(F.col("dataset") == "train"))
-
     def _parse(self, lines: DataFrame) -> DataFrame:
         return encode_census(parse_census_lines(lines), self._codebook).drop(*FIELDS)
 
+    def _training_points(self, parsed: DataFrame) -> DataFrame:
+        return valid_lines(parsed).where(F.col("dataset") == "train")
+
 
 class RidgeLearner(_Learner):
     """Keeps ridge regression at its exact optimum over all valid dense points seen so far."""

@@ -5,6 +5,7 @@ import pytest
 from pyspark.mllib.classification import LogisticRegressionWithSGD, NaiveBayes
 from pyspark.mllib.regression import LabeledPoint, LinearRegressionWithSGD
 
+from fitloom.errors import FitloomError
 from fitloom.operators import evaluation, kmeans, logistic, statistics
 from fitloom.operators.bayes import fit_naive_bayes
 from fitloom.operators.descent import Descent
@@ -170,6 +171,11 @@ def test_mixture_separates_wide_blobs(spark):
     np.testing.assert_allclose(mixture.means, [x[300:].mean(axis=0), x[:300].mean(axis=0)])
 
 
+def test_mixture_fails_at_once_if_a_variance_overflows(spark):
+    with np.errstate(all="ignore"), pytest.raises(FitloomError, match="overflows"):
+        fit_gaussian_mixture(dense_points(spark, [[0], [1], [1e200]]), 1, k=1)
+
+
 def test_right_and_wrong_predictions_partition_the_rows(spark):
     scored = local_frame(spark, [(1, 1), (1, 0), (0, 0)], "label double, prediction double")
     assert_rows(evaluation.filter_predictions(scored, correct=True), [(1, 1), (0, 0)])

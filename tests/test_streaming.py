@@ -106,7 +106,7 @@ def test_bayes_model_and_quarantine_count_each_line_once(spark, run_in_steps, la
     model = run_in_steps(streams.stream_bayes_training, "census_lines")
     assert_matches_sql(model, streams_sql.STREAM_BAYES_TRAINING, landing)
     refused = BayesLearner(spark, output, STANDARD_CODEBOOK).quarantined()
-    invalid = f"{CENSUS_LINES} WHERE dataset = 'train' AND status <> 'ok'"
+    invalid = f"{CENSUS_LINES} WHERE status <> 'ok'"
     assert_matches_sql(refused, f"SELECT line_id, file_name, status, line FROM {invalid}", landing)
 
 

@@ -3,6 +3,7 @@
 import pytest
 
 from fitloom.queries import classification, clustering, regression, streams
+from tests.support import folders
 
 ROWS_WITHOUT_DATA_AND_WITH_ONE_ROW = [
     (regression.year_regression_study, 8, 8),
@@ -49,3 +50,34 @@ def test_no_fit_wins_without_validation_rows(spark, single_dir):
     fits = regression.year_regression_study(spark, single_dir).collect()
     assert all(fit.mse is None and fit.diverged and not fit.is_best for fit in fits)
     assert [fit.reg for fit in fits[4:]] == [0.1] * 4
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        regression.linear_score,
+        regression.select_best_model,
+        classification.logistic_score,
+        classification.tree_score,
+        classification.tree_leaf_report,
+        clustering.kmeans_from_starts,
+        clustering.assign_clusters,
+        clustering.clustering_cost,
+        clustering.mixture_from_starts,
+        clustering.mixture_assign,
+        streams.stream_income_scoring,
+        streams.stream_kmeans_update,
+    ],
+)
+def test_no_stored_model_gives_no_rows(spark, tmp_path, query):
+    tables = folders.single_row_tables()
+    tables |= {"linear_models": [], "tree_nodes": [], "cluster_starts": []}
+    assert query(spark, folders.write_folder(tmp_path, tables)).collect() == []
+
+
+def test_lines_without_features_are_one_point(spark, tmp_path):
+    lines = folders.numbered_lines(list("1234567"))
+    data_dir = folders.write_folder(tmp_path, {"sparse_lines": lines})
+    elbow = clustering.kmeans_elbow_study(spark, data_dir).collect()
+    assert [row[1:] for row in elbow] == [(7, [], 0, 0)] * 10
+    assert clustering.mixture_clustering_study(spark, data_dir).collect() == []

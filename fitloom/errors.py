@@ -8,10 +8,10 @@ class FitloomError(Exception):
 class InvalidLineError(FitloomError):
     """A strict load met a line that does not follow its format."""
 
-    def __init__(self, file_name: str, line_id: int, status: str) -> None:
-        super().__init__(f"{file_name}: the line with id {line_id} is invalid ({status})")
+    def __init__(self, file_name: str, line_no: int, status: str) -> None:
+        super().__init__(f"{file_name}: line {line_no} is invalid ({status})")
         self.file_name = file_name
-        self.line_id = line_id
+        self.line_no = line_no
         self.status = status
 
 

@@ -102,6 +102,10 @@ def collapse_repeats(points: DataFrame, width: int) -> DataFrame:
 
 
 def preview(points: DataFrame, key: str, n: int = 5) -> DataFrame:
-    """The ``n`` points with the lowest keys, valid or not, with the length of their vectors."""
+    """The ``n`` points with the lowest keys, valid or not, with the length of their vectors.
+
+    The keys are found first, so that vectors are read only from the files that can hold them.
+    """
+    last_key = points.select(key).orderBy(key).limit(n).agg(F.max(key)).scalar()
     sized = points.select(key, "label", "features", F.array_size("features").alias("n_features"))
-    return sized.orderBy(key).limit(n)
+    return sized.where(F.col(key) <= last_key).orderBy(key).limit(n)

@@ -17,7 +17,9 @@ from fitloom.runtime.frames import collect_model, local_frame, with_column_once
 SCREEN_THRESHOLD = 0.15
 
 # An approximate quantile's rank is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4_000
+# One task merges all sketches of a feature, so a huge scan is grouped into at most this many.
+_MAX_SKETCHES = 20_000
 
 
 def label_histogram(points: DataFrame, *by: Column | str) -> DataFrame:
@@ -79,7 +81,7 @@ def quantiles(value: str, shares: Sequence[float]) -> Column:
 def bin_edges(points: DataFrame, bins: int = 32) -> DataFrame:
     """The inner edges of equally filled bins per dense feature, from mergeable sketches."""
     sketched = (
-        entries(points)
+        entries(points.coalesce(_MAX_SKETCHES))
         .groupBy("feature")
         .agg(F.count("*").alias("n_rows"), quantiles("value", np.arange(1, bins) / bins).alias("q"))
     )

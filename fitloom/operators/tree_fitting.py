@@ -22,6 +22,8 @@ from fitloom.runtime.joins import lookup_join
 from fitloom.runtime.workspace import new_folder, stage
 
 _QUANTILES_PER_BIN = 32
+# The learner looks for distinct values in this many rows squared, enough to meet every bin.
+_LEARNER_BINS = 1024
 
 
 def fit_tree(
@@ -39,7 +41,11 @@ def fit_tree(
     distinct combination of bins once, with a weight.
     """
     learner = DecisionTreeClassifier(
-        impurity=impurity, maxDepth=max_depth, maxBins=max_bins + 1, weightCol="copies", seed=0
+        impurity=impurity,
+        maxDepth=max_depth,
+        maxBins=max(max_bins + 1, _LEARNER_BINS),
+        weightCol="copies",
+        seed=0,
     )
     # Declaring the classes saves the learner a pass to count them.
     known_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}

@@ -2,5 +2,6 @@
 
 A study takes a DataFrame of lines, from a table or from ``sources.text_files``, and the path of a
 new folder. It stores the parsed and the quarantined lines there, writes each report beside them,
-and returns the reports by name. The main report is always called ``summary``.
+and returns the reports by name. The main report is always called ``summary``. The command line in
+``fitloom.cli`` runs each study on paths of text files.
 """

@@ -9,7 +9,7 @@ def bayes_model(points: str) -> str:
         WITH train AS (SELECT * FROM {points} WHERE dataset = 'train' AND label IS NOT NULL),
         sums AS (
             SELECT label, feature, count(*) AS n_rows, sum(x) AS total
-            FROM (SELECT label, unnest(range(11))::INTEGER AS feature, unnest(features) AS x FROM train)
+            FROM (SELECT *, unnest(range(11))::INTEGER AS feature, unnest(features) AS x FROM train)
             GROUP BY ALL
         )
         SELECT label, feature, n_rows,
@@ -101,12 +101,14 @@ linked AS (
          'relationship', 'race', 'sex', 'hours_per_week', 'native_country'][parent.feature + 1],
         ['<=', '>'][child.node_no % 2 + 1], parent.threshold))
     FROM linked AS parent
-    JOIN nodes AS child ON child.tree_name = parent.tree_name AND child.node_no // 2 = parent.node_no
+    JOIN nodes AS child
+      ON child.tree_name = parent.tree_name AND child.node_no // 2 = parent.node_no
     WHERE parent.feature IS NOT NULL
 ),
 leaves AS (
     SELECT tree_name, node_no AS leaf_no, len(conditions)::INTEGER AS depth, leaf_class,
-           CASE WHEN depth = 0 THEN 'always' ELSE array_to_string(conditions, ' and ') END AS rule_text
+           CASE WHEN depth = 0 THEN 'always'
+                ELSE array_to_string(conditions, ' and ') END AS rule_text
     FROM linked WHERE feature IS NULL
 )
 SELECT leaves.*, count(label) AS n_records, count(*) FILTER (label <> leaf_class) AS n_wrong,

@@ -1,4 +1,7 @@
-"""Loading raw lines into typed tables, and checking files before a run."""
+"""Loading raw lines into typed tables, and checking files before a run.
+
+``sources.readers.ingest_files`` does the same loads from a path of plain text files.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

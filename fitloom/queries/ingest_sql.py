@@ -28,7 +28,8 @@ FROM {given.CENSUS_LINES}
 SPARSE_INGEST = f"""
 WITH judged AS {given.SPARSE_LINES},
 points AS (
-    SELECT line_id, label, coalesce(max(list_max(indices)) OVER () + 1, 0) AS width, indices, amounts
+    SELECT line_id, label, coalesce(max(list_max(indices)) OVER () + 1, 0) AS width,
+           indices, amounts
     FROM judged WHERE status = 'ok'
 )
 SELECT line_id, status, points.* EXCLUDE (line_id) FROM judged LEFT JOIN points USING (line_id)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.features import with_known_labels, with_valid_vectors
 from fitloom.operators.linear import LinearModel
+from fitloom.runtime.workspace import stage
 from fitloom.sources import stored
 from fitloom.sources.census import CENSUS_WIDTH, Codebook, encode_census, has_valid_numbers
 from fitloom.sources.formats import parse_sparse_lines, parse_vector_lines, valid_lines
@@ -27,8 +28,12 @@ def sparse_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_line_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid LibSVM lines as sparse points."""
-    return valid_lines(parse_sparse_lines(read_table(spark, data_dir, "sparse_lines")))
+    """The valid LibSVM lines as sparse points.
+
+    They are staged, because finding their width takes a pass and parsing is the costly part.
+    """
+    points = valid_lines(parse_sparse_lines(read_table(spark, data_dir, "sparse_lines")))
+    return stage(points.select("line_id", "label", "indices", "amounts"), "sparse-points")
 
 
 def vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def each_row_of(models: str) -> str:
 def split_of(key: str) -> str:
     """SQL for the set that a key falls into."""
     draw = f"('0x' || md5('42:' || {key})[:8])::BIGINT / 4294967296"
-    return f"CASE WHEN {draw} < 0.8 THEN 'train' WHEN {draw} < 0.9 THEN 'validation' ELSE 'test' END"
+    return (
+        f"CASE WHEN {draw} < 0.8 THEN 'train' WHEN {draw} < 0.9 THEN 'validation' ELSE 'test' END"
+    )
 
 
 def census_features(field: str = "{}") -> str:
@@ -53,7 +55,8 @@ def census_features(field: str = "{}") -> str:
 
     def code(name: str) -> str:
         place = f"list_position(categories, {field.format(name)})"
-        return f"(SELECT coalesce({place}, other_code) FROM category_codes WHERE field_name = '{name}')"
+        dictionary = f"category_codes WHERE field_name = '{name}'"
+        return f"(SELECT coalesce({place}, other_code) FROM {dictionary})"
 
     middle = map(code, ("marital_status", "occupation", "relationship", "race", "sex"))
     return (

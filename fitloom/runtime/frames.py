@@ -31,10 +31,11 @@ def collect_model(rows: DataFrame, values_per_row: int, what: str) -> list[Row]:
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A DataFrame of a few Python rows. Going through Arrow spares it a Python worker job."""
+    """A few Python rows as one partition. Going through Arrow spares them a Python worker."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    table = pa.Table.from_pylist(records, to_arrow_schema(struct))
+    return spark.createDataFrame(table, struct).coalesce(1)
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -35,8 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def write_table(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write a new Parquet table and return a scan of it, so that ``rows`` is computed once."""
-    to_write = rows.coalesce(1) if rows.isLocal() else rows
-    to_write.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -60,7 +60,8 @@ def require_valid(parsed: DataFrame) -> DataFrame:
     """Strict mode: return the lines if all are valid, or fail naming the first that is not."""
     invalid = parsed.where(~is_ok()).select("file_name", "line_id", "status")
     if first := invalid.orderBy("line_id").first():
-        raise InvalidLineError(*first)
+        up_to_it = (F.col("file_name") == first.file_name) & (F.col("line_id") <= first.line_id)
+        raise InvalidLineError(first.file_name, parsed.where(up_to_it).count(), first.status)
     return parsed
 
 

@@ -12,6 +12,9 @@ TRACK_WIDTH = 12
 VECTOR_WIDTH = 8
 SPARSE_WIDTH = 2000
 
+# By default a stream ignores a late file that was written a week before the newest one.
+_EVER = "36500d"
+
 _LINES = "file_name string, arrived_at timestamp, line string"
 
 SCHEMAS = {
@@ -49,4 +52,4 @@ def stream_table(
     # A file stream refuses the plain path of a single file, but accepts a pattern matching it.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+    return reader.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge=_EVER).parquet(pattern)

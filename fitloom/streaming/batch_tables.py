@@ -38,7 +38,7 @@ class BatchTable:
             rows.write.format("noop").mode("append").save()
             return
         draft = f"{self._path}/_drafts/{uuid.uuid4().hex}"
-        (rows.coalesce(1) if rows.isLocal() else rows).write.parquet(draft)
+        rows.write.parquet(draft)
         files.publish(self._spark, draft, self._folder(batch_id))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:

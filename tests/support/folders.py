@@ -30,7 +30,10 @@ _TYPES = {
 _TYPES |= {f"array<{name}>": pa.list_(element) for name, element in _TYPES.items()}
 
 _BLANK_LINES = [None, "", " ", "\t\r", "\x0b\f\n", "\u00a0", "\ufeff", "\x1c"]
-_UNUSUAL_NUMBERS = ["+1", "5.", ".5", "1e-3", "2E+0", "007", "-0", "\t3\r", "\x0b4\f", "1\n", "1e-999"]
+_UNUSUAL_NUMBERS = [
+    *("+1", "5.", ".5", "1e-3", "2E+0", "007", "-0"),
+    *("\t3\r", "\x0b4\f", "1\n", "1e-999"),
+]
 _NOT_NUMBERS = [
     *("", ".", "-", "e5", "1e", "1e+", "--1", "1.2.3", "1d", "1f", "0x1p3", "1_0", "NaN", "inf"),
     *("Infinity", "1e999", "9" * 400, "\u0663", "\uff11", "1\u00a0", "\ufeff1", "\x001", "1\x1f"),
@@ -133,7 +136,7 @@ def single_row_tables() -> Tables:
 
 
 def awkward_tables() -> Tables:
-    """Rows with a signal to learn, broken rows of every kind, and a third of each table in copies."""
+    """Rows with a signal, broken rows of every kind, and a third of each table in copies."""
     draw = random.Random(7)
     return settings_tables() | {
         "track_lines": _track_lines(draw),
@@ -248,16 +251,17 @@ def _sparse_lines(draw: random.Random) -> list[tuple]:
     lines += [f"1 2:{value}" for value in [*_UNUSUAL_NUMBERS, *_NOT_NUMBERS]]
     lines += [f"{label} 2:1" for label in [*_UNUSUAL_NUMBERS, *_NOT_NUMBERS]]
     lines += [*_BLANK_LINES, "2", " 2\t1:1  2:0 \r", "1 6:0", f"1 {'0' * 30}2:1", "1 1:1 # note"]
-    lines += ["1 0:1", "1 2:1 1:1", "1 9:1 9:1", "1 1:", "1 :1", "1:1", "1 1:1:1", "1 +1:1", "1 1.0:1"]
-    lines += ["1 2147483648:1", f"1 1:1 {'9' * 30}:1", "1 \u0661:1", "1" + " 1:1" * 20000]
+    lines += ["1 0:1", "1 2:1 1:1", "1 9:1 9:1", "1 1:", "1 :1", "1:1", "1 1:1:1", "1 +1:1"]
+    lines += ["1 1.0:1", "1 2147483648:1", f"1 1:1 {'9' * 30}:1", "1 \u0661:1"]
+    lines += ["1" + " 1:1" * 20000]
     return numbered_lines(_with_copies(lines))
 
 
 def _vector_lines(draw: random.Random) -> list[tuple]:
     lines = [" ".join(map(str, _blob(draw, 8)[1])) for _ in range(500)]
     lines += [f"{first} 1 2 3 4 5 6 7" for first in [*_UNUSUAL_NUMBERS, *_NOT_NUMBERS, " 1", "1 "]]
-    lines += [*_BLANK_LINES, "1 2 3", "1 2 3 4 5 6 7 8 ", "\t".join("12345678"), " ".join("1" * 30000)]
-    lines += [" ".join("2" * 8), " ".join("0" * 8), " ".join(["-300"] * 8)]
+    lines += [*_BLANK_LINES, "1 2 3", "1 2 3 4 5 6 7 8 ", "\t".join("12345678")]
+    lines += [" ".join("1" * 30000), " ".join("2" * 8), " ".join("0" * 8), " ".join(["-300"] * 8)]
     return numbered_lines(_with_copies(lines))
 
 

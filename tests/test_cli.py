@@ -39,7 +39,7 @@ def test_a_study_stores_its_summary_and_quarantine(
     assert quarantine.where("line LIKE '%NaN%'").count() > 0
 
 
-def test_regression_takes_any_width_and_the_first_fit_s_iterations(spark, tmp_path, capsys):
+def test_regression_takes_any_width_and_an_iteration_count(spark, tmp_path, capsys):
     rows = np.random.default_rng(0).normal(size=(200, 91))
     np.savetxt(tmp_path / "wide.csv", rows, delimiter=",")
     main(["regression", str(tmp_path / "wide.csv"), str(tmp_path / "out"), "--iterations", "9"])
@@ -49,7 +49,7 @@ def test_regression_takes_any_width_and_the_first_fit_s_iterations(spark, tmp_pa
     assert "validation_residuals" in capsys.readouterr().out
 
 
-def test_strict_validation_exits_with_the_file_s_name(files, capsys):
+def test_strict_validation_exits_with_the_file_name(files, capsys):
     assert main(["validate", "libsvm", files["sparse"]]) == 0
     assert main(["validate", "libsvm", files["sparse"], "--strict"]) == 1
     assert files["sparse"] in capsys.readouterr().err

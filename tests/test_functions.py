@@ -24,7 +24,8 @@ def test_rounding_follows_the_decimal_form_at_and_beside_halves(spark):
     values = np.concatenate([halves, *beside, random.normal(size=4000), [1e308, -1e-300]]).tolist()
     context = Context(prec=400, rounding=ROUND_HALF_UP)
     expected = [float(context.quantize(Decimal(repr(x)), Decimal("0.0001"))) for x in values]
-    assert evaluate(spark, "x double", zip(values), scalars.round_decimal(F.col("x"), 4)) == expected
+    rounded = scalars.round_decimal(F.col("x"), 4)
+    assert evaluate(spark, "x double", zip(values), rounded) == expected
 
 
 def test_floor_keeps_values_beyond_a_bigint(spark):

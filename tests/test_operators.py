@@ -30,7 +30,7 @@ def as_rdd(spark, x, y):
 
 @pytest.mark.filterwarnings("ignore:Deprecated in 2.0.0")
 @pytest.mark.parametrize(("iterations", "step"), [(1, 0.1), (5, 0.1), (500, 0.5), (500, 1e-5)])
-def test_linear_descent_equals_mllib_s(spark, iterations, step):
+def test_linear_descent_agrees_with_mllib(spark, iterations, step):
     y = [3.0, 4.0, 6.0, 8.0]
     fit = fit_linear(total_moments(dense_points(spark, X, y), 2), Descent(iterations, step))
     expected = LinearRegressionWithSGD.train(
@@ -41,7 +41,7 @@ def test_linear_descent_equals_mllib_s(spark, iterations, step):
 
 @pytest.mark.filterwarnings("ignore:Deprecated in 2.0.0")
 @pytest.mark.parametrize("as_points", [dense_points, sparse_points])
-def test_logistic_descent_equals_mllib_s(spark, as_points):
+def test_logistic_descent_agrees_with_mllib(spark, as_points):
     y = [0.0, 1.0, 1.0, 0.0]
     points = as_points(spark, X, y)
     model = logistic.fit_logistic(points, 2, Descent(20, reg=0.01, intercept=False)).model
@@ -52,7 +52,7 @@ def test_logistic_descent_equals_mllib_s(spark, as_points):
 
 
 @pytest.mark.parametrize("as_points", [dense_points, sparse_points])
-def test_naive_bayes_equals_mllib_s(spark, as_points):
+def test_naive_bayes_agrees_with_mllib(spark, as_points):
     y = [3.0, 7.0, 7.0, 7.0]
     model = fit_naive_bayes(as_points(spark, X, y), 2, smoothing=0.5)
     expected = NaiveBayes.train(as_rdd(spark, X, y), 0.5)
@@ -70,7 +70,8 @@ def test_logistic_descent_on_points_too_wide_to_look_ahead(spark):
     x = np.random.default_rng(0).normal(3, 2, size=(60, 40))
     y = 1.0 * (x[:, 0] > 3)
     fit, _ = logistic.fit_standardized_logistic(dense_points(spark, x, y), 40, Descent(4))
-    np.testing.assert_allclose(fit.path, plain.descent(plain.z_scores(x), y, 4, 1, 0.1, plain.sigmoid))
+    expected = plain.descent(plain.z_scores(x), y, 4, 1.0, 0.1, plain.sigmoid)
+    np.testing.assert_allclose(fit.path, expected)
 
 
 def test_a_diverged_fit_reports_no_coefficients_and_no_error(spark):

@@ -29,7 +29,8 @@ def test_bin_edges(spark, any_dir):
 
 
 def test_error_quantiles(spark, any_dir):
-    sql = f"SELECT model_name, list(abs(label - prediction)) FROM ({PREDICTION_RESIDUALS}) GROUP BY 1"
+    pairs = f"({PREDICTION_RESIDUALS})"
+    sql = f"SELECT model_name, list(abs(label - prediction)) FROM {pairs} GROUP BY model_name"
     errors = dict(rows_of(run_sql(sql, any_dir)))
     rows = sorted(evaluation.approx_error_quantiles(spark, any_dir).collect())
     keys = [(name, pct, len(errors[name])) for name in sorted(errors) for pct in (50, 90, 99)]

@@ -53,13 +53,27 @@ def test_summaries_of_many_tasks_are_merged_as_a_tree(spark, monkeypatch):
 
 
 def test_one_large_partition_is_spread_and_the_cache_is_released(spark):
-    points = spark.range(200_000, numPartitions=1).select(F.array(F.col("id") / 1).alias("features"))
+    points = spark.range(200_000, numPartitions=1).selectExpr("array(double(id)) AS features")
     with training_set(points, 1) as train:
         assert train.partitions > 1 or spark.sparkContext.defaultParallelism == 1
         assert train.fold(lambda block: block.features.sum()) == sum(range(200_000))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
+def test_a_pass_rebuilds_what_lost_executors_held(spark, awkward_dir):
+    points = inputs.labelled(inputs.census_points(spark, awkward_dir), "train")
+    context = spark.sparkContext._jsc
+    with logistic.cached_points(points, 11) as train:
+        before = logistic.cached_moments(train)
+        for rdd_id in context.getPersistentRDDs():
+            context.sc().env().blockManager().master().removeRdd(rdd_id, True)
+        executor = context.sc().env().executorId()
+        context.sc().env().mapOutputTracker().removeOutputsOnExecutor(executor)
+        after = logistic.cached_moments(train)
+    assert after.count == before.count == points.count()
+    np.testing.assert_allclose(after.scatter, before.scatter)
+
+
 def test_random_starts_do_not_depend_on_partitioning(spark):
     points = dense_points(spark, np.random.default_rng(0).random((300, 3)))
     one, many = (kmeans.fit_kmeans(points.repartition(n), 3, 6, 2, max_iter=2) for n in (1, 7))
@@ -101,7 +115,7 @@ def test_an_oversized_model_is_refused_and_not_cut_short(spark):
         collect_model(spark.range(5), MAX_MODEL_VALUES // 4, "it")
 
 
-def test_work_goes_to_the_session_s_shared_folder(spark):
+def test_work_goes_to_the_configured_shared_folder(spark):
     assert new_folder(spark, "a").startswith(spark.conf.get("spark.checkpoint.dir"))
     assert new_folder(spark, "a") != new_folder(spark, "a")
 

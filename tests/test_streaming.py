@@ -1,5 +1,6 @@
 """Streams cut into several batches, stopped between them, and made to replay one."""
 
+import os
 import random
 
 import numpy as np
@@ -35,13 +36,15 @@ def output(tmp_path):
 
 @pytest.fixture
 def land(tmp_path, landing):
-    """Lets one of the files of a table land. Rows are spread over the files at random."""
+    """Lets one file of a table land, with a random share of its rows and an ever older date."""
 
     def land_file(table, number):
         rows = folders.awkward_tables()[table]
         random.Random(1).shuffle(rows)
         path = tmp_path / "data" / f"{table}.parquet" / f"landed-{number}.parquet"
         folders.write_file(path, table, rows[number::N_FILES])
+        written = folders.START.timestamp() - number * 30 * 86_400
+        os.utime(path, (written, written))
 
     return land_file
 

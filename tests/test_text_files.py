@@ -45,7 +45,7 @@ def test_width_is_found_behind_a_long_preamble(spark, tmp_path):
 def test_a_strict_read_names_the_file_and_line(spark, tmp_path):
     text_file(tmp_path, "0.5 -1 2e1", name="good.txt")
     text_file(tmp_path, "1 2 3", "1  2 3", "1 2", name="spoilt.txt")
-    with pytest.raises(InvalidLineError, match=r"spoilt\.txt.* 3 .*not_number"):
+    with pytest.raises(InvalidLineError, match=r"spoilt\.txt: line 2 .*not_number"):
         readers.read_dense_vectors(spark, str(tmp_path))
 
 

@@ -4,26 +4,28 @@ Turning rows into Arrow costs far more than a gradient or an assignment does. Th
 therefore packed into binary blocks once, and each iteration only copies those bytes to Python.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.runtime.blocks import Block, DenseBlock, SparseBlock
 from fitloom.runtime.frames import persisted
 from fitloom.runtime.passes import Merge, Summary, fold_batches, unpickled
 
-# A block and the arrays computed from it should fit the processor's cache.
-_BLOCK_BYTES = 256 * 2**10
-# Less than this per task costs more to schedule than to compute.
-_MIN_TASK_BYTES = 512 * 2**10
-_MAX_TASK_BYTES = 256 * 2**20
+# A block is one Arrow batch. At this size it stays in the processor's cache on its way to Python
+# and while NumPy works on it, which halves the cost of a pass.
+_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BLOCK_SIZE = "256k"
+
+# Fewer vector elements than this per task cost more to schedule than to compute.
+_MIN_TASK_VALUES = 2**16
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class TrainingSet:
     """Cached blocks of points. ``n_rows`` counts every row that they stand for."""
 
     blocks: DataFrame
-    open_block: Callable[[tuple], Block]
+    open_block: Callable[..., Block]
     partitions: int
     width: int
     n_rows: int
@@ -41,14 +43,14 @@ class TrainingSet:
         open_block = self.open_block
 
         def summarise_batch(batch: pa.RecordBatch) -> Iterator[Summary]:
-            return (summarise(open_block(arrays)) for arrays in unpickled(batch))
+            return (summarise(open_block(*arrays)) for arrays in unpickled(batch))
 
         return fold_batches(self.blocks, summarise_batch, merge, self.partitions)
 
     def mapped(self, change: Callable[[Block], Block]) -> "TrainingSet":
         """A view of the same cache in which every block has passed through ``change``."""
         open_block = self.open_block
-        return replace(self, open_block=lambda arrays: change(open_block(arrays)))
+        return replace(self, open_block=lambda *arrays: change(open_block(*arrays)))
 
 
 @contextmanager
@@ -60,57 +62,61 @@ def training_set(points: DataFrame, width: int, labelled: bool = False) -> Itera
     """
     block_type = DenseBlock if "features" in points.columns else SparseBlock
     vector = ["features"] if block_type is DenseBlock else ["indices", "amounts"]
-    extras = ["label", "copies"] if labelled else []
-    packed = points.select(*vector, *extras).mapInArrow(
-        _packing(block_type, width), "block binary, n_rows bigint, n_bytes bigint"
-    )
-    with ExitStack() as caches:
-        blocks = caches.enter_context(persisted(packed))
-        sizes = (
-            blocks.groupBy(F.spark_partition_id())
-            .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_bytes").alias("n_bytes"))
-            .collect()
-        )
-        partitions = blocks.rdd.getNumPartitions()
-        cores = points.sparkSession.sparkContext.defaultParallelism
-        if better := _better_partition_count([size.n_bytes for size in sizes], partitions, cores):
-            blocks, partitions = caches.enter_context(persisted(packed.repartition(better))), better
+    rows = points.select(*vector, *(["label", "copies"] if labelled else []))
+    with _small_batches(points.sparkSession), ExitStack() as cache:
+        with _evenly_spread(rows, vector[0]) as (spread, partitions):
+            packed = spread.mapInArrow(_packing(block_type, width), "block binary, n_rows bigint")
+            n_rows = cache.enter_context(persisted(packed)).agg(F.sum("n_rows")).first()[0] or 0
         yield TrainingSet(
-            blocks.select("block"),
-            lambda arrays: block_type(width, *arrays),
-            partitions,
-            width,
-            n_rows=sum(size.n_rows for size in sizes),
+            packed.select("block"), partial(block_type, width), partitions, width, n_rows
         )
 
 
-def _better_partition_count(filled_bytes: list[int], partitions: int, cores: int) -> int | None:
-    """How many even partitions suit the blocks, or None if a shuffle would not pay for itself."""
-    total = sum(filled_bytes)
-    if not total:
-        return None
-    wanted = max(min(cores, math.ceil(total / _MIN_TASK_BYTES)), math.ceil(total / _MAX_TASK_BYTES))
-    lopsided = max(filled_bytes) > 1.5 * total / wanted
-    splintered = partitions > 2 * wanted and total / partitions < _MAX_TASK_BYTES / 16
-    return wanted if lopsided or splintered else None
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_BATCH_SIZE_SETTING)
+    spark.conf.set(_BATCH_SIZE_SETTING, _BLOCK_SIZE)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SIZE_SETTING, before)
+
+
+@contextmanager
+def _evenly_spread(rows: DataFrame, vector: str) -> Iterator[tuple[DataFrame, int]]:
+    """The rows in partitions that keep the cores busy, and the number of those partitions.
+
+    A table of many partitions stays as it is. A smaller one is measured, and shuffled if it is
+    lopsided. It must be rows that move, not blocks: a retried task may cut its rows into other
+    blocks, and shuffling those would lose some rows and repeat others.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = rows.rdd.getNumPartitions()
+    if partitions > 2 * cores:
+        yield rows, partitions
+        return
+    with persisted(rows):
+        per_partition = rows.groupBy(F.spark_partition_id()).agg(F.sum(F.size(vector)))
+        sizes = [n_values for _, n_values in per_partition.collect()]
+        wanted = min(cores, sum(sizes) // _MIN_TASK_VALUES + 1)
+        if max(sizes, default=0) > 1.5 * sum(sizes) / wanted:
+            yield rows.repartition(wanted), wanted
+        elif partitions > 2 * wanted:
+            yield rows.coalesce(wanted), wanted
+        else:
+            yield rows, partitions
 
 
 def _packing(
     block_type: type[Block], width: int
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pack_one(points: pa.RecordBatch) -> pa.RecordBatch:
+    def pack(points: pa.RecordBatch) -> pa.RecordBatch:
         labels, copies = (
             points[name].to_numpy() if name in points.column_names else None
             for name in ("label", "copies")
         )
         block = pickle.dumps((labels, copies, *block_type.arrays_of(points, width)), protocol=5)
         n_rows = points.num_rows if copies is None else int(copies.sum())
-        return pa.record_batch({"block": [block], "n_rows": [n_rows], "n_bytes": [len(block)]})
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            step = math.ceil(batch.num_rows / math.ceil(batch.nbytes / _BLOCK_BYTES))
-            for start in range(0, batch.num_rows, step):
-                yield pack_one(batch.slice(start, step))
+        return pa.record_batch({"block": [block], "n_rows": [n_rows]})
 
-    return pack
+    return lambda batches: (pack(batch) for batch in batches if batch.num_rows)

@@ -52,12 +52,14 @@ def test_summaries_of_many_tasks_are_merged_as_a_tree(spark, monkeypatch):
     np.testing.assert_allclose(moments.scatter, np.cov(rows.T) * 39)
 
 
-def test_one_large_partition_is_spread_and_the_cache_is_released(spark):
+def test_one_large_partition_is_spread_and_the_session_is_left_as_it_was(spark):
     points = spark.range(200_000, numPartitions=1).selectExpr("array(double(id)) AS features")
+    batch_size = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
     with training_set(points, 1) as train:
         assert train.partitions > 1 or spark.sparkContext.defaultParallelism == 1
         assert train.fold(lambda block: block.features.sum()) == sum(range(200_000))
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_size
 
 
 def test_a_pass_rebuilds_what_lost_executors_held(spark, awkward_dir):

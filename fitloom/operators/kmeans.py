@@ -5,8 +5,9 @@ all values of k, advance together in the same pass: an elbow curve of a hundred
 cached points a dozen times instead of a thousand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import batched, cycle, islice
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -53,15 +54,24 @@ class Clustering:
         return clusters.withColumn("n_total", F.lit(int(self.sizes.sum())).cast("bigint"))
 
 
+@dataclass(frozen=True)
+class Restarts:
+    """How many runs to make from random points, and how many iterations each may take."""
+
+    runs: int = 10
+    max_iter: int = 10
+    seed: int = SEED
+
+
 def fit_kmeans(
-    points: DataFrame, width: int, k: int, runs: int = 10, max_iter: int = 10, seed: int = SEED
+    points: DataFrame, width: int, key: str, k: int, restarts: Restarts = Restarts()
 ) -> Clustering:
     """The best of several runs from random points, largest cluster first.
 
-    With fewer than ``k`` distinct points the result has no clusters.
+    ``key`` names the rows' ids, by which starts are drawn. With fewer than ``k`` distinct points
+    the result has no clusters.
     """
-    with training_set(points, width) as train:
-        (best,) = best_clusterings(train, [k], runs, max_iter, seed)
+    (best,) = _best_for_each_k(points, width, key, [k], restarts)
     return best if len(best.centres) == k else Clustering.of_no_points(np.zeros((0, width)))
 
 
@@ -72,66 +82,66 @@ def refine_centres(points: DataFrame, centres: np.ndarray, max_iter: int = 10) -
 
 
 def sweep_k(
-    points: DataFrame,
-    width: int,
-    ks: Sequence[int] = range(2, 21, 2),
-    runs: int = 10,
-    max_iter: int = 10,
-    seed: int = SEED,
+    points: DataFrame, width: int, key: str, ks: Sequence[int], restarts: Restarts = Restarts()
 ) -> DataFrame:
     """The elbow curve: per k, the best run's centres end to end, and its costs."""
-    with training_set(points, width) as train:
-        found = best_clusterings(train, ks, runs, max_iter, seed)
     rows = [
-        (k, train.n_rows, best.centres.ravel(), best.sum_distance.sum(), best.wssse.sum())
-        for k, best in zip(ks, found)
-        if train.n_rows
+        (k, best.sizes.sum(), best.centres.ravel(), best.sum_distance.sum(), best.wssse.sum())
+        for k, best in zip(ks, _best_for_each_k(points, width, key, ks, restarts))
+        if best.sizes.any()
     ]
     schema = "k int, n_points bigint, centres array<double>, sum_distance double, wssse double"
     return local_frame(points.sparkSession, rows, schema)
 
 
-def best_clusterings(
-    train: TrainingSet, ks: Sequence[int], runs: int, max_iter: int, seed: int
-) -> list[Clustering]:
-    """Per k, the run with the least squared error; it has fewer centres if distinct points lack."""
-    if min(ks) < 1 or runs < 1:
-        raise ValueError("k and the number of runs must be at least 1")
-    pool = draw_distinct_points(train, runs * sum(ks), seed)
-    random = np.random.default_rng(seed)
-    starts = [pool[random.permutation(len(pool))[:k]] for k in ks for _ in range(runs)]
-    results = _run_together(train, starts, max_iter)
-    return [
-        min(results[first : first + runs], key=lambda run: run.wssse.sum()).largest_first()
-        for first in range(0, len(results), runs)
-    ]
-
-
-def draw_distinct_points(train: TrainingSet, n: int, seed: int) -> np.ndarray:
-    """Draw ``n`` different points at random, or all if there are fewer.
+def draw_starting_points(train: TrainingSet, n: int, seed: int) -> list[np.ndarray]:
+    """Pools of up to ``n`` random points: distinct ones, and then one pool per extra column.
 
-    These are the points with the lowest seeded hashes, so partitioning has no effect, and a point
-    with very many copies cannot take several centres of one run.
+    A pool holds the points with the lowest hashes, of their values or as given in that column, so
+    partitioning has no effect on it.
     """
     require_model_size(n * train.width, "the starting centres")
     salts = np.random.default_rng(seed).integers(2**64, size=train.width, dtype=np.uint64) | 1
     # The origin hashes to zero, and would always be drawn without this shift.
     shift = salts.sum()
 
-    def lowest(hashes: np.ndarray) -> np.ndarray:
-        return np.unique(hashes, return_index=True)[1][:n]
+    def lowest(hashes: np.ndarray, take: Callable[[np.ndarray], np.ndarray]) -> tuple:
+        kept = np.unique(hashes, return_index=True)[1][:n]
+        return hashes[kept], take(kept)
 
-    def summarise(block: Block) -> tuple[np.ndarray, np.ndarray]:
-        hashes = block.hashes(salts) + shift
-        kept = lowest(hashes)
-        return hashes[kept], block.take(kept)
+    def summarise(block: Block) -> list[tuple]:
+        rankings = block.hashes(salts) + shift, *block.extras.values()
+        return [lowest(hashes, block.take) for hashes in rankings]
 
-    def merge(left: tuple, right: tuple) -> tuple[np.ndarray, np.ndarray]:
+    def merge(left: tuple, right: tuple) -> tuple:
         hashes, points = map(np.concatenate, zip(left, right))
-        kept = lowest(hashes)
-        return hashes[kept], points[kept]
+        return lowest(hashes, lambda kept: points[kept])
+
+    pools = train.fold(summarise, lambda left, right: list(map(merge, left, right)))
+    return [points for _, points in pools] if pools else [np.zeros((0, train.width))]
+
 
-    return train.fold(summarise, merge)[1] if train.n_rows else np.zeros((0, train.width))
+def best_clusterings(
+    train: TrainingSet, pools: Sequence[np.ndarray], ks: Sequence[int], restarts: Restarts
+) -> list[Clustering]:
+    """Per k, the run with the least squared error. Runs start from each pool in turn.
+
+    No run has more centres than the first pool has distinct points.
+    """
+    runs = restarts.runs
+    if min(ks) < 1 or runs < 1:
+        raise ValueError("k and the number of runs must be at least 1")
+    random = np.random.default_rng(restarts.seed)
+    starts = [
+        pool[random.permutation(len(pool))[: min(k, len(pools[0]))]]
+        for k in ks
+        for pool in islice(cycle(pools), runs)
+    ]
+    results = _run_together(train, starts, restarts.max_iter)
+    return [
+        min(same_k, key=lambda run: run.wssse.sum()).largest_first()
+        for same_k in batched(results, runs)
+    ]
 
 
 def assign_clusters(points: DataFrame, centres: np.ndarray, ids: Sequence[int]) -> DataFrame:
@@ -179,6 +189,20 @@ def label_profile(points: DataFrame, clustering: Clustering) -> DataFrame:
     return cells.select("cluster_id", "label", centre, "n_points", "n_label")
 
 
+def _best_for_each_k(
+    points: DataFrame, width: int, key: str, ks: Sequence[int], restarts: Restarts
+) -> list[Clustering]:
+    """Start half of the runs from distinct points and half from rows.
+
+    Where one point has very many copies, drawing rows wastes centres on it, while drawing distinct
+    points neglects where the mass is. Either can end in the worse optimum.
+    """
+    ranked = points.withColumn("rank", F.xxhash64(F.lit(restarts.seed), key))
+    with training_set(ranked, width, "rank") as train:
+        pools = draw_starting_points(train, restarts.runs * sum(ks), restarts.seed)
+        return best_clusterings(train, pools, ks, restarts)
+
+
 def _run_together(train: TrainingSet, starts: list[np.ndarray], max_iter: int) -> list[Clustering]:
     """Lloyd's algorithm from every start at once. Runs that have settled leave the passes."""
     if not train.n_rows or not len(starts[0]):

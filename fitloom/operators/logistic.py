@@ -90,14 +90,15 @@ def cached_points(points: DataFrame, width: int) -> Iterator[TrainingSet]:
             counted = points.withColumn("copies", F.lit(1))
         else:
             counted = caches.enter_context(persisted_compactly(collapse_repeats(points, width)))
-        yield caches.enter_context(training_set(counted, width, labelled=True))
+        yield caches.enter_context(training_set(counted, width, "label", "copies"))
 
 
 def cached_moments(train: TrainingSet) -> Moments:
     """The moments of cached dense points."""
 
     def summarise(block: DenseBlock) -> Part:
-        return measure(np.column_stack([block.features, block.labels]), block.copies)
+        rows = np.column_stack([block.features, block.extras["label"]])
+        return measure(rows, block.extras["copies"])
 
     return Moments(*train.fold(summarise, merge)) if train.n_rows else Moments.empty(train.width)
 
@@ -129,7 +130,7 @@ def _one_pass_gradient(train: TrainingSet) -> Gradient:
     def gradient(_: int, coefficients: np.ndarray) -> np.ndarray:
         def summarise(block: Block) -> np.ndarray:
             margins = block.dot(coefficients[:-1]) + coefficients[-1]
-            errors = (_sigmoid(margins) - block.labels) * block.copies
+            errors = (_sigmoid(margins) - block.extras["label"]) * block.extras["copies"]
             return np.append(block.weighted_sum(errors), errors.sum())
 
         return train.fold(summarise) / train.n_rows
@@ -145,8 +146,8 @@ def _slopes_and_curvatures(train: TrainingSet, at: np.ndarray) -> tuple[np.ndarr
     def summarise(block: DenseBlock) -> np.ndarray:
         terms = np.vstack([block.features.T, np.ones(len(block.features))])
         chances = _sigmoid(at @ terms)
-        weighted = terms * block.copies
-        slopes = (chances - block.labels) @ weighted.T
+        weighted = terms * block.extras["copies"]
+        slopes = (chances - block.extras["label"]) @ weighted.T
         return np.hstack([slopes, (chances * (1 - chances)) @ (weighted[first] * terms[second]).T])
 
     means = train.fold(summarise) / train.n_rows

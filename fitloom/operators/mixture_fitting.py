@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from fitloom.errors import FitloomError
-from fitloom.operators.kmeans import Clustering, best_clusterings, draw_distinct_points
+from fitloom.operators.kmeans import Clustering, Restarts, best_clusterings, draw_starting_points
 from fitloom.operators.mixture import Mixture, Posteriors, is_covariance
 from fitloom.operators.moments import Part, measure, merge_each
 from fitloom.operators.splits import SEED
@@ -25,7 +25,6 @@ from fitloom.runtime.training_set import TrainingSet, training_set
 # Added to every variance, so that a component cannot shrink onto a single point.
 VARIANCE_FLOOR = 1e-6
 
-_SEEDING_RUNS = 10
 _SEEDING_ITERATIONS = 3
 # How many plain steps the first leap may span, and the factor by which that limit adapts.
 _REACH = 4.0
@@ -56,7 +55,7 @@ def fit_gaussian_mixture(
 ) -> Mixture:
     """Fit ``k`` components to dense points, heaviest first; none with fewer distinct points."""
     with training_set(points, width) as train:
-        fits = _fit_from_clusters(train, [k], until, seed)
+        fits = _fit_from_clusters(train, [k], k, until, seed)
     return fits[0].after.heaviest_first() if fits else Mixture.empty(width)
 
 
@@ -82,8 +81,7 @@ def sweep_components(
     The comparison needs more distinct points than the largest k, and is empty otherwise.
     """
     with training_set(points, width) as train:
-        enough = len(draw_distinct_points(train, max(ks) + 1, seed)) > max(ks)
-        fits = _fit_from_clusters(train, ks, until, seed) if enough else []
+        fits = _fit_from_clusters(train, ks, max(ks) + 1, until, seed)
     n_points = train.n_rows
     bics = [fit.before.n_parameters * math.log(n_points) - 2 * fit.log_likelihood for fit in fits]
     rows = []
@@ -101,13 +99,15 @@ def sweep_components(
 
 
 def _fit_from_clusters(
-    train: TrainingSet, ks: Sequence[int], until: Convergence, seed: int
+    train: TrainingSet, ks: Sequence[int], min_distinct: int, until: Convergence, seed: int
 ) -> list[Step]:
-    """The last step for each k, seeded by a short k-means; none if distinct points lack."""
+    """The last step for each k, seeded by a short k-means; none with too few distinct points."""
     require_model_size(sum(ks) * train.width**2, "the mixtures")
-    clusterings = best_clusterings(train, ks, _SEEDING_RUNS, _SEEDING_ITERATIONS, seed)
-    if not train.width or any(len(found.centres) < k for found, k in zip(clusterings, ks)):
+    seeding = Restarts(max_iter=_SEEDING_ITERATIONS, seed=seed)
+    pools = draw_starting_points(train, seeding.runs * sum(ks), seed)
+    if not train.width or len(pools[0]) < min_distinct:
         return []
+    clusterings = best_clusterings(train, pools, ks, seeding)
     return _run_together(train, [_accelerated(_spheres(found), until) for found in clusterings])
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.features import densify
-from fitloom.operators.kmeans import assign_clusters, fit_kmeans, label_profile, sweep_k
+from fitloom.operators.kmeans import Restarts, assign_clusters, fit_kmeans, label_profile, sweep_k
 from fitloom.operators.mixture_fitting import VARIANCE_FLOOR, fit_gaussian_mixture
 from fitloom.operators.scaling import Scaler, fit_sparse_scaler
 from fitloom.operators.splits import SEED
@@ -38,7 +38,7 @@ def elbow_study(
     Reports: ``summary`` with each k's centres and costs, and the ``scaler``.
     """
     points, scaler = _load_scaled_points(lines, output)
-    summary = sweep_k(points, scaler.width, ks, seed=seed)
+    summary = sweep_k(points, scaler.width, "line_id", ks, Restarts(seed=seed))
     return write_tables({"summary": summary, "scaler": scaler.to_frame(lines.sparkSession)}, output)
 
 
@@ -50,7 +50,8 @@ def label_profile_study(
     Reports: ``summary`` and the ``scaler``.
     """
     points, scaler = _load_scaled_points(lines, output)
-    summary = label_profile(points, fit_kmeans(points, scaler.width, k, seed=seed))
+    clustering = fit_kmeans(points, scaler.width, "line_id", k, Restarts(seed=seed))
+    summary = label_profile(points, clustering)
     return write_tables({"summary": summary, "scaler": scaler.to_frame(lines.sparkSession)}, output)
 
 
@@ -63,7 +64,7 @@ def kmeans_study(
     """
     width = width or vector_width(lines)
     points = load_lines(parse_vector_lines(lines, width), f"{output}/lines").accepted()
-    clustering = fit_kmeans(points, width, k, seed=seed)
+    clustering = fit_kmeans(points, width, "line_id", k, Restarts(seed=seed))
     assigned = assign_clusters(points, clustering.centres, clustering.ids)
     reports = {
         "summary": clustering.to_frame(lines.sparkSession),

@@ -46,7 +46,8 @@ def sparse_kmeans(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Cluster the wide sparse points at unit variance, without ever making them dense."""
     points = inputs.sparse_points(spark, data_dir)
     scaled = fit_sparse_scaler(points, SPARSE_WIDTH).transform(points)
-    return kmeans.fit_kmeans(scaled, SPARSE_WIDTH, k).to_frame(spark).drop("sum_distance")
+    clustering = kmeans.fit_kmeans(scaled, SPARSE_WIDTH, "point_id", k)
+    return clustering.to_frame(spark).drop("sum_distance")
 
 
 def kmeans_from_starts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,11 +21,10 @@ def feature_matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 @dataclass
 class DenseBlock:
-    """Dense points, one per row of ``features``; each stands for ``copies`` equal rows."""
+    """Dense points, one per row of ``features``, with ``extras`` such as their labels by name."""
 
     width: int
-    labels: np.ndarray | None
-    copies: np.ndarray | None
+    extras: dict[str, np.ndarray]
     features: np.ndarray
 
     @staticmethod
@@ -92,8 +91,7 @@ class SparseBlock:
     """Sparse points with their entries end to end; it offers the methods of ``DenseBlock``."""
 
     width: int
-    labels: np.ndarray | None
-    copies: np.ndarray | None
+    extras: dict[str, np.ndarray]
     lengths: np.ndarray
     indices: np.ndarray
     amounts: np.ndarray

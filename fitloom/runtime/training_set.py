@@ -5,7 +5,7 @@ therefore packed into binary blocks once, and each iteration only copies those b
 """
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
@@ -54,18 +54,19 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(points: DataFrame, width: int, labelled: bool = False) -> Iterator[TrainingSet]:
-    """Pack and cache valid dense or sparse vectors; ``labelled`` adds ``label`` and ``copies``.
+def training_set(points: DataFrame, width: int, *extras: str) -> Iterator[TrainingSet]:
+    """Pack and cache valid dense or sparse vectors, together with the numeric columns ``extras``.
 
-    The cache spills to disk and keeps its lineage, so losing an executor only costs the time to
-    pack its blocks again.
+    An extra named ``copies`` tells how many rows each point stands for. The cache spills to disk
+    and keeps its lineage, so losing an executor only costs the time to pack its blocks again.
     """
     block_type = DenseBlock if "features" in points.columns else SparseBlock
     vector = ["features"] if block_type is DenseBlock else ["indices", "amounts"]
-    rows = points.select(*vector, *(["label", "copies"] if labelled else []))
+    rows = points.select(*vector, *extras)
+    pack = partial(_pack, block_type, width, extras)
     with _small_batches(points.sparkSession), ExitStack() as cache:
         with _evenly_spread(rows, vector[0]) as (spread, partitions):
-            packed = spread.mapInArrow(_packing(block_type, width), "block binary, n_rows bigint")
+            packed = spread.mapInArrow(pack, "block binary, n_rows bigint")
             n_rows = cache.enter_context(persisted(packed)).agg(F.sum("n_rows")).first()[0] or 0
         yield TrainingSet(
             packed.select("block"), partial(block_type, width), partitions, width, n_rows
@@ -107,16 +108,11 @@ def _evenly_spread(rows: DataFrame, vector: str) -> Iterator[tuple[DataFrame, in
             yield rows, partitions
 
 
-def _packing(
-    block_type: type[Block], width: int
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def pack(points: pa.RecordBatch) -> pa.RecordBatch:
-        labels, copies = (
-            points[name].to_numpy() if name in points.column_names else None
-            for name in ("label", "copies")
-        )
-        block = pickle.dumps((labels, copies, *block_type.arrays_of(points, width)), protocol=5)
-        n_rows = points.num_rows if copies is None else int(copies.sum())
-        return pa.record_batch({"block": [block], "n_rows": [n_rows]})
-
-    return lambda batches: (pack(batch) for batch in batches if batch.num_rows)
+def _pack(
+    block_type: type[Block], width: int, names: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for points in filter(len, batches):
+        extras = {name: points[name].to_numpy() for name in names}
+        block = pickle.dumps((extras, *block_type.arrays_of(points, width)), protocol=5)
+        n_rows = int(extras["copies"].sum()) if "copies" in extras else len(points)
+        yield pa.record_batch({"block": [block], "n_rows": [n_rows]})

@@ -172,7 +172,8 @@ def typical_kmeans_cost(x, k, runs=9) -> float:
 def posteriors(x, weights, means, covariances):
     scores = []
     for weight, mean, covariance in zip(weights, means, covariances):
-        distances = ((x - mean) * np.linalg.solve(covariance, (x - mean).T).T).sum(axis=1)
+        # Not a solve: OpenBLAS can deadlock in a threaded one after the fork that starts the JVM.
+        distances = ((x - mean) @ np.linalg.inv(covariance) * (x - mean)).sum(axis=1)
         log_volume = np.linalg.slogdet(2 * np.pi * covariance)[1]
         scores.append(np.log(weight) - (distances + log_volume) / 2)
     log_density = np.logaddexp.reduce(scores, axis=0)

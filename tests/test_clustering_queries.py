@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from fitloom.queries import clustering, streams
-from tests.support import plain
+from tests.support import folders, plain
 from tests.support.compare import assert_rows
 
 
@@ -78,6 +78,14 @@ def test_elbow_costs_follow_from_the_centres_and_beat_a_typical_run(spark, data_
         assert row.wssse <= 1.05 * plain.typical_kmeans_cost(x, row.k)
 
 
+def test_elbow_beats_a_typical_run_despite_a_hot_point_and_far_outliers(spark, tmp_path):
+    lines = folders.awkward_tables()["sparse_lines"] + [(0, "far", folders.START, "1 2:1e7 40:1")]
+    data_dir = folders.write_folder(tmp_path, {"sparse_lines": lines})
+    x, _ = plain.scaled_sparse_lines(data_dir)
+    for row in clustering.kmeans_elbow_study(spark, data_dir).collect():
+        assert row.wssse <= 1.05 * plain.typical_kmeans_cost(x, row.k)
+
+
 def test_label_profile_lists_every_cluster_for_every_label(spark, data_dir):
     x, labels = plain.scaled_sparse_lines(data_dir)
     profile = clustering.cluster_label_profile(spark, data_dir)

@@ -147,15 +147,16 @@ def test_tree_of_three_classes_on_continuous_features(spark):
 
 @pytest.mark.parametrize("as_points", [dense_points, sparse_points])
 def test_kmeans_finds_planted_centres(spark, as_points):
-    found = kmeans.fit_kmeans(as_points(spark, [[0, 0], [0, 4], [100, 0], [100, 4]]), 2, k=2)
+    points = as_points(spark, [[0, 0], [0, 4], [100, 0], [100, 4]])
+    found = kmeans.fit_kmeans(points, 2, "id", k=2)
     assert sorted(found.centres.tolist()) == [[0, 2], [100, 2]]
     assert (found.wssse.sum(), found.sum_distance.sum()) == (16, 8)
 
 
 def test_kmeans_counts_distinct_points_and_not_rows(spark):
     points = dense_points(spark, [[0.0]] * 5000 + [[-0.0], [1.0], [2.0]])
-    assert kmeans.fit_kmeans(points, 1, k=3).sizes.tolist() == [5001, 1, 1]
-    assert kmeans.fit_kmeans(points, 1, k=4).sizes.tolist() == []
+    assert kmeans.fit_kmeans(points, 1, "id", k=3).sizes.tolist() == [5001, 1, 1]
+    assert kmeans.fit_kmeans(points, 1, "id", k=4).sizes.tolist() == []
 
 
 def test_kmeans_ties_go_to_the_first_centre_even_far_from_the_origin(spark):

@@ -78,12 +78,13 @@ def test_a_pass_rebuilds_what_lost_executors_held(spark, awkward_dir):
 
 def test_random_starts_do_not_depend_on_partitioning(spark):
     points = dense_points(spark, np.random.default_rng(0).random((300, 3)))
-    one, many = (kmeans.fit_kmeans(points.repartition(n), 3, 6, 2, max_iter=2) for n in (1, 7))
+    restarts = kmeans.Restarts(runs=2, max_iter=2)
+    one, many = (kmeans.fit_kmeans(points.repartition(n), 3, "id", 6, restarts) for n in (1, 20))
     np.testing.assert_allclose(one.centres, many.centres)
 
 
 def test_an_elbow_curve_takes_a_dozen_passes(spark, sample_dir, passes_made):
-    kmeans.sweep_k(inputs.vectors(spark, sample_dir), 8)
+    kmeans.sweep_k(inputs.vectors(spark, sample_dir), 8, "line_id", range(2, 21, 2))
     assert len(passes_made) <= 12
 
 

@@ -11,13 +11,13 @@ _EXACT_POWERS_OF_TEN = 22
 
 
 def is_finite(value: Column) -> Column:
-    """True unless ``value`` is null, NaN or infinite; a range test that Parquet scans accept."""
-    return value.isNotNull() & value.between(-sys.float_info.max, sys.float_info.max)
+    """True unless ``value`` is null, NaN or infinite; never null."""
+    return _is_finite_from(value, -sys.float_info.max)
 
 
 def is_non_negative(value: Column) -> Column:
     """True if ``value`` is finite and at least zero; never null."""
-    return value.isNotNull() & value.between(-0.0, sys.float_info.max)
+    return _is_finite_from(value, -0.0)
 
 
 def finite_or_null(value: Column) -> Column:
@@ -62,3 +62,12 @@ def unit_hash(key: Column, seed: int) -> Column:
 def utc_date(timestamp: Column) -> Column:
     """The calendar date of an instant in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(timestamp) / _MICROS_PER_DAY).cast("int"))
+
+
+def _is_finite_from(value: Column, lowest: float) -> Column:
+    """A range test, which lets a scan skip files by their statistics.
+
+    NaN fails the range too. Naming it keeps the negated test out of the scan, where it would skip
+    files that hold NaN, because Parquet statistics leave NaN out.
+    """
+    return value.isNotNull() & ~F.isnan(value) & value.between(lowest, sys.float_info.max)

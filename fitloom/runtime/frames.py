@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -50,7 +51,10 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the length of a ``with`` block. Lost partitions are rebuilt from lineage."""
+    """Cache rows for the length of a ``with`` block; a cache that the caller made is left alone."""
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

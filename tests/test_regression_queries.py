@@ -7,7 +7,7 @@ import pytest
 
 from fitloom.queries import regression, streams
 from fitloom.queries.inputs_sql import is_vector
-from tests.support import plain
+from tests.support import folders, plain
 from tests.support.compare import assert_rows, rows_of, run_sql
 
 
@@ -152,3 +152,9 @@ def test_missing_years(spark, data_dir):
     assert rows
     expected = [(track_id, w @ [*features, 1]) for track_id, _, features, _ in rows]
     assert_rows(regression.predict_missing_years(spark, data_dir), expected)
+
+
+def test_a_nan_year_is_found_although_file_statistics_ignore_it(spark, tmp_path):
+    tracks = [(key, year, [1.0] * 12, folders.START) for key, year in enumerate([2000.0, np.nan])]
+    data_dir = folders.write_folder(tmp_path, {"track_points": tracks}, files=1)
+    assert_rows(regression.predict_missing_years(spark, data_dir), [(1, 2000.0)])

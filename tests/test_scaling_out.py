@@ -62,6 +62,13 @@ def test_one_large_partition_is_spread_and_the_session_is_left_as_it_was(spark):
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == batch_size
 
 
+def test_a_fit_keeps_a_cache_that_the_caller_made(spark):
+    points = dense_points(spark, [[1.0], [2.0]]).select("features").persist()
+    kmeans.refine_centres(points, np.zeros((1, 1)))
+    assert points.storageLevel.useMemory
+    points.unpersist()
+
+
 def test_a_pass_rebuilds_what_lost_executors_held(spark, awkward_dir):
     points = inputs.labelled(inputs.census_points(spark, awkward_dir), "train")
     context = spark.sparkContext._jsc

@@ -74,6 +74,17 @@ def test_logistic_descent_on_points_too_wide_to_look_ahead(spark):
     np.testing.assert_allclose(fit.path, expected)
 
 
+@pytest.mark.parametrize("constant", [0.1, 37.7])
+def test_converged_logistic_fit_on_separable_points_with_a_constant_feature(spark, constant):
+    random = np.random.default_rng(0)
+    x = np.column_stack([random.integers(20, size=(900, 2)), np.full(900, constant)])
+    y = 1.0 * (x[:, 0] > 12)
+    model = logistic.fit_converged_logistic(dense_points(spark, x, y), 3)[0].model
+    errors = plain.sigmoid(x @ model.weights + model.intercept) - y
+    slope = np.append(errors @ x / len(y) + 0.01 * model.weights, errors.mean())
+    np.testing.assert_allclose(slope, 0, atol=1e-5)
+
+
 def test_a_diverged_fit_reports_no_coefficients_and_no_error(spark):
     moments = total_moments(dense_points(spark, X * 1e40, [1, 2, 3, 4]), 2)
     fit = fit_linear(moments, Descent(5))

@@ -1,5 +1,9 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -24,6 +28,19 @@ def publish(spark: SparkSession, draft: str, target: str) -> None:
         raise OSError(f"could not publish {draft} as {target}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Make a folder under a name of its own, and remove that folder when the block ends."""
+    folder = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path) or not file_system.mkdirs(path):
+        raise OSError(f"could not make {folder}")
+    try:
+        yield folder
+    finally:
+        file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

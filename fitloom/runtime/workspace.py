@@ -1,14 +1,17 @@
-"""Tables written by jobs. Nothing here overwrites or removes an existing path."""
+"""Tables written by jobs. Nothing here overwrites a path, or removes one that it did not make."""
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.errors import FitloomError
+from fitloom.runtime.files import temporary_folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -56,3 +59,23 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Cut lineage with a table in the shared folder, which outlives any executor."""
     return write_table(rows, new_folder(rows.sparkSession, purpose))
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """Room in the shared folder for tables that a job needs only while it runs."""
+
+    folder: str
+
+    def new_path(self) -> str:
+        return f"{self.folder}/{uuid.uuid4().hex}"
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        return write_table(rows, self.new_path())
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """Scratch tables go when the block ends, so a result must be written elsewhere before that."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/fitloom/{purpose}-scratch") as folder:
+        yield Scratch(folder)

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its scheme and whole path, which means the same on every machine."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder; none if it does not exist."""
     file_system, path = _locate(spark, folder)

@@ -56,3 +56,19 @@ def small_batches(
     for batch in batches:
         for rows in portions(pc.binary_length(batch[column]).to_numpy(), n_bytes):
             yield batch[rows]
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, column: str, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """``small_batches`` for rows sorted by ``key``, cutting only where the key changes."""
+    open_group = None
+    for batch in filter(len, batches):
+        rows = batch if open_group is None else pa.concat_batches([open_group, batch])
+        starts = run_starts(rows[key].to_numpy())
+        sizes = np.add.reduceat(pc.binary_length(rows[column]).to_numpy(), starts)
+        for groups in portions(sizes[:-1], n_bytes):
+            yield rows[starts[groups.start] : starts[groups.stop]]
+        open_group = rows[starts[-1] :]
+    if open_group is not None:
+        yield open_group

@@ -4,10 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.llm.dedup.exact import find_exact_copies
+from fitloom.llm.dedup.near import jaccard_join
+from fitloom.llm.dedup.passages import remove_repeated_passages
 from fitloom.llm.filters.quality import judge_quality
 from fitloom.llm.filters.secrets import BASE_KINDS, scan_secrets
 from fitloom.llm.filters.urls import CRAWL_PATTERNS, filter_urls, rule_table
 from fitloom.llm.mixing import plan_mixture
+from fitloom.llm.tokens.bpe import encode_texts
+from fitloom.llm.tokens.counting import count_tokens
+from fitloom.llm.tokens.shards import write_training_shards
+from fitloom.llm.tokens.vocabulary import vocabulary_path
+from fitloom.runtime.workspace import new_folder
+
+ENCODING_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+TOKEN_LIMIT = 1024
 
 SITE_RULES = {
     "net/": "block",
@@ -75,3 +86,54 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the training mix takes, next to its source's target."""
     return plan_mixture(read_documents(spark, data_dir), **MIXTURE).drop("row_key")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links at a Jaccard similarity of 0.8 over five-word shingles."""
+    return jaccard_join(read_documents(spark, data_dir)).drop("row_key")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses when every 100 bytes that occurred earlier are removed."""
+    return remove_repeated_passages(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remaining", 256).alias("kept_sha256"),
+    )
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's token count, with digests of its ids and of what they decode to."""
+    return tokenized(read_documents(spark, data_dir), tokenizers).drop("ids", "starts", "ends")
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a context of 1,024 tokens."""
+    vocabulary = vocabulary_path(COUNTING_VOCABULARY, tokenizers)
+    counts = count_tokens(read_documents(spark, data_dir), vocabulary)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def training_shards(
+    spark: SparkSession, data_dir: str, tokenizers: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write the corpus as shuffled shards of 2,048-token sequences, and return their index."""
+    vocabulary = vocabulary_path(ENCODING_VOCABULARY, tokenizers)
+    folder = output or new_folder(spark, "training-shards")
+    return write_training_shards(read_documents(spark, data_dir), vocabulary, folder)
+
+
+def tokenized(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Token ids and offsets, with the count and digests by which a reader can verify them."""
+    vocabulary = vocabulary_path(ENCODING_VOCABULARY, tokenizers)
+    return encode_texts(docs, vocabulary, with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "ids",
+        "starts",
+        "ends",
+    )

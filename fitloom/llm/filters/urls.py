@@ -39,8 +39,8 @@ CRAWL_PATTERNS = {
 # Every URL holds this token, so a rule without any literal token is tried on all of them.
 _ANY_URL = ""
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(.*)"
-_HOST_OR_SUBDOMAIN = r"\A(?:[^/?#]*\.)?"
-_SEPARATOR = r"(?:[^A-Za-z0-9]|\A|\z)"
+_HOST_OR_SUBDOMAIN = r"\A(?:[^/?#]*?\.)??"
+_SEPARATOR = r"(?:\A|[^A-Za-z0-9]|\z)"
 
 
 def rule_table(spark: SparkSession, verdicts: Mapping[str, str]) -> DataFrame:
@@ -140,8 +140,8 @@ def _pattern_rules(patterns: DataFrame) -> DataFrame:
             .otherwise(_quoted(part))
         )
 
-    # Each stretch between wildcards takes its first fit and never gives it back. That finds the
-    # same URLs as backtracking would, in time that is linear in their length.
+    # Each stretch between wildcards takes its earliest fit and never gives it back. That finds
+    # the same URLs as backtracking would, in time that is linear in their length.
     parts = F.regexp_extract_all("rule", F.lit(r"\|\|?|\^|\*+|[^|^*]+"), 0)
     body = F.array_join(F.transform(parts, translate), "")
     return patterns.select(

@@ -41,6 +41,11 @@ def to_dense(indices: str, amounts: str, width: int) -> Column:
     if 0 < width <= _MAX_UNROLLED_LOOKUPS:
         places = (f"int(array_position({indices}, {j})) - 1" for j in range(width))
         return F.array(*(F.expr(f"coalesce(get({amounts}, {place}), 0D)") for place in places))
+    return fill_gaps(F.col(indices), F.col(amounts), width)
+
+
+def fill_gaps(indices: Column, amounts: Column, width: int) -> Column:
+    """``to_dense`` for any width, and for expressions in place of column names."""
 
     def gap_and_value(index: Column, place: Column) -> Column:
         gap = index - F.coalesce(F.get(indices, place - 1), F.lit(-1)) - 1

@@ -6,6 +6,9 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
+# A matrix product handles about this many cells in the time that one stored entry takes.
+_DENSE_SPEEDUP = 16
+
 
 def scramble(bits: np.ndarray) -> np.ndarray:
     """Hash unsigned 64-bit integers with the SplitMix64 finaliser. Zero stays zero."""
@@ -32,6 +35,16 @@ class DenseBlock:
         """The arrays that hold a batch's vectors."""
         return (feature_matrix(batch["features"], width),)
 
+    def __len__(self) -> int:
+        return len(self.features)
+
+    def dense(self) -> "DenseBlock":
+        return self
+
+    def fastest(self) -> "Block":
+        """The same points in the form in which distances to many centres cost least."""
+        return self
+
     def dot(self, vector: np.ndarray) -> np.ndarray:
         """Each point's dot product with ``vector``."""
         return self.features @ vector
@@ -40,9 +53,10 @@ class DenseBlock:
         """The sum of the points, each multiplied by its factor."""
         return factors @ self.features
 
-    def take(self, points: np.ndarray) -> np.ndarray:
-        """The chosen points as matrix rows."""
-        return self.features[points]
+    def take(self, points: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The chosen points as the arrays of a ``SparseBlock``."""
+        rows = self.features[points]
+        return np.count_nonzero(rows, axis=1), np.nonzero(rows)[1], rows[rows != 0]
 
     def hashes(self, salts: np.ndarray) -> np.ndarray:
         """One hash per point, equal for equal points, given an odd salt per feature."""
@@ -106,19 +120,28 @@ class SparseBlock:
         compact = indices.flatten().to_numpy().astype(np.min_scalar_type(width))
         return indices.value_lengths().to_numpy(), compact, amounts.flatten().to_numpy()
 
+    def __len__(self) -> int:
+        return len(self.lengths)
+
+    def dense(self) -> DenseBlock:
+        features = np.zeros((len(self), self.width), order="F")
+        features[self._owners, self.indices] = self.amounts
+        return DenseBlock(self.width, self.extras, features)
+
+    def fastest(self) -> "Block":
+        return self.dense() if len(self) * self.width <= _DENSE_SPEEDUP * len(self.amounts) else self
+
     def dot(self, vector: np.ndarray) -> np.ndarray:
         return self._sum_per_point(self.amounts * vector[self.indices])
 
     def weighted_sum(self, factors: np.ndarray) -> np.ndarray:
         return np.bincount(self.indices, self.amounts * factors[self._owners], self.width)
 
-    def take(self, points: np.ndarray) -> np.ndarray:
-        ends = self.lengths.cumsum()
-        dense = np.zeros((len(points), self.width))
-        for row, point in zip(dense, points):
-            entries = slice(ends[point] - self.lengths[point], ends[point])
-            row[self.indices[entries]] = self.amounts[entries]
-        return dense
+    def take(self, points: np.ndarray) -> tuple[np.ndarray, ...]:
+        lengths = self.lengths[points]
+        shifts = self.lengths.cumsum()[points] - lengths.cumsum()
+        entries = np.repeat(shifts, lengths) + np.arange(lengths.sum())
+        return lengths, self.indices[entries], self.amounts[entries]
 
     def hashes(self, salts: np.ndarray) -> np.ndarray:
         entries = scramble(scramble((self.amounts + 0.0).view(np.uint64)) * salts[self.indices])

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import batched
 
 import pyarrow as pa
 from pyspark import StorageLevel
@@ -24,6 +25,11 @@ def require_model_size(n_values: int, what: str) -> None:
         raise ModelTooLargeError(f"{what} would hold more than {MAX_MODEL_VALUES:,} values")
 
 
+def per_pass[T](models: Iterable[T], values_each: int) -> Iterator[tuple[T, ...]]:
+    """Group models so that those which share a pass are together no larger than one may be."""
+    return batched(models, max(1, MAX_MODEL_VALUES // max(values_each, 1)))
+
+
 def collect_model(rows: DataFrame, values_per_row: int, what: str) -> list[Row]:
     """Fetch all rows of a model or settings table, or fail if it outgrows the model limit."""
     fetched = rows.limit(MAX_MODEL_VALUES // values_per_row + 1).collect()

@@ -9,20 +9,20 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitloom.runtime.blocks import Block, DenseBlock, SparseBlock
 from fitloom.runtime.frames import persisted
 from fitloom.runtime.passes import Merge, Summary, fold_batches, unpickled
 
-# A block is one Arrow batch. At this size it stays in the processor's cache on its way to Python
-# and while NumPy works on it, which halves the cost of a pass.
-_BATCH_SIZE_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BLOCK_SIZE = "256k"
+# With about this many values a block stays in the processor's cache while NumPy works on it.
+_BLOCK_VALUES = 2**15
 
 # Fewer vector elements than this per task cost more to schedule than to compute.
 _MIN_TASK_VALUES = 2**16
@@ -60,11 +60,10 @@ def training_set(points: DataFrame, width: int, *extras: str) -> Iterator[Traini
     An extra named ``copies`` tells how many rows each point stands for. The cache spills to disk
     and keeps its lineage, so losing an executor only costs the time to pack its blocks again.
     """
-    block_type = DenseBlock if "features" in points.columns else SparseBlock
-    vector = ["features"] if block_type is DenseBlock else ["indices", "amounts"]
+    block_type, vector = _layout(points)
     rows = points.select(*vector, *extras)
     pack = partial(_pack, block_type, width, extras)
-    with _small_batches(points.sparkSession), ExitStack() as cache:
+    with ExitStack() as cache:
         with _evenly_spread(rows, vector[0]) as (spread, partitions):
             packed = spread.mapInArrow(pack, "block binary, n_rows bigint")
             n_rows = cache.enter_context(persisted(packed)).agg(F.sum("n_rows")).first()[0] or 0
@@ -73,14 +72,28 @@ def training_set(points: DataFrame, width: int, *extras: str) -> Iterator[Traini
         )
 
 
-@contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_BATCH_SIZE_SETTING)
-    spark.conf.set(_BATCH_SIZE_SETTING, _BLOCK_SIZE)
-    try:
-        yield
-    finally:
-        spark.conf.set(_BATCH_SIZE_SETTING, before)
+def with_block_columns(
+    points: DataFrame, width: int, compute: Callable[[Block], Sequence[np.ndarray]], schema: str
+) -> DataFrame:
+    """Add the columns of ``schema``, for which ``compute`` gives one array each per block."""
+    block_type, vector = _layout(points)
+    names = StructType.fromDDL(schema).names
+
+    def apply(*columns: pa.Array) -> pa.Array:
+        slices = _cut(pa.record_batch(list(columns), vector))
+        blocks = (block_type(width, {}, *block_type.arrays_of(rows, width)) for rows in slices)
+        with np.errstate(all="ignore"):
+            arrays = [np.concatenate(parts) for parts in zip(*map(compute, blocks))]
+        return pa.StructArray.from_arrays(arrays, names)
+
+    computed = F.arrow_udf(apply, schema)(*vector)
+    return points.withColumn("_computed", computed).select(*points.columns, "_computed.*")
+
+
+def _layout(points: DataFrame) -> tuple[type[Block], list[str]]:
+    if "features" in points.columns:
+        return DenseBlock, ["features"]
+    return SparseBlock, ["indices", "amounts"]
 
 
 @contextmanager
@@ -111,8 +124,15 @@ def _evenly_spread(rows: DataFrame, vector: str) -> Iterator[tuple[DataFrame, in
 def _pack(
     block_type: type[Block], width: int, names: Sequence[str], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for points in filter(len, batches):
+    for points in chain.from_iterable(map(_cut, batches)):
         extras = {name: points[name].to_numpy() for name in names}
         block = pickle.dumps((extras, *block_type.arrays_of(points, width)), protocol=5)
         n_rows = int(extras["copies"].sum()) if "copies" in extras else len(points)
         yield pa.record_batch({"block": [block], "n_rows": [n_rows]})
+
+
+def _cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of about a block's size. A point counts as some values even if it stores none."""
+    values_each = 8 + len(batch.column(0).flatten()) // max(len(batch), 1)
+    size = max(1, _BLOCK_VALUES // values_each)
+    return (batch.slice(start, size) for start in range(0, len(batch), size))

@@ -61,6 +61,14 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of jobs whose results have been stored.
+
+    It does so only once its own garbage collection has run, which may otherwise take half an hour.
+    """
+    spark._jvm.System.gc()
+
+
 @dataclass(frozen=True)
 class Scratch:
     """Room in the shared folder for tables that a job needs only while it runs."""

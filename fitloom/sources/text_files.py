@@ -1,51 +1,80 @@
-"""Plain text files as tables of numbered lines."""
+"""Plain text files as tables of numbered lines.
 
-from pyspark.sql import DataFrame, SparkSession, Window
+One pass counts the lines of every input split. Each later scan then adds a split's offset to a
+line's position in it, so raw text is never copied, sorted or shuffled.
+"""
+
+from collections.abc import Iterator, Mapping
+from functools import reduce
+from itertools import pairwise
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.runtime.joins import lookup_join
-from fitloom.runtime.workspace import stage
+
+# Files are scanned in groups of this many, each with its own broadcast of 16 bytes per split.
+FILES_PER_SCAN = 100_000
+_MAX_SPLITS_PER_SCAN = 2**21
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read a text file, folder or pattern as ``line_id, file_name, arrived_at, line``.
 
     Ids count from 1 through the files in name order. They do not depend on how Spark cuts the
-    files into tasks, so a split keyed on them comes out the same on any cluster.
+    files into tasks, so a split keyed on them comes out the same on any cluster. The files must
+    not change while the result is in use.
     """
-    return _numbered(_scan(spark, path))
+    return _numbered(spark, {"all": path}).drop("dataset")
 
 
 def read_train_and_test_lines(spark: SparkSession, train_path: str, test_path: str) -> DataFrame:
     """Read training and test files as one table of lines, told apart by ``dataset``."""
-    train = _scan(spark, train_path).withColumn("dataset", F.lit("train"))
-    test = _scan(spark, test_path).withColumn("dataset", F.lit("test"))
-    return _numbered(train.unionByName(test), "dataset")
-
-
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("arrived_at"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line"),
+    return _numbered(spark, {"test": test_path, "train": train_path})
+
+
+def _numbered(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    parts, n_lines = [], 0
+    for dataset, path in paths.items():
+        for scan in _scans(spark, path):
+            # One row per split, of which Spark itself already holds a list.
+            splits = scan.groupBy("file_name", "start", "split").agg(
+                F.count("*").alias("n"), F.max("position").alias("last")
+            )
+            splits = splits.toArrow().sort_by([("file_name", "ascending"), ("start", "ascending")])
+            last_ids = pc.cumulative_sum(splits["n"], n_lines)
+            n_lines += pc.sum(splits["n"], min_count=0).as_py()
+            shifts = {"split": splits["split"], "shift": pc.subtract(last_ids, splits["last"])}
+            shifts = spark.createDataFrame(pa.table(shifts))
+            shifted = lookup_join(scan, shifts, ["split"], _MAX_SPLITS_PER_SCAN)
+            parts.append(shifted.withColumn("dataset", F.lit(dataset)))
+    return reduce(DataFrame.unionByName, parts).selectExpr(
+        "position + shift AS line_id", "dataset", "file_name", "arrived_at", "line"
     )
 
 
-def _numbered(scanned: DataFrame, *sets: str) -> DataFrame:
-    """Number lines without sorting them.
+def _scans(spark: SparkSession, path: str) -> Iterator[DataFrame]:
+    """The files under a path, in ranges of their names."""
+    text, name = spark.read.text(path), F.col("_metadata.file_path")
+    start = F.col("_metadata.file_block_start")
+    names = sorted(file.replace(":///", ":/", 1) for file in text.inputFiles())
+    for low, high in pairwise(["", *names[FILES_PER_SCAN::FILES_PER_SCAN], None]):
+        some = text.where((name >= low) & (F.lit(True) if high is None else name < high))
+        yield _with_fixed_splits(
+            some.select(
+                name.alias("file_name"),
+                F.col("_metadata.file_modification_time").alias("arrived_at"),
+                start.alias("start"),
+                F.xxhash64(name, start).alias("split"),
+                F.monotonically_increasing_id().alias("position"),
+                F.col("value").alias("line"),
+            )
+        )
 
-    Positions are consecutive within a piece of a file, so each piece only needs the number of
-    lines before it. That running total has one row per input split. The scan is staged because a
-    second scan might be cut into other pieces.
-    """
-    staged = stage(scanned, "lines")
-    keys = [*sets, "file_name", "piece"]
-    pieces = staged.groupBy(*keys).agg(F.count("*").alias("n"), F.max("position").alias("last"))
-    last_id = F.sum("n").over(Window.orderBy(*keys))
-    shifts = pieces.select(*keys, (last_id - F.col("last")).alias("shift"))
-    line_id = (F.col("position") + F.col("shift")).alias("line_id")
-    return lookup_join(staged, shifts, keys).select(
-        line_id, *sets, "file_name", "arrived_at", "line"
-    )
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan a scan once. Spark would cut the files anew for each job, by the cores it then has."""
+    planned = scan._jdf.sparkSession().createDataFrame(scan._jdf.rdd(), scan._jdf.schema())
+    return DataFrame(planned, scan.sparkSession)

@@ -7,7 +7,7 @@ import pytest
 from fitloom.errors import InvalidLineError, ModelTooLargeError
 from fitloom.operators.features import densify, sparse_width
 from fitloom.queries import ingest, inputs
-from fitloom.sources import readers
+from fitloom.sources import readers, text_files
 from fitloom.sources.census import STANDARD_CODEBOOK, encode_census, normalize_census
 from fitloom.sources.text_files import read_lines
 from tests.support.compare import assert_rows
@@ -30,6 +30,22 @@ def test_line_ids_follow_file_order_however_files_are_cut(spark, tmp_path, split
     assert_rows(read_lines(session, str(tmp_path)).select("line_id", "line"), enumerate(lines, 1))
 
 
+def test_many_files_are_numbered_without_copying_or_shuffling_text(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text_files, "FILES_PER_SCAN", 2)
+    lines = [f"line {number}" for number in range(250)]
+    for part in range(5):
+        text_file(tmp_path, *lines[50 * part : 50 * part + 50], name=f"part {part}.txt")
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    numbered = read_lines(session, str(tmp_path))
+
+    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
+    assert_rows(numbered.select("line_id", "line"), enumerate(lines, 1))
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 3
+    assert "parquet" not in plan.lower()
+
+
 def test_labeled_lines_round_their_features_but_not_their_label(spark, tmp_path):
     path = text_file(tmp_path, "2001.00005,0.123456,-7.5,3", " 1987 ,0.00015,-0.03125,1e-3")
     points = readers.read_labeled_csv(spark, path).select("label", "features").collect()

@@ -31,14 +31,14 @@ class BatchTable:
         names = files.list_names(self._spark, self._path)
         return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
+    def write(self, rows: DataFrame, batch_id: int, partition_by: str | None = None) -> None:
         """Store a batch's rows, unless that batch is stored already."""
         if self.has(batch_id):
             # Spark commits a stateful operator's state only if its output is consumed.
             rows.write.format("noop").mode("append").save()
             return
         draft = f"{self._path}/_drafts/{uuid.uuid4().hex}"
-        rows.write.parquet(draft)
+        rows.write.parquet(draft, partitionBy=partition_by)
         files.publish(self._spark, draft, self._folder(batch_id))
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
@@ -47,14 +47,26 @@ class BatchTable:
             paths = [self._path] if files.exists(self._spark, self._path) else []
         else:
             paths = [self._folder(batch_id) for batch_id in batch_ids]
-        if not paths:
-            return local_frame(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths).drop("batch")
+        return self._scan(paths)
+
+    def parts(self, batch_id: int) -> list[str]:
+        """The subfolders of a batch that was written in partitions."""
+        return [name for name in files.list_names(self._spark, self._folder(batch_id)) if "=" in name]
+
+    def read_parts(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
+        """The rows in the named subfolders of batches. No other folder is even listed."""
+        return self._scan([f"{self._folder(batch_id)}/{name}" for batch_id, name in parts])
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch; none before the first."""
         return self.read(self.batch_ids()[-1:])
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return local_frame(self._spark, [], self._schema)
+        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
+        return reader.parquet(*paths).drop("batch")
+
     def _folder(self, batch_id: int) -> str:
         return f"{self._path}/{_PREFIX}{batch_id}"
 

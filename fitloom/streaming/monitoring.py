@@ -1,6 +1,6 @@
 """Streams that keep figures about incoming points and predictions up to date."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -10,6 +10,9 @@ from fitloom.operators.features import with_known_labels
 from fitloom.operators.statistics import feature_statistics, label_histogram
 from fitloom.streaming.batch_tables import BatchTable, MergedTable
 from fitloom.streaming.job import StreamJob
+from fitloom.streaming.ledger import Ledger
+
+_MAX_ID_RANGES = 32
 
 
 class LabelCounts(StreamJob):
@@ -78,16 +81,16 @@ class DailyError(StreamJob):
 
     A copy may arrive at any later time, so no entry id can ever be forgotten. The ids therefore
     live in a Parquet ledger and not in executor state, where they would outgrow memory and where
-    all copies of one entry would meet in one task.
+    all copies of one entry would meet in one task. A batch reads the ledger for its own days only,
+    and the labels for its own ranges of track ids.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tracks: DataFrame) -> None:
         super().__init__(spark, folder)
         self._labels = with_known_labels(tracks).select("track_id", "label")
         day = "model_name string, scored_date date"
-        self._ledger = BatchTable(
-            spark, f"{folder}/ledger", f"entry_id bigint, {day}, track_id bigint, prediction double"
-        )
+        schema = f"entry_id bigint, {day}, track_id bigint, prediction double"
+        self._ledger = Ledger(spark, f"{folder}/ledger", schema, "entry_id", "scored_date")
         self._totals = MergedTable(
             spark, f"{folder}/totals", f"{day}, n_entries bigint, squares double", self._add_up
         )
@@ -103,15 +106,7 @@ class DailyError(StreamJob):
         return entries.writeStream.foreachBatch(self._process)
 
     def _process(self, entries: DataFrame, batch_id: int) -> None:
-        if not self._ledger.has(batch_id):
-            self._ledger.write(self._unseen(entries) if batch_id else entries.distinct(), batch_id)
-        self._totals.upsert(self._errors(self._ledger.read([batch_id])), batch_id)
-
-    def _unseen(self, entries: DataFrame) -> DataFrame:
-        """One copy of each new entry. The batch's id range lets the scan skip old ledger files."""
-        low, high = entries.agg(F.min("entry_id"), F.max("entry_id")).first()
-        seen = self._ledger.read().where(F.col("entry_id").between(low, high)).select("entry_id")
-        return entries.distinct().join(seen, "entry_id", "left_anti")
+        self._totals.upsert(self._errors(self._ledger.admit(entries, batch_id)), batch_id)
 
     def _errors(self, entries: DataFrame) -> DataFrame:
         """Sum squared errors. Entries are condensed first, so no track can crowd the join."""
@@ -122,10 +117,21 @@ class DailyError(StreamJob):
         )
         bias = F.col("mean") - F.col("label")
         squares = F.col("n_entries") * (F.col("variance") + bias * bias)
-        return self._add_up(per_track.join(self._labels, "track_id").withColumn("squares", squares))
+        labels = self._labels.where(_id_ranges(entries, "track_id"))
+        return self._add_up(per_track.join(labels, "track_id").withColumn("squares", squares))
 
     @staticmethod
     def _add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("model_name", "scored_date").agg(
             F.sum("n_entries").alias("n_entries"), F.sum("squares").alias("squares")
         )
+
+
+def _id_ranges(rows: DataFrame, key: str) -> Column:
+    """A few ranges that hold every ``key`` of the rows, by which a scan can skip files."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return F.lit(False)
+    cell = F.shiftright(key, ((high - low) // _MAX_ID_RANGES).bit_length())
+    ranges = rows.groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    return F.expr(" OR ".join(f"{key} BETWEEN {first} AND {last}" for _, first, last in ranges))

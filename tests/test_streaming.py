@@ -2,6 +2,8 @@
 
 import os
 import random
+import re
+from datetime import date
 
 import numpy as np
 import pytest
@@ -16,6 +18,7 @@ from fitloom.sources.census import STANDARD_CODEBOOK
 from fitloom.sources.tables import stream_table
 from fitloom.streaming.batch_tables import BatchTable, MergedTable
 from fitloom.streaming.learning import BayesLearner, LogisticLearner, RidgeLearner
+from fitloom.streaming.ledger import Ledger
 from fitloom.streaming.loading import LabeledLineLoader
 from tests.support import folders, plain
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -92,6 +95,25 @@ def test_daily_error_ignores_copies_in_later_batches(run_in_steps, land, landing
     assert_matches_sql(errors, streams_sql.STREAM_DAILY_ERROR, landing)
 
 
+def test_a_batch_reads_only_its_own_dates_of_a_compacted_ledger(spark, output, monkeypatch):
+    schema, opened, read_parts = "id bigint, day date", [], BatchTable.read_parts
+    ledger = Ledger(spark, output, schema, "id", "day", max_parts=2)
+    monkeypatch.setattr(
+        BatchTable, "read_parts", lambda *given: opened.append(read_parts(*given)) or opened[-1]
+    )
+
+    def admit(batch_id, *ids):
+        rows = local_frame(spark, [(key, date(2024, 3, key // 10)) for key in ids], schema)
+        return sorted(row.id for row in ledger.admit(rows, batch_id).collect())
+
+    for batch_id, key in enumerate([10, 20, 30, 40, 41, 42]):
+        assert admit(batch_id, key, key) == [key]
+    assert admit(6, 10, 40, 43) == admit(6, 10, 40, 43) == [43]
+    folders = {re.search(r"batch=.*(?=/)", file)[0] for file in opened[-1].inputFiles()}
+    assert folders == {"batch=0/day=2024-03-01", "batch=5/day=2024-03-04"}
+    assert admit(7, 10, 41, 42, 43) == [] and admit(8, 40, 43, 44) == [44]
+
+
 def test_every_track_line_is_loaded_or_quarantined_once(spark, run_in_steps, landing, output):
     loaded = run_in_steps(streams.stream_track_ingest, "track_lines", crash=False)
     assert_matches_sql(loaded, streams_sql.STREAM_TRACK_INGEST, landing)

@@ -4,15 +4,20 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitloom.errors import FitloomError
+from fitloom.operators.kmeans import Restarts
+from fitloom.operators.logistic import PLAIN_DESCENT
+from fitloom.operators.mixture_fitting import Convergence
 from fitloom.operators.splits import SEED
-from fitloom.plans import clustering, income, regression
+from fitloom.operators.tree_growing import IMPURITIES, TreeSettings
+from fitloom.plans import clustering, income, income_selection, regression
 from fitloom.queries.catalog import all_queries
 from fitloom.runtime.workspace import write_table
-from fitloom.sources.census import STANDARD_CODEBOOK
+from fitloom.sources.census import STANDARD_CODEBOOK, Codebook
 from fitloom.sources.ingest import PART, validation_report
 from fitloom.sources.readers import PARSERS, ingest_files
 from fitloom.sources.stored import load_codebook
@@ -20,35 +25,62 @@ from fitloom.sources.text_files import read_lines, read_train_and_test_lines
 
 Reports = dict[str, DataFrame]
 
-_CLASSIFIER_STUDIES = {
-    "bayes": income.naive_bayes_study,
-    "tree": income.tree_study,
-    "logistic": income.logistic_study,
-    "compare": income.classifier_comparison,
-}
+
+def _setting(default, purpose: str, **more) -> dict:
+    """An option with the type of its default; one whose default is a list takes several values."""
+    if isinstance(default, (tuple, range)):
+        default, more = list(default), more | {"nargs": "+", "type": type(default[0])}
+    return {"type": type(default), "default": default, "help": f"{purpose} ({default})"} | more
+
 
 _ARGUMENTS = {
     "format": {"choices": PARSERS},
-    "model": {"choices": _CLASSIFIER_STUDIES},
+    "model": {"choices": ["bayes", "tree", "logistic", "compare", "onehot"]},
     "name": {"choices": all_queries(), "metavar": "name", "help": "one of: %(choices)s"},
     "path": {"help": "a text file, a folder of them, or a pattern"},
     "train": {"help": "the training text files"},
     "test": {"help": "the test text files"},
     "data_dir": {"help": "a folder of Parquet tables"},
     "output": {"help": "a new folder for the results"},
-    "-k": {"type": int, "default": 5, "help": "the number of clusters (default: 5)"},
+    "study": {"help": "the output folder of a model selection"},
+    "-k": _setting(5, "the number of clusters or mixture components"),
+    "--bin-counts": _setting(income_selection.BIN_COUNTS, "bins per feature to try"),
     "--centre": {"action": "store_true", "help": "also subtract each feature's mean"},
     "--codes": {"help": "a Parquet table of dictionaries to use instead of the standard ones"},
-    "--iterations": {"type": int, "default": 5, "help": "for the first fit (default: 5)"},
+    "--depths": _setting(income_selection.DEPTHS, "tree depths to try"),
+    "--descent-rounds": _setting(PLAIN_DESCENT.iterations, "most updates of a logistic descent"),
+    "--impurities": _setting(IMPURITIES, "impurities to try", choices=IMPURITIES),
+    "--impurity": _setting(TreeSettings.impurity, "how a tree rates splits", choices=IMPURITIES),
+    "--iterations": _setting(5, "for the first fit"),
+    "--ks": _setting(clustering.ELBOW_KS, "numbers of k-means clusters to try"),
+    "--max-bins": _setting(TreeSettings.max_bins, "a tree's bins per feature"),
+    "--max-depth": _setting(TreeSettings.max_depth, "a tree's greatest depth"),
+    "--mixture-rounds": _setting(Convergence.max_iter, "most iterations of a mixture"),
+    "--no-look-ahead": {"action": "store_true", "help": "one pass per logistic update"},
     "--normalize": {"action": "store_true", "help": "forgive padded fields and dotted incomes"},
     "--output": {"help": "a new folder for the results, or the folder of a stream to resume"},
+    "--penalties": _setting(income_selection.PENALTIES, "logistic penalties to try"),
+    "--penalty": _setting(PLAIN_DESCENT.reg, "the L2 penalty of a logistic or one-hot model"),
+    "--rounds": _setting(Restarts.max_iter, "most iterations of a k-means run"),
+    "--runs": _setting(Restarts.runs, "k-means runs per k"),
     "--scaled": {"action": "store_true", "help": "standardise the features first"},
-    "--seed": {"type": int, "default": SEED, "help": f"for random starts (default: {SEED})"},
+    "--seed": _setting(SEED, "for random starts"),
+    "--show": _setting(20, "rows to print per report"),
+    "--smoothing": _setting(1.0, "added to every count of naive Bayes"),
+    "--smoothings": _setting(income_selection.SMOOTHINGS, "naive Bayes smoothings to try"),
     "--strict": {"action": "store_true", "help": "fail at the first invalid line"},
     "--test": {"help": "test files, to be kept apart from the training files in path"},
-    "--show": {"type": int, "default": 20, "help": "rows to print per report (default: 20)"},
+    "--tolerance": _setting(Convergence.tol, "the change of log-likelihood that ends a mixture"),
 }
 
+_CENSUS = ("--normalize", "--codes")
+_CLASSIFIER = (
+    *("--smoothing", "--impurity", "--max-depth", "--max-bins"),
+    *("--descent-rounds", "--penalty", "--no-look-ahead"),
+)
+_RESTARTS = ("--runs", "--rounds", "--seed")
+_CONVERGENCE = ("--tolerance", "--mixture-rounds")
+
 
 def _regression(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Fit and tune linear regression on label,f0,f1,... lines."""
@@ -58,32 +90,69 @@ def _regression(spark: SparkSession, args: argparse.Namespace) -> Reports:
 
 def _classify(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Train an income classifier on census lines and test it."""
-    codebook = load_codebook(spark.read.parquet(args.codes)) if args.codes else STANDARD_CODEBOOK
-    lines = read_train_and_test_lines(spark, args.train, args.test)
-    return _CLASSIFIER_STUDIES[args.model](lines, args.output, codebook, args.normalize)
+    given = _census_study_arguments(spark, args)
+    growth = TreeSettings(args.impurity, args.max_depth, args.max_bins)
+    descent = replace(PLAIN_DESCENT, iterations=args.descent_rounds, reg=args.penalty)
+    match args.model:
+        case "bayes":
+            return income.naive_bayes_study(*given, args.smoothing)
+        case "tree":
+            return income.tree_study(*given, growth)
+        case "logistic":
+            return income.logistic_study(*given, descent, not args.no_look_ahead)
+        case "compare":
+            return income.classifier_comparison(*given, args.smoothing, growth)
+        case _:
+            return income_selection.onehot_study(given[0], args.output, args.penalty)
+
+
+def _tune_tree(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Choose an income tree's impurity, depth and bins on held-out training lines."""
+    grid = args.impurities, args.depths, args.bin_counts
+    return income_selection.tree_tuning_study(*_census_study_arguments(spark, args), *grid)
+
+
+def _select_classifier(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Cross-validate naive Bayes and logistic regression, and store the winner."""
+    given = _census_study_arguments(spark, args)
+    return income_selection.model_selection_study(*given, args.smoothings, args.penalties)
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Classify census lines with the winner of an earlier select-classifier."""
+    lines, codebook = read_lines(spark, args.path), _codebook(spark, args)
+    scored = income_selection.score_lines(lines, args.study, codebook, args.normalize)
+    return {"predictions": write_table(scored, args.output)}
 
 
 def _mixture(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Fit a Gaussian mixture to scaled LibSVM lines."""
-    lines = read_lines(spark, args.path)
-    return clustering.mixture_study(lines, args.output, args.k, args.centre, args.seed)
+    lines, until = read_lines(spark, args.path), _convergence(args)
+    return clustering.mixture_study(lines, args.output, args.k, args.centre, args.seed, until)
 
 
 def _elbow(spark: SparkSession, args: argparse.Namespace) -> Reports:
-    """Give the k-means cost of scaled LibSVM lines for k = 2, 4, ..., 20."""
-    return clustering.elbow_study(read_lines(spark, args.path), args.output, seed=args.seed)
+    """Give the k-means cost of scaled LibSVM lines for each k."""
+    lines = read_lines(spark, args.path)
+    return clustering.elbow_study(lines, args.output, args.ks, _restarts(args))
+
+
+def _select_clustering(spark: SparkSession, args: argparse.Namespace) -> Reports:
+    """Choose among k-means and a mixture by silhouette, and give each LibSVM line its cluster."""
+    settings = args.ks, _restarts(args), args.k, _convergence(args)
+    return clustering.selection_study(read_lines(spark, args.path), args.output, *settings)
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Cluster scaled LibSVM lines and count their labels per cluster."""
     lines = read_lines(spark, args.path)
-    return clustering.label_profile_study(lines, args.output, args.k, args.seed)
+    return clustering.label_profile_study(lines, args.output, args.k, _restarts(args))
 
 
 def _kmeans(spark: SparkSession, args: argparse.Namespace) -> Reports:
     """Cluster lines of space-separated numbers."""
     lines = read_lines(spark, args.path)
-    return clustering.kmeans_study(lines, args.output, args.k, seed=args.seed)
+    return clustering.kmeans_study(lines, args.output, args.k, restarts=_restarts(args))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> Reports:
@@ -107,6 +176,23 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> Reports:
     return {args.name: write_table(result, args.output) if args.output else result}
 
 
+def _census_study_arguments(spark: SparkSession, args: argparse.Namespace) -> tuple:
+    lines = read_train_and_test_lines(spark, args.train, args.test)
+    return lines, args.output, _codebook(spark, args), args.normalize
+
+
+def _codebook(spark: SparkSession, args: argparse.Namespace) -> Codebook:
+    return load_codebook(spark.read.parquet(args.codes)) if args.codes else STANDARD_CODEBOOK
+
+
+def _restarts(args: argparse.Namespace) -> Restarts:
+    return Restarts(args.runs, args.rounds, args.seed)
+
+
+def _convergence(args: argparse.Namespace) -> Convergence:
+    return Convergence(args.tolerance, args.mixture_rounds)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitloom", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -117,12 +203,17 @@ def _parser() -> argparse.ArgumentParser:
         for argument in (*arguments, "--show"):
             command.add_argument(argument, **_ARGUMENTS[argument])
 
-    add("regression", _regression, "path", "output", "--iterations", "--scaled")
-    add("classify", _classify, "model", "train", "test", "output", "--normalize", "--codes")
-    add("mixture", _mixture, "path", "output", "-k", "--centre", "--seed")
-    add("elbow", _elbow, "path", "output", "--seed")
-    add("profile", _profile, "path", "output", "-k", "--seed")
-    add("kmeans", _kmeans, "path", "output", "-k", "--seed")
+    files, census = ("path", "output"), ("train", "test", "output", *_CENSUS)
+    add("regression", _regression, *files, "--iterations", "--scaled")
+    add("classify", _classify, "model", *census, *_CLASSIFIER)
+    add("tune-tree", _tune_tree, *census, "--impurities", "--depths", "--bin-counts")
+    add("select-classifier", _select_classifier, *census, "--smoothings", "--penalties")
+    add("score", _score, "study", *files, *_CENSUS)
+    add("mixture", _mixture, *files, "-k", "--centre", "--seed", *_CONVERGENCE)
+    add("elbow", _elbow, *files, "--ks", *_RESTARTS)
+    add("select-clustering", _select_clustering, *files, "--ks", "-k", *_RESTARTS, *_CONVERGENCE)
+    add("profile", _profile, *files, "-k", *_RESTARTS)
+    add("kmeans", _kmeans, *files, "-k", *_RESTARTS)
     add("ingest", _ingest, "format", "path", "output", "--test")
     add("validate", _validate, "format", "path", "--strict")
     add("query", _query, "name", "data_dir", "--output")

@@ -13,6 +13,7 @@ from fitloom.functions.literals import constant
 from fitloom.functions.scalars import finite_or_null, floor_double, is_finite
 from fitloom.operators.statistics import quantiles
 from fitloom.runtime.joins import lookup_join
+from fitloom.runtime.totals import with_running_totals
 
 
 def latest_predictions(log: DataFrame, key: str) -> DataFrame:
@@ -111,6 +112,34 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("label", "prediction").agg(F.count("*").alias("n_points"))
 
 
+def roc_curve(scored: DataFrame, by: str) -> DataFrame:
+    """Per model ``by`` and distinct finite ``score``, how saying 1 from that cutoff up fares.
+
+    ``auc`` is the chance that a row of class 1 outscores one of class 0, with ties counting half.
+    A rate is null if the class that it is a share of does not occur.
+    """
+    per_cutoff = (
+        scored.where(is_finite(F.col("score")))
+        .groupBy(by, F.col("score").alias("cutoff"))
+        .agg(F.expr("count_if(label = 1) AS ones"), F.expr("count_if(label = 0) AS zeros"))
+        .withColumn("cutoffs", F.lit(1))
+    )
+    curve = with_running_totals(per_cutoff, by, F.desc("cutoff"), ["cutoffs", "ones", "zeros"])
+    pairs_won = F.sum(F.col("zeros") * (F.col("ones_so_far") - F.col("ones") / 2))
+    auc = F.try_divide(pairs_won, F.sum("ones").cast("double") * F.sum("zeros"))
+    return lookup_join(curve, curve.groupBy(by).agg(auc.alias("auc")), [by]).selectExpr(
+        by,
+        "cutoffs_so_far AS place",
+        "cutoff",
+        "ones_so_far AS true_ones",
+        "zeros_so_far AS false_ones",
+        "ones_so_far / (ones_so_far + zeros_so_far) AS precision",
+        "try_divide(ones_so_far, ones_in_all) AS recall",
+        "try_divide(zeros_so_far, zeros_in_all) AS false_positive_rate",
+        "auc",
+    )
+
+
 def error_quantiles(scored: DataFrame, percents: Sequence[int], *by: str) -> DataFrame:
     """Approximate percentiles of the absolute error, from one mergeable sketch per group."""
     absolute = scored.withColumn("error", F.abs(F.col("label") - F.col("prediction")))

@@ -2,6 +2,9 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,6 +58,27 @@ def project_features(points: DataFrame, kept: Sequence[int]) -> DataFrame:
     return points.withColumn("features", values.cast("array<double>"))
 
 
+def renumber_features(points: DataFrame, kept: np.ndarray) -> DataFrame:
+    """Narrow sparse points to the ``kept`` indices, each of which becomes its place in that list.
+
+    Spark searches a constant map from end to end for every entry, so Arrow does the lookup.
+    """
+
+    @F.arrow_udf("indices array<int>, amounts array<double>")
+    def renumber(indices: pa.Array, amounts: pa.Array) -> pa.Array:
+        places = pc.index_in(indices.flatten().cast(pa.int64()), pa.array(kept, pa.int64()))
+        found = places.is_valid().to_numpy(zero_copy_only=False)
+        ends = np.append(0, indices.value_lengths().to_numpy().cumsum())
+        offsets = np.append(0, found.cumsum())[ends].astype(np.int32)
+        entries = places.filter(found), amounts.flatten().filter(found)
+        lists = [pa.ListArray.from_arrays(offsets, values) for values in entries]
+        return pa.StructArray.from_arrays(lists, ["indices", "amounts"])
+
+    renumbered = points.withColumn("_vector", renumber("indices", "amounts"))
+    vector = {name: F.col("_vector")[name] for name in ("indices", "amounts")}
+    return renumbered.withColumns(vector).drop("_vector")
+
+
 def sparse_width(points: DataFrame) -> int:
     """The least width that holds every stored entry of the sparse points."""
     return points.agg(F.max(F.array_max("indices")) + 1).first()[0] or 0

@@ -5,9 +5,10 @@ all values of k, advance together in the same pass: an elbow curve of a hundred
 cached points a dozen times instead of a thousand.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import batched, cycle, islice
+from itertools import batched, chain, cycle, islice
+from operator import methodcaller
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 
 from fitloom.functions.literals import constant
 from fitloom.functions.vectors import first_place, squared_distances
+from fitloom.operators.features import is_sparse
+from fitloom.operators.scaling import Subspace
 from fitloom.operators.splits import SEED
-from fitloom.runtime.blocks import Block
-from fitloom.runtime.frames import local_frame, require_model_size, with_column_once
-from fitloom.runtime.training_set import TrainingSet, training_set
+from fitloom.runtime.blocks import Block, SparseBlock
+from fitloom.runtime.frames import local_frame, per_pass, require_model_size, with_column_once
+from fitloom.runtime.training_set import TrainingSet, training_set, with_block_columns
 
 
 @dataclass(frozen=True)
@@ -82,47 +85,68 @@ def refine_centres(points: DataFrame, centres: np.ndarray, max_iter: int = 10) -
 
 
 def sweep_k(
-    points: DataFrame, width: int, key: str, ks: Sequence[int], restarts: Restarts = Restarts()
+    points: DataFrame,
+    width: int,
+    key: str,
+    ks: Sequence[int],
+    restarts: Restarts = Restarts(),
+    space: Subspace | None = None,
 ) -> DataFrame:
-    """The elbow curve: per k, the best run's centres end to end, and its costs."""
+    """The elbow curve: per k, the best run's centres end to end, and its costs.
+
+    If the points have been narrowed to a ``space``, the centres are given at full width.
+    """
     rows = [
-        (k, best.sizes.sum(), best.centres.ravel(), best.sum_distance.sum(), best.wssse.sum())
+        (k, best.sizes.sum(), list(best.centres), best.sum_distance.sum(), best.wssse.sum())
         for k, best in zip(ks, _best_for_each_k(points, width, key, ks, restarts))
         if best.sizes.any()
     ]
-    schema = "k int, n_points bigint, centres array<double>, sum_distance double, wssse double"
-    return local_frame(points.sparkSession, rows, schema)
+    curve = local_frame(
+        points.sparkSession,
+        rows,
+        "k int, n_points bigint, centres array<array<double>>, sum_distance double, wssse double",
+    )
+    space = space or Subspace.whole(width)
+    return curve.withColumn("centres", F.flatten(F.transform("centres", space.widen)))
+
+
+def with_random_ranks(points: DataFrame, key: str, seed: int) -> DataFrame:
+    """Add ``rank``. Cached with the points, it makes half of the runs start from random rows.
 
+    Where one point has very many copies, drawing rows wastes centres on it, while drawing distinct
+    points neglects where the mass is. Either can end in the worse optimum.
+    """
+    return points.withColumn("rank", F.xxhash64(F.lit(seed), key))
 
-def draw_starting_points(train: TrainingSet, n: int, seed: int) -> list[np.ndarray]:
+
+def draw_starting_points(train: TrainingSet, n: int, seed: int) -> list[SparseBlock]:
     """Pools of up to ``n`` random points: distinct ones, and then one pool per extra column.
 
     A pool holds the points with the lowest hashes, of their values or as given in that column, so
     partitioning has no effect on it.
     """
-    require_model_size(n * train.width, "the starting centres")
     salts = np.random.default_rng(seed).integers(2**64, size=train.width, dtype=np.uint64) | 1
     # The origin hashes to zero, and would always be drawn without this shift.
-    shift = salts.sum()
+    shift, width = salts.sum(), train.width
 
-    def lowest(hashes: np.ndarray, take: Callable[[np.ndarray], np.ndarray]) -> tuple:
+    def lowest(hashes: np.ndarray, points: Block) -> tuple:
         kept = np.unique(hashes, return_index=True)[1][:n]
-        return hashes[kept], take(kept)
+        return hashes[kept], *points.take(kept)
 
     def summarise(block: Block) -> list[tuple]:
         rankings = block.hashes(salts) + shift, *block.extras.values()
-        return [lowest(hashes, block.take) for hashes in rankings]
+        return [lowest(hashes, block) for hashes in rankings]
 
     def merge(left: tuple, right: tuple) -> tuple:
-        hashes, points = map(np.concatenate, zip(left, right))
-        return lowest(hashes, lambda kept: points[kept])
+        hashes, *points = map(np.concatenate, zip(left, right))
+        return lowest(hashes, SparseBlock(width, {}, *points))
 
     pools = train.fold(summarise, lambda left, right: list(map(merge, left, right)))
-    return [points for _, points in pools] if pools else [np.zeros((0, train.width))]
+    return [SparseBlock(width, {}, *points) for _, *points in pools or np.zeros((1, 4, 0), int)]
 
 
 def best_clusterings(
-    train: TrainingSet, pools: Sequence[np.ndarray], ks: Sequence[int], restarts: Restarts
+    train: TrainingSet, pools: Sequence[SparseBlock], ks: Sequence[int], restarts: Restarts
 ) -> list[Clustering]:
     """Per k, the run with the least squared error. Runs start from each pool in turn.
 
@@ -131,13 +155,18 @@ def best_clusterings(
     runs = restarts.runs
     if min(ks) < 1 or runs < 1:
         raise ValueError("k and the number of runs must be at least 1")
+    require_model_size(max(ks) * train.width, "the centres")
     random = np.random.default_rng(restarts.seed)
-    starts = [
-        pool[random.permutation(len(pool))[: min(k, len(pools[0]))]]
-        for k in ks
-        for pool in islice(cycle(pools), runs)
-    ]
-    results = _run_together(train, starts, restarts.max_iter)
+
+    def draw(pool: SparseBlock, k: int) -> np.ndarray:
+        chosen = pool.take(random.permutation(len(pool))[: min(k, len(pools[0]))])
+        return np.ascontiguousarray(SparseBlock(pool.width, {}, *chosen).dense().features)
+
+    starts = (draw(pool, k) for k in ks for pool in islice(cycle(pools), runs))
+    results = chain.from_iterable(
+        _run_together(train, together, restarts.max_iter)
+        for together in per_pass(starts, max(ks) * train.width)
+    )
     return [
         min(same_k, key=lambda run: run.wssse.sum()).largest_first()
         for same_k in batched(results, runs)
@@ -145,10 +174,20 @@ def best_clusterings(
 
 
 def assign_clusters(points: DataFrame, centres: np.ndarray, ids: Sequence[int]) -> DataFrame:
-    """Add each dense point's nearest ``cluster_id``, the first on a tie, and its ``distance``.
+    """Add each point's nearest ``cluster_id``, the first on a tie, and its ``distance``.
 
     Without centres nothing can be assigned, and the result is empty.
     """
+    if is_sparse(points):
+        names = np.array(ids, np.int64)
+
+        def nearest(block: Block) -> tuple[np.ndarray, np.ndarray]:
+            clusters, squares = block.fastest().nearest(centres)
+            return names[clusters], np.sqrt(squares)
+
+        usable = points.where(F.lit(len(centres) > 0))
+        schema = "cluster_id bigint, distance double"
+        return with_block_columns(usable, centres.shape[1], nearest, schema)
     measured = with_column_once(points, "squares", squared_distances("features", centres))
     least = F.array_min("squares")
     cluster_id = constant(list(ids), "array<bigint>")[first_place(F.col("squares"), least)]
@@ -173,7 +212,7 @@ def clustering_cost(assigned: DataFrame, ids: Sequence[int]) -> DataFrame:
 
 
 def label_profile(points: DataFrame, clustering: Clustering) -> DataFrame:
-    """How each label's dense points spread over the clusters, with zero counts written out."""
+    """How each label's points spread over the clusters, with zero counts written out."""
     cluster_id = F.col("cluster_id")
     per_label = (
         assign_clusters(points, clustering.centres, clustering.ids)
@@ -192,22 +231,18 @@ def label_profile(points: DataFrame, clustering: Clustering) -> DataFrame:
 def _best_for_each_k(
     points: DataFrame, width: int, key: str, ks: Sequence[int], restarts: Restarts
 ) -> list[Clustering]:
-    """Start half of the runs from distinct points and half from rows.
-
-    Where one point has very many copies, drawing rows wastes centres on it, while drawing distinct
-    points neglects where the mass is. Either can end in the worse optimum.
-    """
-    ranked = points.withColumn("rank", F.xxhash64(F.lit(restarts.seed), key))
-    with training_set(ranked, width, "rank") as train:
+    with training_set(with_random_ranks(points, key, restarts.seed), width, "rank") as train:
         pools = draw_starting_points(train, restarts.runs * sum(ks), restarts.seed)
         return best_clusterings(train, pools, ks, restarts)
 
 
-def _run_together(train: TrainingSet, starts: list[np.ndarray], max_iter: int) -> list[Clustering]:
+def _run_together(
+    train: TrainingSet, starts: Sequence[np.ndarray], max_iter: int
+) -> list[Clustering]:
     """Lloyd's algorithm from every start at once. Runs that have settled leave the passes."""
     if not train.n_rows or not len(starts[0]):
         return [Clustering.of_no_points(start) for start in starts]
-    runs = list(starts)
+    train, runs = train.mapped(methodcaller("fastest")), list(starts)
     moving = list(range(len(runs)))
     for _ in range(max_iter):
         moved = dict(zip(moving, _cluster_means(train, [runs[run] for run in moving])))

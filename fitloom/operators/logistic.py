@@ -1,7 +1,7 @@
 """Binary logistic regression on labels 0 and 1."""
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import replace
 from functools import partial
 
@@ -24,28 +24,32 @@ from fitloom.runtime.training_set import TrainingSet, training_set
 PLAIN_DESCENT = Descent(iterations=100, reg=0.01, intercept=False)
 STANDARDIZED_DESCENT = Descent(iterations=100, reg=0.01)
 
-# Curvature takes a product per pair of features, which pays for itself only on narrow points.
-_MAX_LOOK_AHEAD_WIDTH = 32
 
+def fit_logistic(
+    points: DataFrame, width: int, descent: Descent = PLAIN_DESCENT, look_ahead: bool = True
+) -> LinearFit:
+    """Full-batch gradient descent on dense or sparse features as they are.
 
-def fit_logistic(points: DataFrame, width: int, descent: Descent = PLAIN_DESCENT) -> LinearFit:
-    """Full-batch gradient descent on dense or sparse features as they are."""
+    With ``look_ahead``, one pass over dense points serves many iterations, to about 1e-12. It takes
+    a product per pair of features, so turn it off beyond a few dozen of them. Without it, and for
+    sparse points, every iteration is a pass.
+    """
     with cached_points(points, width) as train:
-        if is_sparse(points):
-            gradient = _one_pass_gradient(train)
+        if look_ahead and not is_sparse(points):
+            gradient = _look_ahead_gradient(train, cached_moments(train), descent)
         else:
-            gradient = _dense_gradient(train, cached_moments(train), descent)
+            gradient = _one_pass_gradient(train)
         return LinearFit.by_descent(descent, gradient, width, train.n_rows)
 
 
 def fit_standardized_logistic(
-    points: DataFrame, width: int, descent: Descent = STANDARDIZED_DESCENT
+    points: DataFrame, width: int, descent: Descent = STANDARDIZED_DESCENT, look_ahead: bool = True
 ) -> tuple[LinearFit, Scaler]:
-    """Gradient descent on the z-scores of dense features; the fit is in those units."""
+    """``fit_logistic`` on the z-scores of dense features; the fit is in those units."""
     with cached_points(points, width) as train:
         moments = cached_moments(train)
         scaler = moments.scaler()
-        gradient = standardized_gradient(train, moments, scaler, descent)
+        gradient = standardized_gradient(train, moments, scaler, descent, look_ahead)
         return LinearFit.by_descent(descent, gradient, width, train.n_rows), scaler
 
 
@@ -85,12 +89,14 @@ def classify_margins(rows: DataFrame) -> DataFrame:
 def cached_points(points: DataFrame, width: int) -> Iterator[TrainingSet]:
     """Cache labelled points for a descent, keeping each distinct dense point only once."""
     require_model_size(width + 1, "the logistic model")
-    with ExitStack() as caches:
-        if is_sparse(points):
-            counted = points.withColumn("copies", F.lit(1))
-        else:
-            counted = caches.enter_context(persisted_compactly(collapse_repeats(points, width)))
-        yield caches.enter_context(training_set(counted, width, "label", "copies"))
+    if is_sparse(points):
+        counting = nullcontext(points.withColumn("copies", F.lit(1)))
+    else:
+        counting = persisted_compactly(collapse_repeats(points, width))
+    with ExitStack() as blocks:
+        with counting as counted:
+            train = blocks.enter_context(training_set(counted, width, "label", "copies"))
+        yield train
 
 
 def cached_moments(train: TrainingSet) -> Moments:
@@ -104,18 +110,17 @@ def cached_moments(train: TrainingSet) -> Moments:
 
 
 def standardized_gradient(
-    train: TrainingSet, moments: Moments, scaler: Scaler, descent: Descent
+    train: TrainingSet, moments: Moments, scaler: Scaler, descent: Descent, look_ahead: bool = True
 ) -> Gradient:
     """The gradient of the mean log loss on the z-scores of cached dense points."""
     mean, factors = scaler.mean, scaler.factors
     z_scores = train.mapped(lambda b: replace(b, features=(b.features - mean) * factors))
-    return _dense_gradient(z_scores, moments.standardized(scaler), descent)
-
+    if look_ahead:
+        return _look_ahead_gradient(z_scores, moments.standardized(scaler), descent)
+    return _one_pass_gradient(z_scores)
 
-def _dense_gradient(train: TrainingSet, moments: Moments, descent: Descent) -> Gradient:
-    if train.width > _MAX_LOOK_AHEAD_WIDTH:
-        return _one_pass_gradient(train)
 
+def _look_ahead_gradient(train: TrainingSet, moments: Moments, descent: Descent) -> Gradient:
     def root_mean_square_margins(coefficients: np.ndarray) -> np.ndarray:
         weights, intercepts = coefficients[:, :-1], coefficients[:, -1]
         variances = (weights @ moments.scatter[:-1, :-1] * weights).sum(axis=1) / moments.count

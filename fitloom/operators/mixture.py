@@ -5,12 +5,14 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.runtime.blocks import feature_matrix
+from fitloom.functions.literals import constant
+from fitloom.operators.scaling import Subspace
+from fitloom.runtime.blocks import Block
 from fitloom.runtime.frames import local_frame
+from fitloom.runtime.training_set import with_block_columns
 
 # Maps points to each component's probability (rows) per point (columns), and to their log density.
 Posteriors = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -60,13 +62,11 @@ class Mixture:
 
     def posteriors(self) -> Posteriors:
         """The function that tasks apply to points. Logarithms keep it right for far outliers."""
-        components = list(zip(self.means, *self._whitenings_and_peaks()))
+        means, (whitenings, log_peaks) = self.means[:, :, None], self._whitenings_and_peaks()
 
         def evaluate(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scores = np.empty((len(components), len(points)))
-            for score, (mean, whitening, log_peak) in zip(scores, components):
-                white = whitening @ (points - mean).T
-                score[:] = log_peak - 0.5 * np.einsum("ij,ij->j", white, white)
+            white = whitenings @ (points.T - means)
+            scores = log_peaks[:, None] - 0.5 * np.einsum("kij,kij->kj", white, white)
             scores = np.fmax(scores, -sys.float_info.max)
             top = scores.max(axis=0)
             shares = np.exp(scores - top)
@@ -75,18 +75,38 @@ class Mixture:
 
         return evaluate
 
-    def to_frame(self, spark: SparkSession, ids: Sequence[int] | None = None) -> DataFrame:
+    def to_frame(
+        self, spark: SparkSession, ids: Sequence[int] | None = None, space: Subspace | None = None
+    ) -> DataFrame:
         """One row per component and pair of features: ``i, j, weight, mean_i, cov_ij``.
 
         Components are named by their place, as ``component``, or by given ids, as ``cluster_id``.
+        For a mixture over a narrowed ``space``, Spark adds the other features' rows of zeros.
         """
-        name, ids = ("component int", range(self.k)) if ids is None else ("cluster_id bigint", ids)
-        rows = [
-            (ids[place], i, j, self.weights[place], self.means[place, i], covariance)
-            for (place, i, j), covariance in np.ndenumerate(self.covariances)
-        ]
-        schema = f"{name}, i int, j int, weight double, mean_i double, cov_ij double"
-        return local_frame(spark, rows, schema)
+        space = space or Subspace.whole(self.width)
+        fitted = local_frame(
+            spark,
+            [
+                (place, i, *row)
+                for place in range(self.k)
+                for i, *row in zip(space.features, self.means[place], self.covariances[place])
+            ],
+            "component int, i int, mean_i double, covariances array<double>",
+        )
+        grid = spark.range(self.k * space.width).selectExpr(
+            f"int(id div {space.width}) AS component", f"int(id % {space.width}) AS i"
+        )
+        place, zeros = F.col("component"), F.array_repeat(F.lit(0.0), self.width)
+        row = space.widen(F.coalesce("covariances", zeros))
+        cells = grid.join(fitted, ["component", "i"], "left").select("*", F.posexplode(row))
+        return cells.select(
+            place if ids is None else constant(ids, "array<bigint>")[place].alias("cluster_id"),
+            "i",
+            F.col("pos").alias("j"),
+            constant(self.weights)[place].alias("weight"),
+            F.coalesce("mean_i", F.lit(0.0)).alias("mean_i"),
+            F.col("col").alias("cov_ij"),
+        )
 
     def _whitenings_and_peaks(self) -> tuple[np.ndarray, np.ndarray]:
         """Per component, the map to unit covariance and the log of its weighted peak density.
@@ -104,21 +124,16 @@ class Mixture:
 
 
 def assign_components(points: DataFrame, mixture: Mixture, ids: Sequence[int]) -> DataFrame:
-    """Add each dense point's likeliest ``cluster_id``, its ``probability``, and ``log_density``.
+    """Add each point's likeliest ``cluster_id``, its ``probability``, and ``log_density``.
 
     Ties go to the first component. Without components the result is empty. The work is a matrix
     product per component, which NumPy does on whole Arrow batches.
     """
-    names, posteriors, width = np.array(ids, np.int64), mixture.posteriors(), mixture.width
-
-    @F.arrow_udf("cluster_id bigint, probability double, log_density double")
-    def assign(features: pa.Array) -> pa.Array:
-        with np.errstate(all="ignore"):
-            shares, log_density = posteriors(feature_matrix(features, width))
-        return pa.StructArray.from_arrays(
-            [names[shares.argmax(axis=0)], shares.max(axis=0), log_density],
-            ["cluster_id", "probability", "log_density"],
-        )
+    names, posteriors = np.array(ids, np.int64), mixture.posteriors()
+
+    def assign(block: Block) -> tuple[np.ndarray, ...]:
+        shares, log_density = posteriors(block.dense().features)
+        return names[shares.argmax(axis=0)], shares.max(axis=0), log_density
 
-    assigned = points.where(F.lit(mixture.k > 0)).withColumn("assignment", assign("features"))
-    return assigned.select(*points.columns, "assignment.*")
+    schema = "cluster_id bigint, probability double, log_density double"
+    return with_block_columns(points.where(F.lit(mixture.k > 0)), mixture.width, assign, schema)

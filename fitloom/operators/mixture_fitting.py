@@ -8,6 +8,7 @@ still moving.
 import math
 from collections.abc import Generator, Sequence
 from dataclasses import dataclass
+from operator import methodcaller
 from typing import NamedTuple
 
 import numpy as np
@@ -16,10 +17,10 @@ from pyspark.sql import DataFrame
 from fitloom.errors import FitloomError
 from fitloom.operators.kmeans import Clustering, Restarts, best_clusterings, draw_starting_points
 from fitloom.operators.mixture import Mixture, Posteriors, is_covariance
-from fitloom.operators.moments import Part, measure, merge_each
+from fitloom.operators.moments import Part, merge_each
 from fitloom.operators.splits import SEED
 from fitloom.runtime.blocks import DenseBlock
-from fitloom.runtime.frames import local_frame, require_model_size
+from fitloom.runtime.frames import local_frame, per_pass, require_model_size
 from fitloom.runtime.training_set import TrainingSet, training_set
 
 # Added to every variance, so that a component cannot shrink onto a single point.
@@ -53,10 +54,18 @@ Schedule = Generator[Mixture, Step, Step]
 def fit_gaussian_mixture(
     points: DataFrame, width: int, k: int = 5, until: Convergence = Convergence(), seed: int = SEED
 ) -> Mixture:
-    """Fit ``k`` components to dense points, heaviest first; none with fewer distinct points."""
+    """Fit ``k`` components, heaviest first; none with fewer distinct points.
+
+    Sparse points stay sparse in the cache, and a task makes one block at a time dense.
+    """
     with training_set(points, width) as train:
-        fits = _fit_from_clusters(train, [k], k, until, seed)
-    return fits[0].after.heaviest_first() if fits else Mixture.empty(width)
+        return fit_cached_mixture(train, k, until, seed)
+
+
+def fit_cached_mixture(train: TrainingSet, k: int, until: Convergence, seed: int) -> Mixture:
+    """``fit_gaussian_mixture`` for points that are cached already."""
+    fits = _fit_from_clusters(train, [k], k, until, seed)
+    return fits[0].after.heaviest_first() if fits else Mixture.empty(train.width)
 
 
 def refine_mixture(
@@ -102,13 +111,18 @@ def _fit_from_clusters(
     train: TrainingSet, ks: Sequence[int], min_distinct: int, until: Convergence, seed: int
 ) -> list[Step]:
     """The last step for each k, seeded by a short k-means; none with too few distinct points."""
-    require_model_size(sum(ks) * train.width**2, "the mixtures")
+    n_values = max(ks) * train.width**2
+    require_model_size(n_values, "a mixture")
     seeding = Restarts(max_iter=_SEEDING_ITERATIONS, seed=seed)
     pools = draw_starting_points(train, seeding.runs * sum(ks), seed)
     if not train.width or len(pools[0]) < min_distinct:
         return []
-    clusterings = best_clusterings(train, pools, ks, seeding)
-    return _run_together(train, [_accelerated(_spheres(found), until) for found in clusterings])
+    dense = train.mapped(methodcaller("dense"))
+    return [
+        step
+        for together in per_pass(best_clusterings(train, pools, ks, seeding), n_values)
+        for step in _run_together(dense, [_accelerated(_spheres(c), until) for c in together])
+    ]
 
 
 def _spheres(clustering: Clustering) -> Mixture:
@@ -190,7 +204,7 @@ def _iterate(train: TrainingSet, mixtures: list[Mixture]) -> list[Step]:
 
     def expect(block: DenseBlock, posteriors: Posteriors) -> tuple[float, list[Part]]:
         shares, log_density = posteriors(block.features)
-        return log_density.sum(), [measure(block.features, share) for share in shares]
+        return log_density.sum(), _weighted_moments(block.features, shares)
 
     def merge(left: list[tuple], right: list[tuple]) -> list[tuple]:
         return [(a[0] + b[0], merge_each(a[1], b[1])) for a, b in zip(left, right)]
@@ -202,6 +216,15 @@ def _iterate(train: TrainingSet, mixtures: list[Mixture]) -> list[Step]:
     ]
 
 
+def _weighted_moments(points: np.ndarray, shares: np.ndarray) -> list[Part]:
+    """The moments of the points under each row of weights, from one batched matrix product."""
+    masses = shares.sum(axis=1)
+    means = shares @ points / np.where(masses > 0, masses, 1)[:, None]
+    deviations = points.T - means[:, :, None]
+    deviations *= np.sqrt(shares)[:, None]
+    return list(zip(masses, means, deviations @ deviations.mT))
+
+
 def _maximise(mixture: Mixture, parts: list[Part]) -> Mixture:
     """Refit each component to its weighted moments. One without weight keeps its shape."""
     means, covariances = mixture.means.copy(), mixture.covariances.copy()

@@ -132,6 +132,23 @@ def grouped_moments(points: DataFrame, width: int, group: Column, n_groups: int)
     return _subset_moments(points, width, group, n_groups, np.equal)
 
 
+def keyed_moments(points: DataFrame, width: int, key: Column) -> dict[int, Moments]:
+    """The moments for each value of an integer ``key`` with few values, in ascending order."""
+
+    def summarise(batch: pa.RecordBatch) -> Iterator[dict[int, Part]]:
+        rows, keys = _matrix(batch, width), batch["key"].to_numpy()
+        yield {int(value): measure(rows[keys == value]) for value in np.unique(keys)}
+
+    def merge_by_key(left: dict[int, Part], right: dict[int, Part]) -> dict[int, Part]:
+        both = left | right | {k: merge(left[k], right[k]) for k in left.keys() & right}
+        require_model_size(len(both) * (width + 1) ** 2, "the co-moments")
+        return both
+
+    keyed = points.select("features", "label", key.alias("key"))
+    parts = fold_batches(keyed, summarise, merge_by_key) or {}
+    return {value: Moments(*parts[value]) for value in sorted(parts)}
+
+
 def random_batch_moments(
     points: DataFrame, width: int, key: str, n_batches: int, fraction: float, seed: int = SEED
 ) -> tuple[Moments, list[Moments]]:
@@ -163,11 +180,14 @@ def _subset_moments(
     require_model_size(n_subsets * (width + 1) ** 2, "the co-moments")
 
     def summarise(batch: pa.RecordBatch) -> Iterator[list[Part]]:
-        features = batch["features"].flatten().to_numpy().reshape(len(batch), width)
-        rows = np.column_stack([features, batch["label"].to_numpy()])
-        tags = batch["tag"].to_numpy()
+        rows, tags = _matrix(batch, width), batch["tag"].to_numpy()
         yield [measure(rows[belongs(tags, subset)]) for subset in range(n_subsets)]
 
     tagged = points.select("features", "label", tag.alias("tag"))
     parts = fold_batches(tagged, summarise, merge_each) or [Moments.empty(width)] * n_subsets
     return [Moments(*part) for part in parts]
+
+
+def _matrix(batch: pa.RecordBatch, width: int) -> np.ndarray:
+    features = batch["features"].flatten().to_numpy().reshape(len(batch), width)
+    return np.column_stack([features, batch["label"].to_numpy()])

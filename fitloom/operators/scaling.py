@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.literals import constant
-from fitloom.operators.features import entries, entries_and_marker, is_sparse
+from fitloom.functions.vectors import fill_gaps
+from fitloom.operators.features import entries, entries_and_marker, is_sparse, renumber_features
 from fitloom.runtime.frames import MAX_MODEL_VALUES, collect_model, local_frame, require_model_size
 
 
@@ -74,6 +75,22 @@ class SparseScaler(Scaler):
         return super().to_frame(spark).select("feature", "n_rows", n_nonzero, "mean", "std")
 
 
+@dataclass(frozen=True)
+class Subspace:
+    """The ascending ``features``, out of ``width``, to which a model has been narrowed."""
+
+    features: np.ndarray
+    width: int
+
+    @classmethod
+    def whole(cls, width: int) -> "Subspace":
+        return cls(np.arange(width), width)
+
+    def widen(self, vector: Column) -> Column:
+        """Put zeros for the other features back into a vector."""
+        return fill_gaps(constant(self.features, "array<int>"), vector, self.width)
+
+
 def mean_and_std(value: str) -> tuple[Column, Column]:
     """The aggregates ``mean`` and sample ``std``, free of rounding noise for a constant column."""
     varies = F.min(value) < F.max(value)
@@ -95,10 +112,29 @@ def fit_scaler(points: DataFrame) -> Scaler:
 
 
 def fit_sparse_scaler(points: DataFrame, width: int | None = None) -> SparseScaler:
-    """Measure sparse points in one pass, which also finds their width if none is given.
+    """Measure sparse points in one pass, which also finds their width if none is given."""
+    stored, scaler = _measure_stored_features(points)
+    width = stored.width if width is None else width
+    require_model_size(width, "the scaler")
+    mean, std, n_nonzero = full = np.zeros((3, width))
+    full[:, stored.features] = scaler.mean, scaler.std, scaler.n_nonzero
+    return SparseScaler(scaler.n_rows, mean, std, n_nonzero.astype(np.int64))
+
+
+def scale_varying_features(points: DataFrame) -> tuple[DataFrame, Subspace, Scaler]:
+    """Sparse points narrowed to the features that vary, at unit variance; those, and their scaler.
 
-    Only stored entries are aggregated. Absent ones join afterwards, as one group of zeros.
+    Constant features would scale to zero anyway, so no cost depends on the largest index.
     """
+    stored, measured = _measure_stored_features(points)
+    varies = measured.std > 0
+    space = Subspace(stored.features[varies], stored.width)
+    scaler = Scaler(measured.n_rows, measured.mean[varies], measured.std[varies])
+    return scaler.transform(renumber_features(points, space.features)), space, scaler
+
+
+def _measure_stored_features(points: DataFrame) -> tuple[Subspace, SparseScaler]:
+    """Only stored entries are aggregated. Absent ones join afterwards, as one group of zeros."""
     marker = np.iinfo(np.int32).max
     per_feature = (
         entries_and_marker(points, marker)
@@ -109,16 +145,15 @@ def fit_sparse_scaler(points: DataFrame, width: int | None = None) -> SparseScal
             *mean_and_std("value"),
         )
     )
-    # A result that reaches this limit implies a width that the size check below refuses.
     stored = per_feature.limit(MAX_MODEL_VALUES + 2).toArrow().to_pandas().set_index("feature")
     n = int(stored["n_stored"].get(marker, 0))
-    if width is None:
-        width = max((feature + 1 for feature in stored.index if feature != marker), default=0)
-    require_model_size(width, "the scaler")
+    table = stored.drop(marker, errors="ignore").sort_index()
+    require_model_size(len(table), "the scaler")
 
-    table = stored.reindex(range(width), fill_value=0)
     n_stored, stored_mean, stored_std = table[["n_stored", "mean", "std"]].to_numpy(float).T
     share = n_stored / max(n, 1)
     scatter = (n_stored - 1) * stored_std**2 + share * (n - n_stored) * stored_mean**2
     std = np.sqrt(scatter / max(n - 1, 1))
-    return SparseScaler(n, share * stored_mean, std, table["n_nonzero"].to_numpy())
+    features = table.index.to_numpy(np.int64)
+    space = Subspace(features, int(features.max(initial=-1)) + 1)
+    return space, SparseScaler(n, share * stored_mean, std, table["n_nonzero"].to_numpy())

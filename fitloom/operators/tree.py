@@ -1,5 +1,6 @@
 """Classification trees as tables of numbered nodes: scoring and describing them."""
 
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.functions.literals import constant
-from fitloom.runtime.frames import local_frame, with_column_once
+from fitloom.runtime.frames import collect_model, local_frame, with_column_once
 
 ROOT = 1
 
@@ -32,6 +33,10 @@ class Node(NamedTuple):
     def is_leaf(self) -> bool:
         return self.feature is None
 
+    @property
+    def is_pure(self) -> bool:
+        return sum(map(bool, self.class_counts)) <= 1
+
 
 def depth_of(node_no: int) -> int:
     """How many ancestors a node has."""
@@ -62,6 +67,26 @@ class Tree:
             if node and not node.is_leaf:
                 places += [2 * node_no, 2 * node_no + 1]
 
+    def cut_off(self, depth: int) -> "Tree":
+        """The top of a fitted tree, without any split whose two sides predict the same class."""
+        nodes = {no: node for no, node in self.nodes.items() if depth_of(no) <= depth}
+        for node_no in sorted(nodes, reverse=True):
+            below = [no for no in (2 * node_no, 2 * node_no + 1) if no in nodes]
+            outcomes = {nodes[no].prediction if nodes[no].is_leaf else None for no in below}
+            if None not in outcomes and len(outcomes) < 2:
+                nodes[node_no] = nodes[node_no]._replace(feature=None, threshold=None)
+                for no in below:
+                    del nodes[no]
+        return Tree(nodes)
+
+    def rules(self, names: Sequence[str]) -> list[str]:
+        """Every leaf in the form ``age > 30.0 and sex <= 0.0 => 1``."""
+        leaves = [(no, node) for no, node in self.reachable() if node and node.is_leaf]
+        return [
+            f"{self.rule(no, names) if no > ROOT else ''} => {node.prediction:g}".lstrip()
+            for no, node in leaves
+        ]
+
     def rule(self, node_no: int, names: Sequence[str]) -> str:
         """The conditions on the way from the root to a node, given the features' names."""
         conditions = []
@@ -136,6 +161,46 @@ def leaf_report(trees: Mapping[str, Tree], points: DataFrame, names: Sequence[st
     )
 
 
+def feature_importances(
+    trees: Mapping[str, Tree], points: DataFrame, names: Sequence[str]
+) -> DataFrame:
+    """Per tree and feature, the Gini impurity that its splits remove from two-class points.
+
+    ``importance`` is that ``gain`` as a share of the tree's. One scan counts the points per leaf,
+    and a point whose walk meets a missing node counts nowhere in that tree.
+    """
+    walked = predict_trees(trees, points).where(F.col("leaf_no").isNotNull())
+    leaves = walked.groupBy("tree_name", "leaf_no").agg(F.count("*"), F.expr("count_if(label = 1)"))
+    sizes, ones = Counter(), Counter()
+    for name, leaf_no, n_points, n_ones in collect_model(leaves, 4, "the leaf counts"):
+        for level in range(depth_of(leaf_no) + 1):
+            sizes[name, leaf_no >> level] += n_points
+            ones[name, leaf_no >> level] += n_ones
+
+    def gain(name: str, node_no: int) -> float:
+        left, right = (name, 2 * node_no), (name, 2 * node_no + 1)
+        a, b = sizes[left], sizes[right]
+        return 2 * (ones[left] * b - ones[right] * a) ** 2 / (a * b * (a + b)) if a and b else 0.0
+
+    rows = []
+    for name, tree in trees.items():
+        gains = [[] for _ in names]
+        for node_no, node in tree.nodes.items():
+            if sizes[name, node_no] and not node.is_leaf:
+                gains[node.feature].append(gain(name, node_no))
+        total = sum(map(sum, gains)) or 1.0
+        rows += [
+            (name, feature, names[feature], sizes[name, ROOT], len(own), sum(own), sum(own) / total)
+            for feature, own in enumerate(gains)
+        ]
+    return local_frame(
+        points.sparkSession,
+        rows,
+        "tree_name string, feature int, field_name string, n_records bigint, n_splits bigint, "
+        "gain double, importance double",
+    )
+
+
 def _lay_out(trees: Mapping[str, Tree]) -> tuple[list[dict], list[dict]]:
     """Put the trees' places in one list, siblings side by side, and note where each root is."""
     slots, roots = [], []

@@ -1,29 +1,17 @@
 """Growing classification trees, and judging their depth and their first split."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
-import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.features import collapse_repeats, entries
-from fitloom.operators.statistics import quantiles
-from fitloom.operators.tree import ROOT, Node, Tree, depth_of, predict_tree
-from fitloom.runtime.frames import (
-    collect_model,
-    local_frame,
-    persisted_compactly,
-    require_model_size,
-)
-from fitloom.runtime.joins import lookup_join
-from fitloom.runtime.workspace import new_folder, stage
-
-_QUANTILES_PER_BIN = 32
-# The learner looks for distinct values in this many rows squared, enough to meet every bin.
-_LEARNER_BINS = 1024
+from fitloom.operators.tree import Tree, depth_of, predict_tree
+from fitloom.operators.tree_growing import TreeSettings, grow_tree, value_profiles
+from fitloom.runtime.frames import collect_model, local_frame, persisted_compactly
+from fitloom.runtime.totals import with_running_totals
+from fitloom.runtime.training_set import training_set
 
 
 def fit_tree(
@@ -36,27 +24,26 @@ def fit_tree(
 ) -> Tree:
     """Grow a greedy tree on dense points labelled 0 to ``classes - 1``; empty without points.
 
-    Every feature is treated as continuous. Spark's learner would take thresholds from a sample of
-    rows. Features are instead binned over all rows first, after which the learner only sees each
-    distinct combination of bins once, with a weight.
+    Every feature is treated as continuous. One with at most ``max_bins`` values keeps them all as
+    thresholds; the others are binned by their number of rows.
     """
-    learner = DecisionTreeClassifier(
-        impurity=impurity,
-        maxDepth=max_depth,
-        maxBins=max(max_bins + 1, _LEARNER_BINS),
-        weightCol="copies",
-        seed=0,
-    )
-    # Declaring the classes saves the learner a pass to count them.
-    known_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    return fit_trees(points, width, [TreeSettings(impurity, max_depth, max_bins)], classes)[0]
+
+
+def fit_trees(
+    points: DataFrame, width: int, settings: Sequence[TreeSettings], classes: int = 2
+) -> list[Tree]:
+    """One tree per setting, all from one cache that holds each distinct point once.
+
+    Settings that differ only in depth share a fit, since a shallower tree is the top of a deeper.
+    """
+    depth = max(setting.max_depth for setting in settings)
+    deepest = {setting: replace(setting, max_depth=depth) for setting in settings}
     with persisted_compactly(collapse_repeats(points, width)) as distinct:
-        thresholds = _candidate_thresholds(distinct, max_bins)
-        if not thresholds:
-            return Tree({})
-        binned = collapse_repeats(_binned(distinct, thresholds), width)
-        vectors = binned.withColumn("features", array_to_vector("features"))
-        grown = learner.fit(vectors.withMetadata("label", known_classes))
-    return _as_tree(_saved_nodes(points.sparkSession, grown), thresholds)
+        profiles = value_profiles(distinct, width, max(setting.max_bins for setting in settings))
+        with training_set(distinct, width, "label", "copies") as train:
+            grown = {s: grow_tree(train, profiles, classes, s) for s in set(deepest.values())}
+    return [grown[deepest[setting]].cut_off(setting.max_depth) for setting in settings]
 
 
 def depth_sweep(tree: Tree, test: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -99,7 +86,7 @@ def split_impurities(points: DataFrame) -> DataFrame:
         .groupBy("feature", "value")
         .agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("ones"))
     )
-    cuts = _with_running_totals(per_value, ("n", "ones")).select(
+    cuts = with_running_totals(per_value, "feature", "value", ("n", "ones")).select(
         "feature",
         F.col("value").alias("threshold"),
         F.col("n_so_far").alias("n_left"),
@@ -116,85 +103,3 @@ def split_impurities(points: DataFrame) -> DataFrame:
     return cuts.where(F.col("n_right") > 0).withColumn(
         "impurity", both_sides / (F.col("n_left") + F.col("n_right"))
     )
-
-
-def _with_running_totals(per_value: DataFrame, counts: Sequence[str]) -> DataFrame:
-    """Add ``<count>_so_far`` by ascending value, and ``<count>_in_all``, within each feature.
-
-    A continuous feature has about as many values as the table has rows, too many for one window
-    task. Values are cut into ranges instead, and each range starts from the totals of those before
-    it. Range bounds come from a sample, so the ranges are staged to keep them fixed.
-    """
-    ranged = per_value.repartitionByRange("feature", "value")
-    staged = stage(ranged.withColumn("range", F.spark_partition_id()), "value-counts")
-    feature = Window.partitionBy("feature")
-    per_range = staged.groupBy("feature", "range").agg(*(F.sum(c).alias(c) for c in counts))
-    starts = per_range.select(
-        "feature",
-        "range",
-        *((F.sum(c).over(feature.orderBy("range")) - F.col(c)).alias(f"{c}_start") for c in counts),
-        *(F.sum(c).over(feature).alias(f"{c}_in_all") for c in counts),
-    )
-    in_range = Window.partitionBy("feature", "range").orderBy("value")
-    return lookup_join(staged, starts, ["feature", "range"]).withColumns(
-        {f"{c}_so_far": F.col(f"{c}_start") + F.sum(c).over(in_range) for c in counts}
-    )
-
-
-def _candidate_thresholds(points: DataFrame, max_bins: int) -> list[np.ndarray]:
-    """Per feature, fewer than ``max_bins`` ascending values; no list at all without points."""
-    shares = np.linspace(0, 1, max_bins * _QUANTILES_PER_BIN)
-    sketches = entries(points).groupBy("feature").agg(quantiles("value", shares).alias("sample"))
-    thresholds = []
-    for _, sample in sorted(collect_model(sketches, len(shares), "the feature quantiles")):
-        values, masses = np.unique(sample, return_counts=True)
-        chosen = np.arange(len(values))
-        if len(values) > max_bins:
-            # A very common value fills one bin at most, which leaves the others for the rest.
-            filled = np.minimum(masses, _QUANTILES_PER_BIN).cumsum()
-            chosen = np.unique(filled.searchsorted(filled[-1] * np.arange(1, max_bins) / max_bins))
-        thresholds.append(values[chosen[chosen < len(values) - 1]])
-    return thresholds
-
-
-def _binned(points: DataFrame, thresholds: list[np.ndarray]) -> DataFrame:
-    """Replace each feature by its bin: b, counted from 1, ends at the feature's b-th threshold.
-
-    Bin 0 stays unused because the learner only estimates how often zero occurs, and may miss it.
-    """
-    values = [f"value_{j}" for j in range(len(thresholds))]
-    bins = [f"bin_{j}" for j in range(len(thresholds))]
-    # Buckets include their lower bound and thresholds their upper one, hence the next double up.
-    inner = [np.nextafter(edges if len(edges) else [0.0], np.inf) for edges in thresholds]
-    bucketizer = Bucketizer(
-        splitsArray=[[-np.inf, *bounds.tolist(), np.inf] for bounds in inner],
-        inputCols=values,
-        outputCols=bins,
-    )
-    columns = points.selectExpr("*", *(f"features[{j}] AS {name}" for j, name in enumerate(values)))
-    from_one = ", ".join(f"{name} + 1" for name in bins)
-    return bucketizer.transform(columns).withColumn("features", F.expr(f"array({from_one})"))
-
-
-def _saved_nodes(spark: SparkSession, model: DecisionTreeClassificationModel) -> list[Row]:
-    """The learner's nodes. The saved form of the model is its only public node table."""
-    require_model_size(model.numNodes * (model.numClasses + len(Node._fields)), "the tree")
-    folder = new_folder(spark, "tree")
-    model.save(folder)
-    return spark.read.parquet(f"{folder}/data").collect()
-
-
-def _as_tree(saved_nodes: list[Row], thresholds: list[np.ndarray]) -> Tree:
-    """Number the learner's nodes by place, and turn its cuts between bins back into values."""
-    by_id = {row.id: row for row in saved_nodes}
-    nodes, pending = {}, [(ROOT, 0)]
-    for node_no, saved_id in pending:
-        row = by_id[saved_id]
-        feature = threshold = None
-        if row.leftChild >= 0:
-            feature, last_left_bin = row.split.featureIndex, row.split.leftCategoriesOrThreshold[0]
-            threshold = float(thresholds[feature][int(last_left_bin) - 1])
-            pending += [(2 * node_no, row.leftChild), (2 * node_no + 1, row.rightChild)]
-        counts = tuple(round(count) for count in row.impurityStats)
-        nodes[node_no] = Node(feature, threshold, row.prediction, counts)
-    return Tree(nodes)

@@ -6,12 +6,12 @@ from dataclasses import dataclass
 from itertools import pairwise, product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.operators.descent import Descent
 from fitloom.operators.linear import LinearFit, LinearModel, fit_linear, fit_ridge
-from fitloom.operators.moments import Moments, SplitMoments
+from fitloom.operators.moments import Moments, SplitMoments, keyed_moments
 from fitloom.operators.statistics import SCREEN_THRESHOLD
 from fitloom.runtime.frames import local_frame
 
@@ -107,6 +107,29 @@ def cross_validate_ridge(
     )
 
 
+def backtest_ridge(points: DataFrame, width: int, day: Column, reg: float = 0.1) -> DataFrame:
+    """Per ``date``, the error of the ridge fit on all earlier dates, from one pass in total.
+
+    ``stale_mse`` is that of the first date's fit, and ``baseline_mse`` that of the earlier mean.
+    """
+    days = keyed_moments(points, width, F.unix_date(day))
+    earlier = Moments.empty(width)
+    stale = fit_ridge(next(iter(days.values()), earlier), reg).model
+    rows = []
+    for number, today in days.items():
+        guess = LinearModel(np.zeros(width), earlier.mean[-1])
+        models = fit_ridge(earlier, reg).model, stale, guess
+        errors = [model.mse(today) if earlier.count else None for model in models]
+        rows.append((number, today.count, earlier.count, *errors))
+        earlier = Moments.combined([earlier, today])
+    return local_frame(
+        points.sparkSession,
+        rows,
+        "date date, n_rows bigint, n_train bigint, mse double, stale_mse double, "
+        "baseline_mse double",
+    )
+
+
 def compare_screened_features(
     spark: SparkSession, sets: SplitMoments, reg: float = 0.1, threshold: float = SCREEN_THRESHOLD
 ) -> DataFrame:

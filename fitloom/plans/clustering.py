@@ -1,71 +1,141 @@
-"""Studies that look for groups in LibSVM lines or in lines of dense vectors."""
+"""Studies that look for groups in LibSVM lines or in lines of dense vectors.
+
+LibSVM points are scaled to unit variance and stay sparse. Only the features that vary are fitted
+and listed in the ``scaler`` report, so a large index costs nothing until zeros are written out.
+"""
 
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.operators.features import densify
-from fitloom.operators.kmeans import Restarts, assign_clusters, fit_kmeans, label_profile, sweep_k
-from fitloom.operators.mixture_fitting import VARIANCE_FLOOR, fit_gaussian_mixture
-from fitloom.operators.scaling import Scaler, fit_sparse_scaler
+from fitloom.functions.literals import constant
+from fitloom.operators import kmeans
+from fitloom.operators.kmeans import Restarts
+from fitloom.operators.mixture import Mixture, Posteriors, assign_components
+from fitloom.operators.mixture_fitting import (
+    VARIANCE_FLOOR,
+    Convergence,
+    fit_cached_mixture,
+    fit_gaussian_mixture,
+)
+from fitloom.operators.scaling import Scaler, Subspace, scale_varying_features
+from fitloom.operators.silhouette import Partition, rate_partitions
 from fitloom.operators.splits import SEED
+from fitloom.runtime.blocks import DenseBlock
+from fitloom.runtime.frames import local_frame
+from fitloom.runtime.training_set import TrainingSet, training_set
 from fitloom.runtime.workspace import write_tables
 from fitloom.sources.formats import parse_sparse_lines, parse_vector_lines, vector_width
 from fitloom.sources.ingest import load_lines
 
+ELBOW_KS = range(2, 21, 2)
+
+_CANDIDATES = (
+    "method string, k int, n_points bigint, centres array<double>, weights array<double>, "
+    "covariances array<double>, sizes array<bigint>, silhouette double, is_best boolean"
+)
+
 
 def mixture_study(
-    lines: DataFrame, output: str, k: int = 5, centre: bool = False, seed: int = SEED
+    lines: DataFrame,
+    output: str,
+    k: int = 5,
+    centre: bool = False,
+    seed: int = SEED,
+    until: Convergence = Convergence(),
 ) -> dict[str, DataFrame]:
-    """Scale LibSVM lines to unit variance, centred if asked, and fit ``k`` Gaussians.
+    """Fit ``k`` Gaussians to scaled LibSVM lines, which are also centred if asked.
 
     Reports: ``summary`` with each component's weight, mean and covariance, and the ``scaler``. The
     covariances are those of the data, without the small floor that the fit works with.
     """
-    spark = lines.sparkSession
-    points, scaler = _load_scaled_points(lines, output, centre)
-    mixture = fit_gaussian_mixture(points, scaler.width, k, seed=seed).widened(-VARIANCE_FLOOR)
-    summary = mixture.to_frame(spark).withColumn("n_points", F.lit(scaler.n_rows).cast("bigint"))
-    return write_tables({"summary": summary, "scaler": scaler.to_frame(spark)}, output)
+    points, space, scaler = _load_scaled_points(lines, output)
+    mixture = fit_gaussian_mixture(points, scaler.width, k, until, seed).widened(-VARIANCE_FLOOR)
+    if centre:
+        # Centring moves a mixture without changing its shape, so the points can stay sparse.
+        mixture = replace(mixture, means=mixture.means - scaler.mean * scaler.factors)
+    summary = mixture.to_frame(lines.sparkSession, space=space)
+    summary = summary.withColumn("n_points", F.lit(scaler.n_rows).cast("bigint"))
+    return _deliver({"summary": summary}, space, scaler, output)
 
 
 def elbow_study(
-    lines: DataFrame, output: str, ks: Sequence[int] = range(2, 21, 2), seed: int = SEED
+    lines: DataFrame, output: str, ks: Sequence[int] = ELBOW_KS, restarts: Restarts = Restarts()
 ) -> dict[str, DataFrame]:
-    """Scale LibSVM lines to unit variance and run best-of-ten k-means for every k.
+    """Run k-means on scaled LibSVM lines for every k, keeping the best of the restarts.
 
     Reports: ``summary`` with each k's centres and costs, and the ``scaler``.
     """
-    points, scaler = _load_scaled_points(lines, output)
-    summary = sweep_k(points, scaler.width, "line_id", ks, Restarts(seed=seed))
-    return write_tables({"summary": summary, "scaler": scaler.to_frame(lines.sparkSession)}, output)
+    points, space, scaler = _load_scaled_points(lines, output)
+    summary = kmeans.sweep_k(points, scaler.width, "line_id", ks, restarts, space)
+    return _deliver({"summary": summary}, space, scaler, output)
 
 
 def label_profile_study(
-    lines: DataFrame, output: str, k: int = 5, seed: int = SEED
+    lines: DataFrame, output: str, k: int = 5, restarts: Restarts = Restarts()
 ) -> dict[str, DataFrame]:
     """Cluster scaled LibSVM lines without their labels, then count each label in each cluster.
 
     Reports: ``summary`` and the ``scaler``.
     """
-    points, scaler = _load_scaled_points(lines, output)
-    clustering = fit_kmeans(points, scaler.width, "line_id", k, Restarts(seed=seed))
-    summary = label_profile(points, clustering)
-    return write_tables({"summary": summary, "scaler": scaler.to_frame(lines.sparkSession)}, output)
+    points, space, scaler = _load_scaled_points(lines, output)
+    clustering = kmeans.fit_kmeans(points, scaler.width, "line_id", k, restarts)
+    profile = kmeans.label_profile(points, clustering)
+    summary = profile.withColumn("centre", space.widen(F.col("centre")))
+    return _deliver({"summary": summary}, space, scaler, output)
+
+
+def selection_study(
+    lines: DataFrame,
+    output: str,
+    ks: Sequence[int] = ELBOW_KS,
+    restarts: Restarts = Restarts(),
+    components: int = 5,
+    until: Convergence = Convergence(),
+) -> dict[str, DataFrame]:
+    """Rate k-means for every k, and one mixture, on scaled LibSVM lines by their silhouette.
+
+    Reports: ``summary`` with each candidate's model over the varying features, every line's
+    ``assignments`` under the best one, and the ``scaler``. The lower k wins a tie. With fewer
+    distinct points than ``components`` there are no candidates.
+    """
+    points, space, scaler = _load_scaled_points(lines, output)
+    ranked = kmeans.with_random_ranks(points, "line_id", restarts.seed)
+    with training_set(ranked, scaler.width, "rank") as train:
+        mixture = fit_cached_mixture(train, components, until, restarts.seed)
+        rows = _rate_candidates(train, mixture, ks, restarts) if mixture.k else []
+
+    rated = [row for row in rows if row[-1] is not None]
+    best = min(rated, key=lambda row: (-row[-1], row[1]), default=None)
+    if best and best[0] == "mixture":
+        assigned = assign_components(points, mixture, range(mixture.k))
+    else:
+        centres = best[3].reshape(-1, scaler.width) if best else np.zeros((0, scaler.width))
+        assigned = kmeans.assign_clusters(points, centres, range(len(centres)))
+    summary = local_frame(lines.sparkSession, [(*row, row is best) for row in rows], _CANDIDATES)
+    reports = {"summary": summary, "assignments": assigned.select("line_id", "cluster_id")}
+    return _deliver(reports, space, scaler, output)
 
 
 def kmeans_study(
-    lines: DataFrame, output: str, k: int = 5, width: int | None = None, seed: int = SEED
+    lines: DataFrame,
+    output: str,
+    k: int = 5,
+    width: int | None = None,
+    restarts: Restarts = Restarts(),
 ) -> dict[str, DataFrame]:
-    """Run best-of-ten k-means on space-separated vectors as they are.
+    """Run k-means on space-separated vectors as they are, keeping the best of the restarts.
 
     Reports: ``summary`` with each cluster's centre and costs, and every vector's ``assignments``.
     """
     width = width or vector_width(lines)
     points = load_lines(parse_vector_lines(lines, width), f"{output}/lines").accepted()
-    clustering = fit_kmeans(points, width, "line_id", k, Restarts(seed=seed))
-    assigned = assign_clusters(points, clustering.centres, clustering.ids)
+    clustering = kmeans.fit_kmeans(points, width, "line_id", k, restarts)
+    assigned = kmeans.assign_clusters(points, clustering.centres, clustering.ids)
     reports = {
         "summary": clustering.to_frame(lines.sparkSession),
         "assignments": assigned.select("line_id", "cluster_id", "distance"),
@@ -73,9 +143,39 @@ def kmeans_study(
     return write_tables(reports, output)
 
 
-def _load_scaled_points(
-    lines: DataFrame, output: str, centre: bool = False
-) -> tuple[DataFrame, Scaler]:
+def _rate_candidates(
+    train: TrainingSet, mixture: Mixture, ks: Sequence[int], restarts: Restarts
+) -> list[tuple]:
+    pools = kmeans.draw_starting_points(train, restarts.runs * sum(ks), restarts.seed)
+    partitions = [
+        Partition(found.centres, partial(_nearest, found.centres))
+        for found in kmeans.best_clusterings(train, pools, ks, restarts)
+    ]
+    likeliest = Partition(mixture.means, partial(_likeliest, mixture.posteriors()))
+    *ratings, mixture_rating = rate_partitions(train, [*partitions, likeliest])
+    parameters = mixture.means.ravel(), mixture.weights, mixture.covariances.ravel()
+    return [
+        ("kmeans", k, train.n_rows, partition.centres.ravel(), None, None, *rating)
+        for k, partition, rating in zip(ks, partitions, ratings)
+    ] + [("mixture", mixture.k, train.n_rows, *parameters, *mixture_rating)]
+
+
+def _nearest(centres: np.ndarray, block: DenseBlock) -> np.ndarray:
+    return block.nearest(centres)[0]
+
+
+def _likeliest(posteriors: Posteriors, block: DenseBlock) -> np.ndarray:
+    return posteriors(block.features)[0].argmax(axis=0)
+
+
+def _load_scaled_points(lines: DataFrame, output: str) -> tuple[DataFrame, Subspace, Scaler]:
     points = load_lines(parse_sparse_lines(lines), f"{output}/lines").accepted()
-    scaler = fit_sparse_scaler(points)
-    return scaler.transform(densify(points, scaler.width), centre), scaler
+    return scale_varying_features(points)
+
+
+def _deliver(
+    reports: dict[str, DataFrame], space: Subspace, scaler: Scaler, output: str
+) -> dict[str, DataFrame]:
+    feature = constant(space.features, "array<int>")[F.col("feature")]
+    scales = scaler.to_frame(reports["summary"].sparkSession).withColumn("feature", feature)
+    return write_tables(reports | {"scaler": scales}, output)

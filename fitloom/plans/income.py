@@ -11,14 +11,22 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitloom.operators.bayes import fit_naive_bayes, predict_naive_bayes
+from fitloom.operators.descent import Descent
 from fitloom.operators.evaluation import error_rate, normalized_errors
-from fitloom.operators.logistic import fit_logistic, fit_standardized_logistic, predict_logistic
+from fitloom.operators.logistic import (
+    PLAIN_DESCENT,
+    fit_logistic,
+    fit_standardized_logistic,
+    predict_logistic,
+)
 from fitloom.operators.tree import predict_tree
-from fitloom.operators.tree_fitting import fit_tree
+from fitloom.operators.tree_fitting import fit_trees
+from fitloom.operators.tree_growing import TreeSettings
 from fitloom.runtime.frames import local_frame
 from fitloom.runtime.workspace import write_table, write_tables
 from fitloom.sources.census import (
     CENSUS_WIDTH,
+    FEATURE_FIELDS,
     FIELDS,
     STANDARD_CODEBOOK,
     Codebook,
@@ -30,15 +38,19 @@ from fitloom.sources.ingest import load_lines
 
 
 def naive_bayes_study(
-    lines: DataFrame, output: str, codebook: Codebook = STANDARD_CODEBOOK, normalize: bool = False
+    lines: DataFrame,
+    output: str,
+    codebook: Codebook = STANDARD_CODEBOOK,
+    normalize: bool = False,
+    smoothing: float = 1.0,
 ) -> dict[str, DataFrame]:
     """Fit multinomial naive Bayes and measure its accuracy.
 
     Reports: ``summary``, the ``model``, and the test ``predictions`` with their errors.
     """
     spark = lines.sparkSession
-    train, test = _load_points(lines, output, codebook, normalize)
-    model = fit_naive_bayes(train, CENSUS_WIDTH)
+    train, test = load_points(lines, output, codebook, normalize)
+    model = fit_naive_bayes(train, CENSUS_WIDTH, smoothing)
     scored = normalized_errors(_pairs(predict_naive_bayes(model, test)))
     predictions, errors = _deliver(scored, output)
 
@@ -54,16 +66,20 @@ def naive_bayes_study(
 
 
 def tree_study(
-    lines: DataFrame, output: str, codebook: Codebook = STANDARD_CODEBOOK, normalize: bool = False
+    lines: DataFrame,
+    output: str,
+    codebook: Codebook = STANDARD_CODEBOOK,
+    normalize: bool = False,
+    growth: TreeSettings = TreeSettings(),
 ) -> dict[str, DataFrame]:
-    """Grow a Gini tree of depth 10 and measure its error.
+    """Grow a tree, by default by Gini impurity to depth 10, and measure its error.
 
-    Reports: ``summary``, which is empty without training lines, the tree's nodes as ``model``, and
-    the test ``predictions``.
+    Reports: ``summary``, which is empty without training lines, the tree's nodes as ``model``, its
+    leaves as readable ``rules`` with field names, and the test ``predictions``.
     """
     spark = lines.sparkSession
-    train, test = _load_points(lines, output, codebook, normalize)
-    tree = fit_tree(train, CENSUS_WIDTH)
+    train, test = load_points(lines, output, codebook, normalize)
+    (tree,) = fit_trees(train, CENSUS_WIDTH, [growth])
     predictions, errors = _deliver(_pairs(predict_tree(tree, test)), output)
 
     summary = local_frame(
@@ -71,11 +87,18 @@ def tree_study(
         [(tree.n_rows, *errors, tree.depth, len(tree.nodes))] if tree.n_rows else [],
         "n_train bigint, n_test bigint, n_wrong bigint, error_rate double, depth int, n_nodes int",
     )
-    return write_tables({"summary": summary, "model": tree.to_frame(spark)}, output) | predictions
+    rules = local_frame(spark, zip(tree.rules(FEATURE_FIELDS)), "rule string")
+    reports = {"summary": summary, "model": tree.to_frame(spark), "rules": rules}
+    return write_tables(reports, output) | predictions
 
 
 def logistic_study(
-    lines: DataFrame, output: str, codebook: Codebook = STANDARD_CODEBOOK, normalize: bool = False
+    lines: DataFrame,
+    output: str,
+    codebook: Codebook = STANDARD_CODEBOOK,
+    normalize: bool = False,
+    descent: Descent = PLAIN_DESCENT,
+    look_ahead: bool = True,
 ) -> dict[str, DataFrame]:
     """Fit logistic regression by gradient descent on unscaled features and measure its error.
 
@@ -85,8 +108,8 @@ def logistic_study(
     ``predictions``.
     """
     spark = lines.sparkSession
-    train, test = _load_points(lines, output, codebook, normalize)
-    fit = fit_logistic(train, CENSUS_WIDTH)
+    train, test = load_points(lines, output, codebook, normalize)
+    fit = fit_logistic(train, CENSUS_WIDTH, descent, look_ahead)
     predictions, errors = _deliver(_pairs(predict_logistic(fit.model, test)), output)
 
     history = list(chain.from_iterable(coefficients[:-1] for coefficients in fit.path))
@@ -101,7 +124,12 @@ def logistic_study(
 
 
 def classifier_comparison(
-    lines: DataFrame, output: str, codebook: Codebook = STANDARD_CODEBOOK, normalize: bool = False
+    lines: DataFrame,
+    output: str,
+    codebook: Codebook = STANDARD_CODEBOOK,
+    normalize: bool = False,
+    smoothing: float = 1.0,
+    growth: TreeSettings = TreeSettings(),
 ) -> dict[str, DataFrame]:
     """Set the three classifiers against always guessing the commoner class.
 
@@ -110,11 +138,11 @@ def classifier_comparison(
 
     Reports: ``summary``, which is empty without training or test lines.
     """
-    train, test = _load_points(lines, output, codebook, normalize)
-    bayes = fit_naive_bayes(train, CENSUS_WIDTH)
+    train, test = load_points(lines, output, codebook, normalize)
+    bayes = fit_naive_bayes(train, CENSUS_WIDTH, smoothing)
     results = []
     if bayes.n_rows:
-        tree = fit_tree(train, CENSUS_WIDTH)
+        (tree,) = fit_trees(train, CENSUS_WIDTH, [growth])
         logistic, scaler = fit_standardized_logistic(train, CENSUS_WIDTH)
         commoner_class = float(bayes.labels[np.argmax(bayes.sizes)])
         scored = test.withColumn("majority", F.lit(commoner_class))
@@ -136,9 +164,10 @@ def classifier_comparison(
     return write_tables({"summary": summary}, output)
 
 
-def _load_points(
+def load_points(
     lines: DataFrame, output: str, codebook: Codebook, normalize: bool
 ) -> tuple[DataFrame, DataFrame]:
+    """Store the lines as encoded points with a quarantine; return the training and test points."""
     records = parse_census_lines(lines)
     points = encode_census(normalize_census(records) if normalize else records, codebook)
     loaded = load_lines(points.drop(*FIELDS), f"{output}/lines")

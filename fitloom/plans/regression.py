@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fitloom.operators.descent import Descent
 from fitloom.operators.evaluation import residuals
-from fitloom.operators.linear import LinearFit, predict_linear
+from fitloom.operators.linear import LinearFit, LinearModel, predict_linear
 from fitloom.operators.moments import Moments, SplitMoments, split_moments
 from fitloom.operators.splits import SPLITS, split_dataset
 from fitloom.operators.statistics import label_histogram, mark_selected
@@ -29,15 +29,16 @@ def regression_study(
     correlations and the set sizes come from one pass over the parsed points.
 
     Reports: ``summary``, ``correlations``, ``label_counts``, ``split_counts``, ``first_fit`` and
-    the winner's ``validation_residuals``.
+    the winner's ``validation_residuals``, of which there are none without a winner.
     """
     spark = lines.sparkSession
     points, sets = _load_and_measure(lines, output, width)
 
     trials = sweep_regularization(sets, Descent(iterations))
     best = best_place([trial.mse for trial in trials])
-    winner = trials[best or 0]
-    trials += sweep_grid(sets, [winner.descent.reg], steps=[1e-5, 10.0], iterations=[5, 500])
+    winner = None if best is None else trials[best].fit.model
+    reg = trials[best or 0].descent.reg
+    trials += sweep_grid(sets, [reg], steps=[1e-5, 10.0], iterations=[5, 500])
 
     summary = trials_frame(spark, trials, best).select(
         *("fit_no", "reg", "step", "iterations", "mse"),
@@ -45,15 +46,13 @@ def regression_study(
         F.isnull("mse").alias("diverged"),
         "is_best",
     )
-    validation = split_dataset(points, "line_id").where(F.col("split") == "validation")
-    scored = predict_linear(winner.fit.model, validation).select("line_id", "label", "prediction")
     reports = {
         "summary": summary,
         "correlations": _label_correlations(spark, sets.total),
         "label_counts": label_histogram(points),
         "split_counts": _set_sizes(spark, sets),
         "first_fit": trials[0].fit.to_frame(spark),
-        "validation_residuals": residuals(scored),
+        "validation_residuals": _validation_residuals(points, winner),
     }
     return write_tables(reports, output)
 
@@ -63,16 +62,18 @@ def scaled_regression_study(
 ) -> dict[str, DataFrame]:
     """Choose a penalty on standardised features, and score only the winner on the test set.
 
-    Reports: ``summary``, the ``scaler``, and ``best_fit`` with the winner's coefficients in
-    standardised units.
+    Reports: ``summary``, the ``scaler``, ``best_fit`` with the winner's coefficients in
+    standardised units, and its ``validation_residuals``.
     """
     spark = lines.sparkSession
-    _, raw_sets = _load_and_measure(lines, output, width)
+    points, raw_sets = _load_and_measure(lines, output, width)
     sets = raw_sets.standardized()
 
     trials = sweep_regularization(sets, Descent(iterations))
     best = best_place([trial.mse for trial in trials])
     winner = LinearFit.without_rows(sets.train.width) if best is None else trials[best].fit
+    scaler = raw_sets.total.scaler()
+    unscaled = None if best is None else winner.model.in_raw_units(scaler)
 
     summary = trials_frame(spark, trials, best).select(
         *("fit_no", "reg", "rounds_run"),
@@ -82,8 +83,9 @@ def scaled_regression_study(
     )
     reports = {
         "summary": summary,
-        "scaler": raw_sets.total.scaler().to_frame(spark),
+        "scaler": scaler.to_frame(spark),
         "best_fit": winner.to_frame(spark),
+        "validation_residuals": _validation_residuals(points, unscaled),
     }
     return write_tables(reports, output)
 
@@ -96,6 +98,15 @@ def _load_and_measure(
     return points, split_moments(points, width, "line_id")
 
 
+def _validation_residuals(points: DataFrame, model: LinearModel | None) -> DataFrame:
+    validation = split_dataset(points, "line_id").where(F.col("split") == "validation")
+    if model is None:
+        scored = validation.withColumn("prediction", F.col("label")).limit(0)
+    else:
+        scored = predict_linear(model, validation)
+    return residuals(scored.select("line_id", "label", "prediction"))
+
+
 def _label_correlations(spark: SparkSession, total: Moments) -> DataFrame:
     rows = zip(count(), repeat(total.count), total.correlations()[-1, :-1]) if total.count else []
     return mark_selected(local_frame(spark, rows, "feature int, n_rows bigint, r double"))

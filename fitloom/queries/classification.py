@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitloom.functions.scalars import round_decimal
 from fitloom.operators import logistic, tree_fitting
 from fitloom.operators.bayes import fit_naive_bayes, predict_naive_bayes
-from fitloom.operators.evaluation import confusion_counts
+from fitloom.operators.evaluation import confusion_counts, roc_curve
 from fitloom.operators.features import with_known_labels
 from fitloom.operators.linear import with_margins
+from fitloom.operators.sparse_bayes import fit_sparse_bayes, predict_sparse_bayes
 from fitloom.operators.splits import split_dataset
-from fitloom.operators.tree import Tree, leaf_report, predict_trees
+from fitloom.operators.tree import Tree, feature_importances, leaf_report, predict_trees
 from fitloom.plans import income as studies
+from fitloom.plans import income_selection
 from fitloom.queries import inputs
 from fitloom.runtime.workspace import new_folder, write_table
 from fitloom.sources.census import CENSUS_WIDTH, FEATURE_FIELDS
@@ -57,6 +60,35 @@ def income_classifier_comparison(
     return studies.classifier_comparison(lines, output, inputs.codebook(spark, data_dir))["summary"]
 
 
+def income_tree_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Choose a tree's impurity, depth and bins on held-out lines, and spell out every tree."""
+    lines, codebook = read_table(spark, data_dir, "census_lines"), inputs.codebook(spark, data_dir)
+    output = output or new_folder(spark, "tree-tuning")
+    return income_selection.tree_tuning_study(lines, output, codebook)["summary"]
+
+
+def income_model_selection(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Cross-validate Bayes smoothing and logistic penalties; refit, test and store the winner."""
+    lines, codebook = read_table(spark, data_dir, "census_lines"), inputs.codebook(spark, data_dir)
+    output = output or new_folder(spark, "model-selection")
+    return income_selection.model_selection_study(lines, output, codebook)["summary"]
+
+
+def income_onehot_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Fit a logistic weight for every category in the training lines, without any dictionary."""
+    lines = read_table(spark, data_dir, "census_lines")
+    return income_selection.onehot_study(lines, output or new_folder(spark, "onehot"))["summary"]
+
+
+def income_roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each stored logistic model over every cutoff of its test margins, at six decimals."""
+    test = inputs.labelled(inputs.census_points(spark, data_dir), "test")
+    margins = with_margins(test, inputs.income_models(spark, data_dir), CENSUS_WIDTH)
+    return roc_curve(margins.withColumn("score", round_decimal(F.col("margin"), 6)), "model_id")
+
+
 def bayes_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the log priors and log feature probabilities of naive Bayes on the training records."""
     return fit_naive_bayes(_training_points(spark, data_dir), CENSUS_WIDTH).to_frame(spark)
@@ -78,8 +110,8 @@ def sparse_bayes_study(spark: SparkSession, data_dir: str) -> DataFrame:
     labelled = with_known_labels(inputs.sparse_points(spark, data_dir))
     counts = labelled.where(F.coalesce(F.array_min("amounts"), F.lit(0.0)) >= 0)
     points = split_dataset(counts, "point_id")
-    model = fit_naive_bayes(points.where(F.col("split") == "train"), SPARSE_WIDTH)
-    return confusion_counts(predict_naive_bayes(model, points.where(F.col("split") == "test")))
+    model = fit_sparse_bayes(points.where(F.col("split") == "train"), SPARSE_WIDTH)
+    return confusion_counts(predict_sparse_bayes(model, points.where(F.col("split") == "test")))
 
 
 def logistic_fit_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,6 +182,12 @@ def tree_leaf_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaf_report(_stored_trees(spark, data_dir), test, FEATURE_FIELDS)
 
 
+def tree_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how much each stored tree relies on each field, judged on the training records."""
+    train = _training_points(spark, data_dir)
+    return feature_importances(_stored_trees(spark, data_dir), train, FEATURE_FIELDS)
+
+
 def _training_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.labelled(inputs.census_points(spark, data_dir), "train")
 

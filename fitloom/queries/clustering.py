@@ -35,6 +35,14 @@ def cluster_label_profile(
     return studies.label_profile_study(lines, output or new_folder(spark, "profile"))["summary"]
 
 
+def clustering_selection_study(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Rate k-means for each k and a mixture by silhouette, and store each line's best cluster."""
+    lines = read_table(spark, data_dir, "sparse_lines")
+    return studies.selection_study(lines, output or new_folder(spark, "selection"))["summary"]
+
+
 def vector_kmeans_study(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Form five clusters of the raw vector lines, store the assignments and describe each."""
     lines = read_table(spark, data_dir, "vector_lines")

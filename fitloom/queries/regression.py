@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitloom.functions.scalars import is_finite
+from fitloom.functions.scalars import is_finite, utc_date
 from fitloom.operators import moments, tuning
 from fitloom.operators.descent import Descent
 from fitloom.operators.features import blank_invalid_vectors, with_valid_vectors
@@ -28,10 +28,10 @@ def year_regression_study(
 def year_regression_residuals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Run the regression study and list its best fit's error on every validation line."""
+    """List the error of the scaled study's winner on every validation line; none without one."""
     lines = read_table(spark, data_dir, "track_lines")
-    output = output or new_folder(spark, "year-regression")
-    return studies.regression_study(lines, output, width=TRACK_WIDTH)["validation_residuals"]
+    output = output or new_folder(spark, "scaled-regression")
+    return studies.scaled_regression_study(lines, output, width=TRACK_WIDTH)["validation_residuals"]
 
 
 def scaled_regression_study(
@@ -43,6 +43,13 @@ def scaled_regression_study(
     return studies.scaled_regression_study(lines, output, width=TRACK_WIDTH)["summary"]
 
 
+def year_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay daily retraining by UTC arrival date, against never retraining and the mean year."""
+    day = utc_date(F.col("arrived_at"))
+    errors = tuning.backtest_ridge(inputs.tracks(spark, data_dir), TRACK_WIDTH, day)
+    return errors.withColumnRenamed("date", "arrival_date")
+
+
 def linear_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take five gradient steps of size 1 on the unscaled tracks, and list the coefficients.
 

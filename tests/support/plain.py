@@ -6,15 +6,20 @@ import numpy as np
 
 from fitloom.queries import inputs_sql as given
 from fitloom.queries.streams_sql import STREAM_TRACK_INGEST
+from fitloom.sources.census import FEATURE_FIELDS
 from tests.support.compare import rows_of, run_sql
 
 
+def unit_draws(keys) -> np.ndarray:
+    digests = (hashlib.md5(f"42:{key}".encode()).hexdigest() for key in keys)
+    return np.array([int(digest[:8], 16) / 2**32 for digest in digests])
+
+
 def _points(sql: str, data_dir: str, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Features, labels and the unit draw of each key, for rows of key, label and features."""
     rows = sorted(rows_of(run_sql(sql, data_dir)))
-    draws = [int(hashlib.md5(f"42:{row[0]}".encode()).hexdigest()[:8], 16) / 2**32 for row in rows]
     features = np.array([row[2] for row in rows], float) if rows else np.zeros((0, width))
-    return features, np.array([row[1] for row in rows], float), np.array(draws)
+    return features, np.array([row[1] for row in rows], float), unit_draws(row[0] for row in rows)
 
 
 def tracks(data_dir: str):
@@ -25,13 +30,21 @@ def track_lines(data_dir: str):
     return _points(f"SELECT line_id, label, features FROM ({STREAM_TRACK_INGEST})", data_dir, 12)
 
 
-def census(data_dir: str, dataset: str, view: str = given.CENSUS_POINTS):
+def _census(data_dir: str, dataset: str, view: str):
     chosen = f"dataset = '{dataset}' AND label IS NOT NULL"
-    return _points(f"SELECT * EXCLUDE (dataset) FROM {view} WHERE {chosen}", data_dir, 11)[:2]
+    return _points(f"SELECT * EXCLUDE (dataset) FROM {view} WHERE {chosen}", data_dir, 11)
+
+
+def census(data_dir: str, dataset: str):
+    return _census(data_dir, dataset, given.CENSUS_POINTS)[:2]
+
+
+def census_lines_and_draws(data_dir: str, dataset: str):
+    return _census(data_dir, dataset, given.CENSUS_LINE_POINTS)
 
 
 def census_lines(data_dir: str, dataset: str):
-    return census(data_dir, dataset, given.CENSUS_LINE_POINTS)
+    return census_lines_and_draws(data_dir, dataset)[:2]
 
 
 def scaled_sparse_lines(data_dir: str):
@@ -118,14 +131,21 @@ def ridge(x, y, reg) -> np.ndarray:
     return np.append(w[:-1], w[-1] - x.mean(axis=0) @ w[:-1])
 
 
-def bayes_predictions(x, y, unseen) -> np.ndarray:
-    classes = np.unique(y)
-    scores = []
-    for label in classes:
-        totals = x[y == label].sum(axis=0) + 1
-        prior = ((y == label).sum() + 1) / (len(y) + len(classes))
-        scores.append(np.log(prior) + unseen @ np.log(totals / totals.sum()))
-    return classes[np.argmax(scores, axis=0)]
+def bayes_predictions(x, y, unseen, smoothing=1.0) -> np.ndarray:
+    classes, sizes = np.unique(y, return_counts=True)
+    totals = np.array([x[y == label].sum(axis=0) for label in classes]) + smoothing
+    priors = (sizes + smoothing) / (sizes + smoothing).sum()
+    scores = np.log(priors) + unseen @ np.log(totals / totals.sum(axis=1, keepdims=True)).T
+    return classes[scores.argmax(axis=1)]
+
+
+def meets(rule: str, x: np.ndarray) -> np.ndarray:
+    """Which census points meet conditions such as ``age > 30.0 and sex <= 0.0``."""
+    outcomes = [
+        (x[:, FEATURE_FIELDS.index(name)] <= float(value)) == (sign == "<=")
+        for name, sign, value in map(str.split, rule.split(" and "))
+    ]
+    return np.all(outcomes, axis=0)
 
 
 def gini(y: np.ndarray, goes_left: np.ndarray) -> float:

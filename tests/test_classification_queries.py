@@ -118,6 +118,9 @@ def test_tree_study_delivers_a_tree_that_reproduces_its_predictions(spark, data_
     members = rows_per_node(nodes, unseen)
     said = sum(members[node.node_no] * node.prediction for node in nodes if node.feature is None)
 
+    rules = [row.rule.split(" => ") for row in spark.read.parquet(f"{tmp_path}/rules").collect()]
+    assert (said == sum(plain.meets(rule, unseen) * float(label) for rule, label in rules)).all()
+
     predictions = sorted(spark.read.parquet(str(tmp_path / "predictions")).collect())
     assert [(row.label, row.prediction) for row in predictions] == list(zip(truth, said))
     wrong, n_train = said != truth, len(plain.census_lines(data_dir, "train")[1])
@@ -125,6 +128,15 @@ def test_tree_study_delivers_a_tree_that_reproduces_its_predictions(spark, data_
     assert_rows(summary, [(n_train, len(truth), wrong.sum(), wrong.mean(), depth, len(nodes))])
 
 
+def test_each_fitted_rule_takes_the_test_records_that_it_claims(spark, data_dir):
+    unseen, truth = plain.census(data_dir, "test")
+    leaves = classification.tree_fit_rules(spark, data_dir).collect()
+    assert sum(leaf.n_records for leaf in leaves) == len(truth)
+    for leaf in leaves:
+        labels = truth[plain.meets(leaf.rule_text, unseen)]
+        assert (leaf.n_records, leaf.n_wrong) == (len(labels), (labels != leaf.leaf_class).sum())
+
+
 def test_depth_sweep_stays_close_to_exhaustive_trees(spark, sample_dir):
     (x, y), (unseen, truth) = (plain.census(sample_dir, name) for name in ("train", "test"))
     sweep = classification.tree_depth_sweep(spark, sample_dir).collect()

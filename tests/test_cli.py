@@ -27,6 +27,9 @@ def files(spark, tmp_path_factory):
         ("classify logistic {census} {census} {out}", 1),
         ("mixture {sparse} {out} -k 2 --centre", 2 * 6 * 6),
         ("elbow {sparse} {out}", 10),
+        ("elbow {sparse} {out} --ks 3 7 --runs 2 --rounds 1", 2),
+        ("select-clustering {sparse} {out} --ks 4 -k 2 --runs 1 --mixture-rounds 2", 2),
+        ("tune-tree {census} {census} {out} --impurities gini --depths 1 2 --bin-counts 4", 2),
         ("kmeans {vector} {out} -k 3", 3),
     ],
 )
@@ -39,6 +42,29 @@ def test_a_study_stores_its_summary_and_quarantine(
     assert quarantine.where("line LIKE '%NaN%'").count() > 0
 
 
+def test_model_settings_reach_the_fits(spark, files, tmp_path):
+    def report(command: str, name: str) -> list:
+        out = tmp_path / command.split()[1].strip("{}")
+        assert main(command.format(out=out, **files).split()) == 0
+        return spark.read.parquet(str(out / name)).collect()
+
+    tree = "classify tree {census} {census} {out} --impurity entropy --max-depth 2 --max-bins 4"
+    assert max(row.rule.count(" and ") for row in report(tree, "rules")) == 1
+    bayes = report("classify bayes {census} {census} {out} --smoothing 1e15", "model")
+    assert [row.log_theta for row in bayes] == pytest.approx([-np.log(11)] * 22)
+    mixture = report("mixture {sparse} {out} -k 1 --centre --tolerance 1e9", "summary")
+    assert [row.mean_i for row in mixture] == pytest.approx([0] * 36, abs=1e-9)
+
+
+def test_a_selected_classifier_scores_other_files(spark, files, tmp_path):
+    study, scores, census = str(tmp_path / "study"), str(tmp_path / "scores"), files["census"]
+    main(["select-classifier", census, census, study, "--smoothings", "2", "--penalties", "1"])
+    main(["score", study, census, scores])
+    summary = spark.read.parquet(f"{study}/summary").collect()
+    assert [(row.model_name, row.setting) for row in summary] == [("bayes", 2), ("logistic", 1)]
+    assert spark.read.parquet(scores).count() == summary[0].n_train
+
+
 def test_regression_takes_any_width_and_an_iteration_count(spark, tmp_path, capsys):
     rows = np.random.default_rng(0).normal(size=(200, 91))
     np.savetxt(tmp_path / "wide.csv", rows, delimiter=",")

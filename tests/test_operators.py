@@ -66,12 +66,14 @@ def test_naive_bayes_refuses_negative_counts(spark):
         fit_naive_bayes(dense_points(spark, -X), 2)
 
 
-def test_logistic_descent_on_points_too_wide_to_look_ahead(spark):
+@pytest.mark.parametrize("look_ahead", [True, False])
+def test_both_logistic_methods_take_the_same_steps(spark, look_ahead):
     x = np.random.default_rng(0).normal(3, 2, size=(60, 40))
     y = 1.0 * (x[:, 0] > 3)
-    fit, _ = logistic.fit_standardized_logistic(dense_points(spark, x, y), 40, Descent(4))
-    expected = plain.descent(plain.z_scores(x), y, 4, 1.0, 0.1, plain.sigmoid)
-    np.testing.assert_allclose(fit.path, expected)
+    points = dense_points(spark, x, y)
+    fit, _ = logistic.fit_standardized_logistic(points, 40, Descent(12), look_ahead)
+    expected = plain.descent(plain.z_scores(x), y, 12, 1.0, 0.1, plain.sigmoid)
+    np.testing.assert_allclose(fit.path, expected, rtol=0, atol=1e-11)
 
 
 @pytest.mark.parametrize("constant", [0.1, 37.7])

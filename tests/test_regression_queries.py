@@ -69,6 +69,18 @@ def test_scaled_study_scores_only_the_winner_on_test(spark, data_dir, tmp_path):
     assert_rows(scaler, zip(range(12), x.mean(axis=0), x.std(axis=0, ddof=1)))
 
 
+def test_residuals_are_those_of_the_scaled_winner_line_by_line(spark, sample_dir):
+    x, y, draws = plain.track_lines(sample_dir)
+    z, (train, validation, _) = plain.z_scores(x), plain.split(draws)
+    fits = [plain.descent(z[train], y[train], 5, 1.0, reg)[-1] for reg in (0.1, 1e-10, 1e-5, 1.0)]
+    winner = min(fits, key=lambda w: plain.mse(z[validation], y[validation], w))
+    said = plain.with_ones(z[validation]) @ winner
+    rows = sorted(regression.year_regression_residuals(spark, sample_dir).collect())
+    expected = np.column_stack([y[validation], said, (y[validation] - said) ** 2])
+    np.testing.assert_allclose([row[1:] for row in rows], expected, atol=1e-6)
+    assert 1900 < said.min() < said.max() < 2100
+
+
 def test_linear_fit(spark, data_dir):
     x, y, _ = plain.tracks(data_dir)
     path = plain.descent(x, y, 5, 1.0, 0.1)

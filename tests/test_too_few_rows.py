@@ -8,6 +8,8 @@ from tests.support import folders
 ROWS_WITHOUT_DATA_AND_WITH_ONE_ROW = [
     (regression.year_regression_study, 8, 8),
     (regression.scaled_regression_study, 4, 4),
+    (regression.year_regression_residuals, 0, 0),
+    (regression.year_model_backtest, 0, 1),
     (regression.linear_fit, 0, 13),
     (regression.linear_descent_trace, 0, 191),
     (regression.linear_minibatch_fit, 0, 13),
@@ -24,10 +26,17 @@ ROWS_WITHOUT_DATA_AND_WITH_ONE_ROW = [
     (classification.logistic_fit_converged, 0, 0),
     (classification.sparse_logistic_fit, 0, 2000),
     (classification.tree_fit_nodes, 0, 1),
+    (classification.tree_fit_rules, 0, 1),
+    (classification.tree_feature_importance, 55, 55),
+    (classification.income_tree_tuning, 0, 8),
+    (classification.income_model_selection, 0, 0),
+    (classification.income_onehot_study, 0, 0),
+    (classification.income_roc_curve, 0, 0),
     (classification.tree_depth_sweep, 0, 10),
     (clustering.mixture_clustering_study, 0, 0),
     (clustering.kmeans_elbow_study, 0, 10),
     (clustering.cluster_label_profile, 0, 0),
+    (clustering.clustering_selection_study, 0, 0),
     (clustering.vector_kmeans_study, 0, 0),
     (clustering.sparse_kmeans, 0, 0),
     (clustering.mixture_from_starts, 0, 320),

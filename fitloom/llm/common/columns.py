@@ -25,13 +25,18 @@ def without_blanks(text: Column) -> Column:
     return text
 
 
-def row_key(*content: str) -> Column:
+def row_key(*content: Column | str) -> Column:
     """A never-null join key: ``doc_id``, and a hash that tells apart rows with one id or none."""
-    fields = [part for name in content for part in (F.col(name), F.isnull(name))]
+    fields = [part for column in content for part in (column, F.isnull(column))]
     doc_id = F.col("doc_id").cast("long")
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(*fields).alias("hash")).alias("row_key")
 
 
+def whole_row_key() -> Column:
+    """A ``row_key`` that only rows share which are equal in every column."""
+    return row_key("text", F.to_json(F.struct("*").dropFields("text")))
+
+
 def id_order() -> Column:
     """Orders rows with a ``row_key`` by ``doc_id``, null last, and alike in every run."""
     return F.struct(F.isnull("row_key.doc_id").alias("no_id"), "row_key")

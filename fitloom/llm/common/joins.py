@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitloom.llm.common.columns import whole_row_key
 from fitloom.runtime.workspace import Scratch
 
 MAX_BROADCAST_BYTES = 16 * 2**20
@@ -54,17 +55,18 @@ def with_total_before(
     )
 
 
-def take_copies(docs: DataFrame, key: Column, report: DataFrame, copies: Column) -> DataFrame:
+def take_copies(docs: DataFrame, report: DataFrame, copies: Column) -> DataFrame:
     """Give each row of ``docs``, with all its columns, as often as a report on those rows says.
 
-    ``key`` computes the report's ``row_key``. Rows that share a key count as repeats of one row,
-    and their copies add up.
+    The report is keyed by ``whole_row_key``, and the copies of a repeated row add up.
     """
     wanted = report.groupBy("row_key").agg(F.sum(copies.cast("long")).alias("copies"))
     by_place = [f"c{place}" for place in range(len(docs.columns))]
-    keyed = docs.select("*", key).toDF(*by_place, "row_key").dropDuplicates(["row_key"])
     return (
-        keyed.join(wanted.where("copies > 0"), "row_key")
+        docs.select("*", whole_row_key())
+        .toDF(*by_place, "row_key")
+        .dropDuplicates(["row_key"])
+        .join(wanted.where("copies > 0"), "row_key")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select(*by_place)
         .toDF(*docs.columns)

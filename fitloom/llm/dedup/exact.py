@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitloom.llm.common.buckets import read_bucketed, write_bucketed
-from fitloom.llm.common.columns import id_order, row_key, whole_text, without_blanks
+from fitloom.llm.common.columns import id_order, row_key, whole_row_key, whole_text, without_blanks
 from fitloom.llm.common.joins import salted_join, shuffle_partitions, take_copies
 from fitloom.llm.dedup.fuse_filter import FuseFilter
 from fitloom.runtime.workspace import scratch_space, stage, write_table
@@ -54,15 +54,20 @@ class Snapshot:
 
 
 def add_snapshot(
-    batch: DataFrame, folder: str, earlier: Sequence[Snapshot] = (), keys_per_task: int = 500_000
+    batch: DataFrame,
+    folder: str,
+    earlier: Sequence[Snapshot] = (),
+    keys_per_task: int = 500_000,
+    key: Column | None = None,
 ) -> Snapshot:
     """Match a batch of documents against all ``earlier`` snapshots and seal it in a new folder.
 
-    No task builds or probes a filter with more than about ``keys_per_task`` digests.
+    No task builds or probes a filter with more than about ``keys_per_task`` digests. ``key``
+    replaces the ``row_key`` by which the members are named.
     """
     spark, number, buckets = batch.sparkSession, len(earlier), shuffle_partitions(batch)
     rows = batch.select(
-        row_key("text"),
+        row_key("text") if key is None else key,
         F.length(whole_text()).alias("length"),
         without_blanks(whole_text()).cast("binary").alias("content"),
     ).withColumn("digest", _digest(F.col("content")))
@@ -116,7 +121,7 @@ def copy_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
     )
 
 
-def find_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
+def find_exact_copies(docs: DataFrame, batches: int = 2, key: Column | None = None) -> DataFrame:
     """One row per document: ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Texts are equal if they differ in ASCII white space only, so null, empty and blank texts form
@@ -131,13 +136,13 @@ def find_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
         snapshots: list[Snapshot] = []
         for number in range(batches):
             batch = docs.where(batch_no == number)
-            snapshots.append(add_snapshot(batch, scratch.new_path(), snapshots))
+            snapshots.append(add_snapshot(batch, scratch.new_path(), snapshots, key=key))
         return stage(copy_groups(snapshots), "exact-copies")
 
 
 def drop_exact_copies(docs: DataFrame, batches: int = 2) -> DataFrame:
     """The rows that ``find_exact_copies`` keeps, with all their columns."""
-    return take_copies(docs, row_key("text"), find_exact_copies(docs, batches), F.col("kept"))
+    return take_copies(docs, find_exact_copies(docs, batches, whole_row_key()), F.col("kept"))
 
 
 def _digest(content: Column) -> Column:

@@ -13,7 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.llm.common.arrays import (
@@ -27,7 +27,7 @@ from fitloom.llm.common.arrays import (
     whole_groups,
 )
 from fitloom.llm.common.buckets import join_by_row, stage_numbered
-from fitloom.llm.common.columns import WORD, id_order, row_key, whole_text
+from fitloom.llm.common.columns import WORD, id_order, row_key, whole_row_key, whole_text
 from fitloom.llm.common.joins import salted_join, sized_join, take_copies
 from fitloom.llm.dedup.components import component_roots, local_roots
 from fitloom.llm.dedup.pruning import Similarity
@@ -45,7 +45,10 @@ _ONLY, _LEFT, _RIGHT = range(3)
 
 
 def jaccard_join(
-    docs: DataFrame, similarity: Similarity = Similarity(), slice_size: int = 1024
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    slice_size: int = 1024,
+    key: Column | None = None,
 ) -> DataFrame:
     """One row per document: ``class_id``, ``class_size``, ``n_links`` and ``kept``.
 
@@ -54,10 +57,11 @@ def jaccard_join(
     null last, and exactly one row with that id is kept, also among repeated rows.
 
     Words are compared as they are written. A text of fewer words than a shingle is one shingle.
-    Null, empty and blank texts have no links, so each is a class of its own.
+    Null, empty and blank texts have no links, so each is a class of its own. ``key`` replaces the
+    ``row_key`` that the report carries.
     """
-    text = F.make_valid_utf8(whole_text())
-    rows = docs.select(row_key("text"), text.alias("text"), text.rlike(WORD).alias("has_words"))
+    key, text = row_key("text") if key is None else key, F.make_valid_utf8(whole_text())
+    rows = docs.select(key, text.alias("text"), text.rlike(WORD).alias("has_words"))
     with scratch_space(docs.sparkSession, "jaccard") as scratch:
         texts = stage_numbered(rows, scratch)
         sketches = scratch.stage(
@@ -107,7 +111,7 @@ def jaccard_join(
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class that ``jaccard_join`` finds, with all its columns."""
-    return take_copies(docs, row_key("text"), jaccard_join(docs, similarity), F.col("kept"))
+    return take_copies(docs, jaccard_join(docs, similarity, key=whole_row_key()), F.col("kept"))
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fitloom.llm.common.columns import WORD, let, row_key, whole_text, without_blanks, words
+from fitloom.llm.common.columns import (
+    WORD,
+    let,
+    row_key,
+    whole_row_key,
+    whole_text,
+    without_blanks,
+    words,
+)
 from fitloom.llm.common.joins import sized_join, take_copies
 from fitloom.llm.filters.covariance import chi_square_quantile, fit_mcd, squared_distance
 from fitloom.runtime.workspace import scratch_space, stage
@@ -24,8 +32,6 @@ FEATURES = {
     "asin(sqrt(n_repeat_words / (n_words + 20)))": 0.15,
 }
 
-_CONTENT = ("text", "lang", "source")
-
 
 def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
     """Count over each whole text, next to the ``carried`` columns; a null text has no words.
@@ -56,7 +62,11 @@ def text_statistics(docs: DataFrame, *carried: Column | str) -> DataFrame:
 
 
 def judge_quality(
-    docs: DataFrame, level: float = 0.9999, support: float = 0.75, min_group_rows: int = 50
+    docs: DataFrame,
+    level: float = 0.9999,
+    support: float = 0.75,
+    min_group_rows: int = 50,
+    key: Column | None = None,
 ) -> DataFrame:
     """One row per document: its statistics, ``base_failed``, ``kept`` and robust ``distance``.
 
@@ -67,7 +77,7 @@ def judge_quality(
     A source with fewer than ``min_group_rows`` such texts in a language is judged against that
     whole language. If the language is that small too, its texts are kept and have no distance.
     A null language or source is a value like any other. Null ids are carried, and repeated rows
-    all count and get the same verdict.
+    all count and get the same verdict. ``key`` replaces the ``row_key`` that the report carries.
     """
     width = len(FEATURES)
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
@@ -77,7 +87,7 @@ def judge_quality(
         "x": F.array(*(F.rint(F.expr(sql) / unit * 64) / 64 for sql, unit in FEATURES.items())),
     }
     cell, language = _group_id("lang", "source").alias("cell"), _group_id("lang").alias("language")
-    counted = text_statistics(docs, row_key(*_CONTENT), cell, language)
+    counted = text_statistics(docs, row_key("text") if key is None else key, cell, language)
     statistics = counted.drop("row_key", "cell", "language").columns
 
     with scratch_space(docs.sparkSession, "quality") as scratch:
@@ -100,7 +110,7 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, **settings: float) -> DataFrame:
     """The rows that ``judge_quality`` keeps, with all their columns."""
-    return take_copies(docs, row_key(*_CONTENT), judge_quality(docs, **settings), F.col("kept"))
+    return take_copies(docs, judge_quality(docs, key=whole_row_key(), **settings), F.col("kept"))
 
 
 def _windows(all_words: Column) -> Column:

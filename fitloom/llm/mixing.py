@@ -5,15 +5,13 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.common.columns import row_key, whole_text, words
+from fitloom.llm.common.columns import row_key, whole_row_key, whole_text, words
 from fitloom.llm.common.joins import sized_join, take_copies, with_total_before
 from fitloom.runtime.workspace import Scratch, scratch_space, stage
 
 # Weights by source name, or a cycle of weights dealt to the sources by code point, null last.
 Weights = Mapping[str | None, float] | Sequence[float]
 
-_CONTENT = ("text", "source")
-
 # Importance is rounded to this many levels per doubling, which bounds a source's histogram.
 _LEVELS_PER_DOUBLING = 16
 
@@ -26,6 +24,7 @@ def plan_mixture(
     size: Column | None = None,
     importance: Column | None = None,
     seed: int = 42,
+    key: Column | None = None,
 ) -> DataFrame:
     """Decide how many ``copies`` of each document the mix takes; ``taken`` is their total size.
 
@@ -43,12 +42,14 @@ def plan_mixture(
     A null text has size 0, and documents of size 0 get the whole copies only. Null is a source
     like any other, and a source that a mapping leaves out weighs 0. Null ids are carried, and
     repeated rows all count. Draws are hashes of the rows, so reruns agree in any partitioning.
+    ``key`` replaces the ``row_key`` that the plan carries.
     """
     size = F.size(words(whole_text())) if size is None else F.coalesce(size, F.lit(0))
     importance = F.sqrt(size) if importance is None else importance
     level = F.rint(F.log2(importance) * _LEVELS_PER_DOUBLING) / _LEVELS_PER_DOUBLING
     measured = docs.select(
-        row_key(*_CONTENT),
+        row_key("text") if key is None else key,
+        F.xxhash64(F.lit(seed), row_key("text", "source")).alias("draw"),
         F.struct(F.col("source").cast("string").alias("name")).alias("source"),
         size.cast("long").alias("size"),
         F.pow(2, level).alias("importance"),
@@ -60,8 +61,8 @@ def plan_mixture(
         targets = _with_targets(sources, budget, max_copies)
         quotas = scratch.stage(targets.join(_inclusion_scales(measured, targets), "source", "left"))
 
-        ranked = _with_ranks(sized_join(measured, quotas, "source"), seed)
-        order = ["source", F.col("rank").asc_nulls_last(), "row_key"]
+        ranked = _with_ranks(sized_join(measured, quotas, "source"))
+        order = ["source", F.col("rank").asc_nulls_last(), "draw", "row_key"]
         queue = scratch.stage(with_total_before(ranked, order, F.col("size"), "ahead", scratch))
         fronts = scratch.stage(queue.groupBy("source").agg(F.min("ahead").alias("front")))
         sampled = F.expr("size > 0 AND ahead - front + size / 2 < sample_size")
@@ -77,8 +78,8 @@ def plan_mixture(
 
 def mix_sources(docs: DataFrame, weights: Weights, **settings) -> DataFrame:
     """The mix itself: each row, with all its columns, as often as ``plan_mixture`` takes it."""
-    plan = plan_mixture(docs, weights, **settings)
-    return take_copies(docs, row_key(*_CONTENT), plan, F.col("copies"))
+    plan = plan_mixture(docs, weights, key=whole_row_key(), **settings)
+    return take_copies(docs, plan, F.col("copies"))
 
 
 def _with_weights(sources: DataFrame, weights: Weights, scratch: Scratch) -> DataFrame:
@@ -127,9 +128,9 @@ def _inclusion_scales(measured: DataFrame, targets: DataFrame) -> DataFrame:
     return guesses.groupBy("source").agg(F.max("scale").alias("scale"))
 
 
-def _with_ranks(rows: DataFrame, seed: int) -> DataFrame:
+def _with_ranks(rows: DataFrame) -> DataFrame:
     """A certain document has rank 0, and one without any chance has none."""
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_key"), 12) + 0.5) / 2**52
+    draw = (F.shiftrightunsigned("draw", 12) + 0.5) / 2**52
     probability = F.expr("least(1D, coalesce(scale * importance, 0D))")
     rank = draw / (1 - draw) * F.try_divide(1 - probability, probability)
     return rows.withColumns({"probability": probability, "rank": rank})

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import corpus_pipeline
+from fitloom.llm.mixing import mix_sources
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose, words_of
 from tests.llm.vocabularies import rank_encoding
 
@@ -38,6 +39,13 @@ def test_every_stage_takes_odd_rows_directly(spark):
     assert sizes == expected
 
 
+def test_rows_that_differ_only_in_an_extra_column_stay_apart(spark):
+    docs = documents(spark, numbered([prose(1, 30)])).select("doc_id", "text", "source")
+    variants = docs.selectExpr("*", "explode(array(map('k', 1), map('k', 2))) AS `extra.map`")
+    mixed = mix_sources(variants, [1], budget=2).collect()
+    assert sorted(row["extra.map"]["k"] for row in mixed) == [1, 1, 2, 2]
+
+
 def test_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -4,6 +4,10 @@
 
 Each stage takes the documents that the stage before it kept, and is stored as a Parquet table in
 the output folder. A run that is started again on the same folder resumes after the last whole one.
+
+In every stage a null text is empty, a null language or source is a value like any other, a null
+id is carried and loses ties, and texts are read whole. Further columns pass through unchanged,
+whatever their names, until the last stage. An empty table stays empty.
 """
 
 import sys
@@ -21,27 +25,42 @@ from fitloom.runtime.workspace import new_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are too short, too repetitive, or outliers in their language and source."""
+    """Drop texts that are too short, too repetitive, or outliers in their language and source.
+
+    Null and empty texts are too short. Repeated rows all stay or all go.
+    """
     return drop_low_quality(docs)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the texts that differ in white space only."""
+    """Keep one of the texts that differ in white space only.
+
+    The longest stays, then the smallest id, and one of repeated rows. Empty texts are one group.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of each class of texts linked by a five-word Jaccard similarity of 0.8 or more."""
+    """Keep one of each class of texts linked by a five-word Jaccard similarity of 0.8 or more.
+
+    The smallest id stays, and one of repeated rows. Texts without words have no links and stay.
+    """
     return drop_near_copies(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source meets its target. A repeat keeps its id."""
+    """Drop and repeat documents until each source meets its target.
+
+    A repeat keeps its id. Repeated rows all count, and empty texts get only whole copies.
+    """
     return mix_sources(docs, **MIXTURE)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode every row of the mix, and decode it again so that the ids can be verified."""
+    """Encode every row of the mix, and decode it again so that the ids can be verified.
+
+    Every row gives one row, repeats included. An empty text has no ids.
+    """
     return tokenized(docs).drop("starts", "ends")
 
 

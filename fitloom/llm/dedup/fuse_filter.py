@@ -45,7 +45,7 @@ class FuseFilter:
         return slots.astype(np.intp), hashes.astype(np.uint8)
 
     def _fill(self, keys: np.ndarray) -> bool:
-        """Peel off keys that are alone in a slot, round by round, and set those slots in reverse."""
+        """Peel off keys that are alone in a slot, round by round; set those slots in reverse."""
         slots, fingerprints = self._locate(keys)
         load = np.bincount(slots.ravel(), minlength=len(self.table))
         # Where one key is left in a slot, the sum of the keys' numbers names it.

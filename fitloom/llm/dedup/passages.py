@@ -28,7 +28,6 @@ from fitloom.llm.common.arrays import (
     flat_bytes,
     list_column,
     offsets_of,
-    ranges,
     run_starts,
     small_batches,
     whole_groups,
@@ -107,7 +106,7 @@ def _with_bytes(segments: DataFrame, texts: DataFrame, window: int, scratch: Scr
 
 
 def _in_bounded_groups(segments: DataFrame, window: int, limit: int, scratch: Scratch) -> DataFrame:
-    """Distinct segments with a ``key`` that equal windows share and at most ``limit`` bytes have."""
+    """Distinct segments with a ``key`` that equal windows share; ``limit`` bytes a key at most."""
     earliest = [F.min_by(name, "position").alias(name) for name in ("row_no", "start", "position")]
     ready = []
     lane_width = window - anchor_bytes(window) + 1
@@ -191,7 +190,9 @@ def _cut(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         spans = pa.StructArray.from_arrays([starts - bases[rows], ends - bases[rows]], _SPAN)
         per_text = np.searchsorted(starts, bases)
         removed_before = offsets_of(ends - starts)[per_text]
-        remaining = np.delete(data, ranges(starts - rows, ends - starts))
+        cuts = np.column_stack([starts - rows, ends - rows]).ravel()
+        stretches = np.diff(cuts, prepend=0, append=len(data))
+        remaining = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
         yield pa.record_batch(
             {
                 "doc_id": texts["doc_id"],

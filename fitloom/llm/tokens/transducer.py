@@ -79,7 +79,7 @@ def _usable(merges: Sequence[tuple[bytes, bytes]]) -> list[tuple[bytes, bytes]]:
         if left not in left_edges or right not in left_edges:
             continue
         facing = product([*right_edges[left], (left, rank)], [*left_edges[right], (right, rank)])
-        if any(ranks.get((a, b), rank) < min(a_end, b_end + 1) for (a, a_end), (b, b_end) in facing):
+        if any(ranks.get((a, b), rank) < min(a_to, b_to + 1) for (a, a_to), (b, b_to) in facing):
             continue
         ranks[left, right] = rank
         left_edges[left + right] = [*left_edges[left], (left, rank)]

@@ -59,7 +59,8 @@ def test_the_byte_check_refuses_a_colliding_digest(spark, tmp_path, monkeypatch)
     batches = [numbered(["apple", "berry"]), numbered(["apricot", "ber ry"], 2)]
     snapshots = []
     for name, rows in zip("ab", batches):
-        snapshots.append(exact.add_snapshot(documents(spark, rows), f"{tmp_path}/{name}", snapshots))
+        docs = documents(spark, rows)
+        snapshots.append(exact.add_snapshot(docs, f"{tmp_path}/{name}", snapshots))
     keepers = dict(exact.copy_groups(snapshots).select("doc_id", "keep_id").collect())
     assert keepers == {0: 0, 1: 3, 2: 2, 3: 3}
 

@@ -53,7 +53,8 @@ def test_symbols_too_large_to_pack_are_sorted():
 
 def test_a_repeat_needs_a_whole_window(spark):
     passage = prose(1, 40).replace("é", "e")[:100]
-    rows = numbered([f"<{passage}>", f"({passage})", f"[{passage[:99]}]", passage[:50], passage[50:]])
+    halves = [passage[:50], passage[50:]]
+    rows = numbered([f"<{passage}>", f"({passage})", f"[{passage[:99]}]", *halves])
     result = remove_repeated_passages(documents(spark, rows))
     assert bag(result, "doc_id", "n_removed") == Counter([(0, 0), (1, 100), (2, 0), (3, 0), (4, 0)])
 

@@ -14,14 +14,14 @@ from fitloom.llm.common import joins
 from fitloom.llm.filters.urls import CRAWL_PATTERNS, filter_urls, rule_table
 from tests.llm.corpora import bag
 
-ODD_URLS = [
-    *[None, "", "example.net/en/", "://", "http://net", "http://net/", "http://magnet/", "://net/"],
-    *["HTTP://WWW.Example.NET/en/x", "http://example.net/EN/", "http://notexample.net/en/"],
-    *["http://example.net:80/en/", "http://example.net?/en/", "http://a.com/b.net/", "x://É.ORG/fr/"],
-    *["a://b://example.com/de/", "http://a\n.org/fr/\n", "http://example.com/de", "http://.net/#?"],
-    *["http://a.com/docs/v2/login", "http://a.com/LOGIN?x", "http://ads.a.com", "http://roads.a.io"],
-    "http://a.com/" + "tag/" * 500,
-]
+ODD_URLS = [None, "", "http://a\n.org/fr/\n", "http://a.com/" + "tag/" * 500]
+ODD_URLS += """
+    example.net/en/ :// http://net http://net/ http://magnet/ ://net/ x://É.ORG/fr/ http://.net/#?
+    HTTP://WWW.Example.NET/en/x http://example.net/EN/ http://notexample.net/en/
+    http://example.net:80/en/ http://example.net?/en/ http://a.com/b.net/ a://b://example.com/de/
+    http://example.com/de http://a.com/docs/v2/login http://a.com/LOGIN?x http://ads.a.com
+    http://roads.a.io
+""".split()
 
 
 def fits(pattern: str, address: str) -> bool:
@@ -51,7 +51,8 @@ def plain_verdict(page_id, url, patterns) -> tuple:
 def judged(spark, rows, patterns):
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    pages = spark.createDataFrame(table).withColumns({c: F.lit(1) for c in ("host", "rule", "page")})
+    clashing = {name: F.lit(1) for name in ("host", "rule", "page")}
+    pages = spark.createDataFrame(table).withColumns(clashing)
     return filter_urls(pages, rule_table(spark, queries.SITE_RULES), rule_table(spark, patterns))
 
 
@@ -77,8 +78,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, monkeypatch, broadc
 
 
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
-    rows = [(n, "http://a.com/shopping/item") for n in range(5)] + [(5, "http://a.com/shopping/ad/")]
-    result = judged(spark, rows, {"/shopping/ad/": "block", "/shopping/ad*": "block", "ad": "block"})
+    rows = list(enumerate(["http://a.com/shopping/item"] * 5 + ["http://a.com/shopping/ad/"]))
+    result = judged(spark, rows, dict.fromkeys(["/shopping/ad/", "/shopping/ad*", "ad"], "block"))
     index = spark.read.parquet(*result.inputFiles()).where("NOT is_site")
     filed = dict(index.select("rule", "token").collect())
     assert filed == {"/shopping/ad/": "ad", "/shopping/ad*": "shopping", "ad": ""}

@@ -1,6 +1,7 @@
 """Logistic regression with a weight of its own for every category that the training rows hold."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -81,9 +82,9 @@ def _measure(train: TrainingSet, at: np.ndarray, n_leading: int) -> list[np.ndar
         margins, labels = block.dot(at[:-1]) + at[-1], block.extras["label"]
         chances = 0.5 + 0.5 * np.tanh(0.5 * margins)
         errors, spreads = chances - labels, chances * (1 - chances)
-        squared = SparseBlock(block.width, {}, block.lengths, block.indices, block.amounts**2)
+        squared = replace(block, amounts=block.amounts**2)
         places = np.minimum(block.indices, n_leading)
-        corner = SparseBlock(n_leading + 1, {}, block.lengths, places, block.amounts).dense().features
+        corner = replace(block, width=n_leading + 1, indices=places).dense().features
         corner[:, -1] = 1.0
         return [
             np.logaddexp(0, margins * (1 - 2 * labels)).sum(),

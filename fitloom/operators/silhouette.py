@@ -35,7 +35,7 @@ def rate_partitions(train: TrainingSet, partitions: Sequence[Partition]) -> list
         lambda block: [_totals(block, partition) for partition in partitions],
         lambda left, right: list(map(np.add, left, right)),
     )
-    scores = dense.fold(lambda block: np.array([_score(block, *p) for p in zip(partitions, totals)]))
+    scores = dense.fold(lambda block: [_score(block, *each) for each in zip(partitions, totals)])
     all_sizes = (total[:, 0].astype(np.int64) for total in totals)
     return [
         Rating(sizes, score / train.n_rows if np.count_nonzero(sizes) > 1 else None)

@@ -54,7 +54,8 @@ def value_profiles(points: DataFrame, width: int, max_bins: int) -> list[Profile
     chosen = totals.where(f"values_in_all <= {size} OR {is_quantile}")
     rows = collect_model(chosen.select("feature", "value", "n_so_far"), 3, "the feature quantiles")
     features, values, so_far = np.reshape(sorted(rows), (-1, 3)).T
-    return [(values[features == j], np.diff(so_far[features == j], prepend=0)) for j in range(width)]
+    own_rows = (features == feature for feature in range(width))
+    return [(values[own], np.diff(so_far[own], prepend=0)) for own in own_rows]
 
 
 def grow_tree(
@@ -109,9 +110,8 @@ def _histograms(
     bins = [np.searchsorted(upper, values) for upper, values in zip(edges, block.features[rows].T)]
     labels = block.extras["label"][rows].astype(np.intp)
     shape = (len(places), *edges.shape, classes)
-    cells = np.ravel_multi_index(
-        (np.searchsorted(places, reached[rows]), np.arange(len(edges))[:, None], bins, labels), shape
-    )
+    nodes, features = np.searchsorted(places, reached[rows]), np.arange(len(edges))[:, None]
+    cells = np.ravel_multi_index((nodes, features, bins, labels), shape)
     copies = np.tile(block.extras["copies"][rows], len(edges))
     return np.bincount(cells.ravel(), copies, np.prod(shape)).reshape(shape)
 

@@ -129,7 +129,8 @@ class SparseBlock:
         return DenseBlock(self.width, self.extras, features)
 
     def fastest(self) -> "Block":
-        return self.dense() if len(self) * self.width <= _DENSE_SPEEDUP * len(self.amounts) else self
+        well_filled = len(self) * self.width <= _DENSE_SPEEDUP * len(self.amounts)
+        return self.dense() if well_filled else self
 
     def dot(self, vector: np.ndarray) -> np.ndarray:
         return self._sum_per_point(self.amounts * vector[self.indices])

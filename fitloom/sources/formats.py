@@ -109,13 +109,11 @@ def vector_width(lines: DataFrame) -> int:
 def _first_field_count(lines: DataFrame, separator: str, at_least: int) -> int:
     """The field count of the first long enough line of numbers, or ``at_least`` without one.
 
-    The lowest ids nearly always settle it and let the scan skip most of the table. The other lines
-    are read only if they do not.
+    The first ids nearly always settle it. The other lines are parsed only if they do not.
     """
     numbers = with_column_once(lines, "numbers", to_numbers(F.col("line"), separator))
     usable = numbers.where(all_finite(F.col("numbers")) & (F.size("numbers") >= at_least))
-    first_id = lines.agg(F.min("line_id")).first()[0] or 0
-    early = F.col("line_id") <= min(first_id + _IDS_TO_TRY_FIRST, 2**63 - 1)
+    early = F.col("line_id") <= _IDS_TO_TRY_FIRST
     for candidates in (usable.where(early), usable.where(~early)):
         if n_fields := candidates.agg(F.min_by(F.size("numbers"), "line_id")).first()[0]:
             return n_fields

@@ -51,7 +51,8 @@ class BatchTable:
 
     def parts(self, batch_id: int) -> list[str]:
         """The subfolders of a batch that was written in partitions."""
-        return [name for name in files.list_names(self._spark, self._folder(batch_id)) if "=" in name]
+        names = files.list_names(self._spark, self._folder(batch_id))
+        return [name for name in names if "=" in name]
 
     def read_parts(self, parts: Iterable[tuple[int, str]]) -> DataFrame:
         """The rows in the named subfolders of batches. No other folder is even listed."""

@@ -101,8 +101,11 @@ CASES = {
         ("m", 4, 6, 2000.0, None, "no_label"),
         ("m", 99, 7, 2000.0, None, "no_track"),
     ]),
-    evaluation.prediction_residuals: ("true", "model_name track_id squared_error normalized_error", [
-        ("M", 3, 4, 0), ("m", 1, 2.25, 1), ("m", 2, 2.25, 1), ("m", 3, 0, 0),
+    evaluation.prediction_residuals: ("true", "*", [
+        ("M", 3, 2003, 2001, 4, 0),
+        ("m", 1, 2000, 2001.5, 2.25, 1),
+        ("m", 2, 2000, 1998.5, 2.25, 1),
+        ("m", 3, 2003, 2003, 0, 0),
     ]),
     evaluation.mean_squared_error: ("true", "*", [("M", 1, 4, 2), ("m", 3, 1.5, 1.5**0.5)]),
     evaluation.predicted_vs_actual_grid: ("model_name = 'm'", "*", [

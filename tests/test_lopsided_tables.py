@@ -100,7 +100,8 @@ def test_runs_too_large_for_one_pass_take_several(spark, monkeypatch):
     restarts = kmeans.Restarts(runs=3, max_iter=2)
     together = kmeans.fit_kmeans(points, 4, "id", 3, restarts)
     monkeypatch.setattr(frames, "MAX_MODEL_VALUES", 24)
-    np.testing.assert_allclose(kmeans.fit_kmeans(points, 4, "id", 3, restarts).centres, together.centres)
+    apart = kmeans.fit_kmeans(points, 4, "id", 3, restarts)
+    np.testing.assert_allclose(apart.centres, together.centres)
 
 
 def test_naive_bayes_with_three_thousand_classes(spark, tmp_path):

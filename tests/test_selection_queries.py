@@ -40,7 +40,7 @@ def test_tuned_trees_are_what_their_rules_say(spark, data_dir, tmp_path):
 def test_model_selection_and_its_stored_winner(spark, awkward_dir, tmp_path):
     x, y, draws = plain.census_lines_and_draws(awkward_dir, "train")
     unseen, truth = plain.census_lines(awkward_dir, "test")
-    candidates = [*product(["bayes"], [1.0, 0.01, 100.0]), *product(["logistic"], [0.01, 1e-5, 1.0])]
+    candidates = [*product(["bayes"], [1, 0.01, 100]), *product(["logistic"], [0.01, 1e-5, 1])]
 
     def predict(name, setting, rows, asked):
         if name == "bayes":
@@ -49,13 +49,14 @@ def test_model_selection_and_its_stored_winner(spark, awkward_dir, tmp_path):
         return 1.0 * (plain.with_ones(plain.z_scores(asked, like=x[rows])) @ w > 0)
 
     folds = [np.floor(5 * draws) == fold for fold in range(5)]
-    n_wrong = [sum((predict(*c, ~held, x[held]) != y[held]).sum() for held in folds) for c in candidates]
+    n_wrong = [sum((predict(*c, ~f, x[f]) != y[f]).sum() for f in folds) for c in candidates]
     best = np.argmin(n_wrong)
     said = predict(*candidates[best], draws >= 0, unseen)
+    test_error = (said != truth).mean()
     assert_rows(
         classification.income_model_selection(spark, awkward_dir, str(tmp_path)),
         [
-            (no, *c, len(y), n_wrong[no], no == best, (said != truth).mean() if no == best else None)
+            (no, *c, len(y), n_wrong[no], no == best, test_error if no == best else None)
             for no, c in enumerate(candidates)
         ],
     )

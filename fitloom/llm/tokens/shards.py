@@ -34,7 +34,7 @@ from fitloom.llm.tokens.bpe import Codec, map_texts
 from fitloom.llm.tokens.feistel import permute
 from fitloom.llm.tokens.vocabulary import read_vocabulary
 from fitloom.runtime.files import exists, qualified
-from fitloom.runtime.workspace import scratch_space, write_table
+from fitloom.runtime.workspace import release_shuffles, scratch_space
 
 _BATCH_BYTES = 4 * 2**20
 _FRAGMENTS = "slot long, sequence_no long, position long, doc_id long, packed binary"
@@ -75,6 +75,7 @@ def write_training_shards(
     key: str = "epoch-0",
     sequence_length: int = 2048,
     sequences_per_shard: int = 4096,
+    waves: int = 4,
 ) -> DataFrame:
     """Fill a new ``folder`` with shards, an ``index`` table and, last of all, a manifest.
 
@@ -83,6 +84,9 @@ def write_training_shards(
     is the first id after the vocabulary, and also pads the last sequence. The files depend only
     on the rows and these arguments, not on how the input is partitioned.
 
+    Texts are encoded once. The shards are then written in training order in ``waves``, each of
+    which scans the tokens and shuffles only its own share; that bounds the executors' disk.
+
     A null or empty text gives just an end token. Null ids come last, rows with one id are ordered
     by a hash of their tokens, and repeated rows are all written. An empty table gives no shard.
     """
@@ -101,21 +105,16 @@ def write_training_shards(
         layout = Layout(key, n_tokens, sequence_length, sequences_per_shard, token_bytes, end_token)
         lengths = stored.select("row_no", "row_key", "length")
         placed = with_total_before(lengths, [id_order(), "row_no"], F.col("length"), "at", scratch)
-        shard = F.floor(F.col("slot") / sequences_per_shard).cast("int")
-        index = (
-            join_by_row(stored, placed.select("row_no", "at"))
-            .select("row_key.doc_id", "at", "tokens")
-            .mapInArrow(partial(_cut_fragments, layout), _FRAGMENTS)
-            .repartitionById(max(layout.n_shards, 1), shard)
-            .sortWithinPartitions("slot", "position")
-            .mapInArrow(partial(_write_shards, layout, folder), from_arrow_schema(_INDEX))
-        )
-        index = write_table(index, f"{folder}/index")
+        placed = join_by_row(stored, scratch.stage(placed.select("row_no", "at")))
+        n_shards = max(layout.n_shards, 1)
+        for shards in np.array_split(np.arange(n_shards), min(waves, n_shards)):
+            _write_wave(placed, layout, range(shards[0], shards[-1] + 1), folder)
+            release_shuffles(spark)
 
     files, path = _file_system(folder)
     with files.open_output_stream(f"{path}/manifest.json") as manifest:
         manifest.write(json.dumps(asdict(layout), indent=2).encode())
-    return index
+    return spark.read.parquet(f"{folder}/index")
 
 
 def read_layout(folder: str) -> Layout:
@@ -143,7 +142,22 @@ def _encode(end_token: int, token_bytes: int, codec: Codec, texts: pa.Array) ->
     return {"tokens": binary_column(tokens, (offsets + np.arange(len(offsets))) * token_bytes)}
 
 
-def _cut_fragments(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_wave(placed: DataFrame, layout: Layout, shards: range, folder: str) -> None:
+    """Give each shard's range of slots a partition, which writes its file and its index rows."""
+    shard = F.floor(F.col("slot") / layout.sequences_per_shard).cast("int")
+    index = (
+        placed.select("row_key.doc_id", "at", "tokens")
+        .mapInArrow(partial(_cut_fragments, layout, shards), _FRAGMENTS)
+        .repartitionById(len(shards), shard - shards.start)
+        .sortWithinPartitions("slot", "position")
+        .mapInArrow(partial(_write_shards, layout, folder), from_arrow_schema(_INDEX))
+    )
+    index.write.parquet(f"{folder}/index", mode="append")
+
+
+def _cut_fragments(
+    layout: Layout, shards: range, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Cut documents where sequences end, and compress the parts better than a shuffle would."""
     compress, length = ZstdCompressor().compress, layout.sequence_length
     for batch in small_batches(batches, "tokens", _BATCH_BYTES):
@@ -155,13 +169,18 @@ def _cut_fragments(layout: Layout, batches: Iterator[pa.RecordBatch]) -> Iterato
         sequences = ranges(starts // length, n_parts)
         positions = np.maximum(starts[owners], sequences * length)
         cuts = offsets[owners] + (positions - starts[owners]) * layout.token_bytes
+        cuts = np.append(cuts, len(data))
+        slots = permute(sequences, layout.n_sequences, layout.key)
+        shard = slots // layout.sequences_per_shard
+        due = np.flatnonzero((shard >= shards.start) & (shard < shards.stop))
+        packed = [compress(data[cuts[part] : cuts[part + 1]]) for part in due]
         yield pa.record_batch(
             {
-                "slot": permute(sequences, layout.n_sequences, layout.key),
-                "sequence_no": sequences,
-                "position": positions,
-                "doc_id": batch["doc_id"].take(owners),
-                "packed": [compress(part) for part in np.split(data, cuts[1:])],
+                "slot": slots[due],
+                "sequence_no": sequences[due],
+                "position": positions[due],
+                "doc_id": batch["doc_id"].take(owners[due]),
+                "packed": pa.array(packed, pa.binary()),
             }
         )
 

@@ -37,7 +37,7 @@ from fitloom.llm.common.columns import id_order, row_key, whole_text
 from fitloom.llm.common.joins import sized_join, with_total_before
 from fitloom.llm.dedup.anchors import ALONE, ECHO, SEGMENTS, anchor_bytes, find_segments
 from fitloom.llm.dedup.suffix_array import same_prefix, suffix_array
-from fitloom.runtime.workspace import Scratch, new_folder, scratch_space, stage
+from fitloom.runtime.workspace import Scratch, new_folder, release_shuffles, scratch_space, stage
 
 _SORT_BYTES = 2**16
 _CUT_BYTES = 4 * 2**20
@@ -67,6 +67,7 @@ def remove_repeated_passages(
     texts = stage_numbered(rows, Scratch(new_folder(docs.sparkSession, "passage-texts")))
     with scratch_space(docs.sparkSession, "passages") as scratch:
         shared = scratch.stage(_shared_segments(texts, min_bytes))
+        release_shuffles(docs.sparkSession)
         segments = _with_bytes(shared.where(F.col("role") != ECHO), texts, min_bytes, scratch)
         originals = (
             _in_bounded_groups(segments, min_bytes, group_bytes, scratch)
@@ -115,6 +116,7 @@ def _in_bounded_groups(segments: DataFrame, window: int, limit: int, scratch: Sc
         distinct = scratch.stage(lanes.groupBy("key", "anchor", "content").agg(*earliest))
         sizes = distinct.groupBy("key").agg(F.sum(F.length("content")).alias("crowd"))
         crowded = scratch.stage(sizes.where(F.col("crowd") > limit))
+        release_shuffles(segments.sparkSession)
         if lane_width == 1 or crowded.isEmpty():
             return reduce(DataFrame.unionByName, ready, distinct).drop("anchor")
         marked = sized_join(distinct, crowded, "key", "left")

@@ -46,7 +46,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, and how many are live-looking or examples.
 
-    A source stands for an owner, and each of its documents for a repository.
+    A source stands for an owner, and each of its documents for a repository. In ``spans``, a
+    live-looking secret has a further span of kind ``live``, which marks what to redact.
     """
 
     def having(field: str, *values: str) -> Column:
@@ -59,16 +60,17 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(field: str, value: str) -> Column:
         return F.size(having(field, value)).cast("long").alias(f"n_{value}")
 
+    marks = F.transform(having("status", "live"), lambda f: f.withField("kind", F.lit("live")))
+    all_spans = F.array_sort(F.concat("findings", marks), lambda a, b: a["start"] - b["start"])
     base = [kind.name for kind in BASE_KINDS]
     scanned = scan_secrets(read_documents(spark, data_dir), repository="doc_id", owner="source")
     return scanned.select(
         "doc_id",
         *(counted("kind", name) for name in base),
         F.sha2(listed(having("kind", *base)), 256).alias("base_sha256"),
-        listed(F.col("findings")).alias("spans"),
+        listed(all_spans).alias("spans"),
         counted("status", "live"),
         counted("status", "example"),
-        listed(having("status", "live")).alias("live_spans"),
     )
 
 

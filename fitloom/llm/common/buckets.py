@@ -18,6 +18,12 @@ from fitloom.runtime.workspace import Scratch
 _BLOCK_BITS = 15
 
 
+def bucket_count(rows: DataFrame) -> int:
+    """One bucket per shuffle partition, as far as the session allows."""
+    most = int(rows.sparkSession.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(shuffle_partitions(rows), most)
+
+
 def write_bucketed(rows: DataFrame, path: str, key: str, buckets: int) -> DataFrame:
     """Write a new table and return a scan of it. Each task should hold few of the buckets."""
     with _table_name(rows.sparkSession) as name:
@@ -41,7 +47,7 @@ def stage_numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
     """Store rows without a shuffle, with a unique ``row_no`` and the ``block`` that holds it."""
     numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
     numbered = numbered.withColumn("block", F.shiftright("row_no", _BLOCK_BITS))
-    return write_bucketed(numbered, scratch.new_path(), "block", shuffle_partitions(rows))
+    return write_bucketed(numbered, scratch.new_path(), "block", bucket_count(rows))
 
 
 def join_by_row(numbered: DataFrame, values: DataFrame) -> DataFrame:
@@ -57,7 +63,7 @@ def join_by_row(numbered: DataFrame, values: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("row_no", *names))).alias("_values"))
     )
     own = F.col("_values")[(F.col("row_no") % 2**_BLOCK_BITS).cast("int")]
-    joined = numbered.join(per_block.hint("shuffle_hash"), "block")
+    joined = numbered.join(per_block, "block")
     return joined.select(*numbered.columns, *(own[name].alias(name) for name in names))
 
 

@@ -22,9 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.common.buckets import read_bucketed, write_bucketed
+from fitloom.llm.common.buckets import bucket_count, read_bucketed, write_bucketed
 from fitloom.llm.common.columns import id_order, row_key, whole_row_key, whole_text, without_blanks
-from fitloom.llm.common.joins import salted_join, shuffle_partitions, take_copies
+from fitloom.llm.common.joins import salted_join, take_copies
 from fitloom.llm.dedup.fuse_filter import FuseFilter
 from fitloom.runtime.workspace import scratch_space, stage, write_table
 
@@ -65,7 +65,7 @@ def add_snapshot(
     No task builds or probes a filter with more than about ``keys_per_task`` digests. ``key``
     replaces the ``row_key`` by which the members are named.
     """
-    spark, number, buckets = batch.sparkSession, len(earlier), shuffle_partitions(batch)
+    spark, number, buckets = batch.sparkSession, len(earlier), bucket_count(batch)
     rows = batch.select(
         row_key("text") if key is None else key,
         F.length(whole_text()).alias("length"),

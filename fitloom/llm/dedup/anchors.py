@@ -64,7 +64,7 @@ def _segments_from(
     """Hash, echo flag, start, window count and anchor of the segments in one step of ``data``."""
     part = data[at : at + _STEP_BYTES + window - 1]
     hashes = _rolling_hashes(part, anchor_bytes(window))
-    place_bits = len(part).bit_length()
+    place_bits = (_STEP_BYTES + window).bit_length()
     lowest = hashes >> place_bits << place_bits | np.arange(len(hashes), dtype=np.uint64)
     for reach in _doublings(1, window - anchor_bytes(window) + 1):
         lowest = np.minimum(lowest[:-reach], lowest[reach:])

@@ -21,7 +21,7 @@ class Similarity:
     """What counts as a link, and how it is searched for.
 
     Texts become candidates if they agree on all ``band_values`` values of any of ``bands`` bands.
-    With the defaults, a pair right at the threshold is missed about five times in a million, and
+    With the defaults, a pair right at the threshold is missed under five times in a million, and
     one at 0.85 about once in a hundred million. A lower threshold needs more or shorter bands.
     """
 

@@ -30,7 +30,7 @@ from fitloom.llm.common.buckets import join_by_row, stage_numbered
 from fitloom.llm.common.columns import WORD, id_order, row_key, whole_row_key, whole_text
 from fitloom.llm.common.joins import salted_join, sized_join, take_copies
 from fitloom.llm.dedup.components import component_roots, local_roots
-from fitloom.llm.dedup.pruning import Similarity
+from fitloom.llm.dedup.pruning import Meetings, Similarity
 from fitloom.llm.dedup.shingles import Shingles
 from fitloom.runtime.workspace import Scratch, scratch_space, stage
 
@@ -155,10 +155,12 @@ def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterato
     """Keep the rows with a hopeful partner. ``hops`` lead from each to its later partners."""
     for tiles in whole_groups(batches, "tile", "signature", _BATCH_BYTES):
         signatures = flat_bytes(tiles["signature"])[0].reshape(len(tiles), -1)
-        bands = tiles["band"].to_numpy()
+        tile, side, band = (tiles[name].to_numpy() for name in ("tile", "side", "band"))
+        by_band = signatures.reshape(len(tiles), similarity.bands, -1)
+        meetings = Meetings(by_band, band, pivots=np.searchsorted(tile, tile))
         hopeful = [
-            similarity.first_met(signatures, bands, similarity.prune(signatures, pairs))
-            for pairs in _pairs(tiles["tile"].to_numpy(), tiles["side"].to_numpy())
+            meetings.first(similarity.prune(signatures, meetings.maybe_first(pairs)))
+            for pairs in _pairs(tile, side)
         ]
         pairs = np.concatenate(hopeful, axis=1)
         involved = np.bincount(pairs.ravel(), minlength=len(tiles)) > 0

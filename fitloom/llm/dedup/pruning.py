@@ -60,14 +60,34 @@ class Similarity:
             pairs, matches, done = pairs.compress(hopeful, axis=1), matches[hopeful], compared
         return pairs
 
-    def first_met(self, signatures: np.ndarray, bands: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """The pairs whose first common band is the one in which they met, so each counts once."""
-        values = signatures.reshape(len(signatures), self.bands, self.band_values)
-        keys = np.pad(values, ((0, 0), (0, 0), (0, -self.band_values % 8))).view(np.uint64)
-        first = []
-        for band in range(self.bands):
-            left, right = np.ascontiguousarray(keys[:, band]).take(pairs, axis=0)
+
+class Meetings:
+    """Tells whether a pair meets for the first time, so that it counts in one band only.
+
+    Each row has been brought by one of its ``bands`` into a tile whose first row is its pivot.
+    """
+
+    def __init__(self, values: np.ndarray, bands: np.ndarray, pivots: np.ndarray) -> None:
+        """``values`` holds the signatures by row, band and place in the band."""
+        padded = np.pad(values, ((0, 0), (0, 0), (0, -values.shape[2] % 8)))
+        self._keys = np.ascontiguousarray(padded.view(np.uint64).swapaxes(0, 1))
+        self._bands = bands
+        self._like_pivot = np.zeros(len(values), np.int64)
+        for band, keys in enumerate(self._keys[:63]):
+            self._like_pivot[(keys == keys[pivots]).all(axis=1) & (band < bands)] |= 1 << band
+
+    def maybe_first(self, pairs: np.ndarray) -> np.ndarray:
+        """A quick screen: two rows that both agree with the pivot in an earlier band have met."""
+        left, right = self._like_pivot.take(pairs)
+        return pairs.compress(left & right == 0, axis=1)
+
+    def first(self, pairs: np.ndarray) -> np.ndarray:
+        found = []
+        for band, keys in enumerate(self._keys):
+            left, right = keys.take(pairs, axis=0)
             common = (left == right).all(axis=1)
-            first.append(pairs.compress(common & (bands[pairs[0]] == band), axis=1))
+            found.append(pairs.compress(common & (self._bands[pairs[0]] == band), axis=1))
             pairs = pairs.compress(~common, axis=1)
-        return np.concatenate(first, axis=1)
+            if not pairs.size:
+                break
+        return np.concatenate(found, axis=1)

@@ -28,8 +28,9 @@ def without_blanks(text: Column) -> Column:
 def row_key(*content: Column | str) -> Column:
     """A never-null join key: ``doc_id``, and a hash that tells apart rows with one id or none."""
     fields = [part for column in content for part in (column, F.isnull(column))]
-    doc_id = F.col("doc_id").cast("long")
-    return F.struct(doc_id.alias("doc_id"), F.xxhash64(*fields).alias("hash")).alias("row_key")
+    # With the very type that it has in a stored table, a join can reuse a shuffle by this key.
+    key = F.struct("doc_id", F.xxhash64(*fields)).cast("struct<doc_id: long, hash: long>")
+    return key.alias("row_key")
 
 
 def whole_row_key() -> Column:

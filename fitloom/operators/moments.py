@@ -6,7 +6,7 @@ they try.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -177,14 +177,17 @@ def _subset_moments(
     belongs: Callable[[np.ndarray, int], np.ndarray],
 ) -> list[Moments]:
     """The moments of possibly overlapping subsets, which ``belongs`` picks by each row's tag."""
-    require_model_size(n_subsets * (width + 1) ** 2, "the co-moments")
+    n_values = (width + 1) ** 2
+    require_model_size(n_values, "the co-moments")
 
-    def summarise(batch: pa.RecordBatch) -> Iterator[list[Part]]:
+    def summarise(subsets: tuple[int, ...], batch: pa.RecordBatch) -> Iterator[list[Part]]:
         rows, tags = _matrix(batch, width), batch["tag"].to_numpy()
-        yield [measure(rows[belongs(tags, subset)]) for subset in range(n_subsets)]
+        yield [measure(rows[belongs(tags, subset)]) for subset in subsets]
 
-    tagged = points.select("features", "label", tag.alias("tag"))
-    parts = fold_batches(tagged, summarise, merge_each) or [Moments.empty(width)] * n_subsets
+    tagged, parts = points.select("features", "label", tag.alias("tag")), []
+    for subsets in per_pass(range(n_subsets), n_values):
+        measured = fold_batches(tagged, partial(summarise, subsets), merge_each)
+        parts += measured or [Moments.empty(width)] * len(subsets)
     return [Moments(*part) for part in parts]
 
 

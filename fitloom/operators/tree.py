@@ -83,7 +83,7 @@ class Tree:
         """Every leaf in the form ``age > 30.0 and sex <= 0.0 => 1``."""
         leaves = [(no, node) for no, node in self.reachable() if node and node.is_leaf]
         return [
-            f"{self.rule(no, names) if no > ROOT else ''} => {node.prediction:g}".lstrip()
+            f"{self.rule(no, names) if no > ROOT else ''} => {node.prediction:g}"
             for no, node in leaves
         ]
 

@@ -1,20 +1,22 @@
 """Letting each row of a stream through once, however late its copies arrive."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitloom.runtime.frames import collect_model, local_frame
 from fitloom.streaming.batch_tables import BatchTable, MergedTable
 
+# How Spark names the folder of rows without a date.
+_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_DIRECTORY = "part string, batches array<bigint>"
+
 
 class Ledger:
     """Every key seen so far, filed under a date that all copies of a row share.
 
     A directory lists, per date, the batches that hold its keys, so a batch opens only the folders
-    of its own dates. When a date has ``max_parts`` of them, the next batch that adds to it carries
-    all its keys along and becomes its only part.
+    of its own dates. When a date has ``max_parts`` of them, the next batch that holds it carries
+    all its keys along and replaces them.
     """
 
     def __init__(
@@ -22,31 +24,31 @@ class Ledger:
     ) -> None:
         self._spark, self._key, self._day, self._max_parts = spark, key, day, max_parts
         self._rows = BatchTable(spark, f"{path}/rows", f"{schema}, is_new boolean")
-        self._entry = f"{day} date, batches array<bigint>"
-        self._directory = MergedTable(spark, f"{path}/directory", self._entry, self._newest)
+        self._directory = MergedTable(spark, f"{path}/directory", _DIRECTORY, self._newest)
+        self._part = F.concat(F.lit(f"{day}="), F.nvl(F.col(day).cast("string"), F.lit(_NO_DATE)))
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each row that no earlier batch had. A replayed batch gives the same."""
-        parts = self._parts_for(rows) if batch_id else {}
-        full = [day for day, batches in parts.items() if len(batches) >= self._max_parts]
+        known = self._batches_by_part(rows) if batch_id else {}
+        kept = {part: batches for part, batches in known.items() if len(batches) < self._max_parts}
         if not self._rows.has(batch_id):
-            folders = [(batch, f"{self._day}={day}") for day in parts for batch in parts[day]]
+            folders = [(batch, part) for part, batches in known.items() for batch in batches]
             seen = self._rows.read_parts(folders).select(self._key, self._day)
             new = rows.distinct().join(seen, self._key, "left_anti")
-            carried = seen.where(F.col(self._day).isin(full))
+            carried = seen.where(self._part.isin(known.keys() - kept))
             stored = new.withColumn("is_new", F.lit(True)).unionByName(carried, True)
             self._rows.write(stored, batch_id, partition_by=self._day)
 
-        prefix = f"{self._day}="
-        days = [date.fromisoformat(n.removeprefix(prefix)) for n in self._rows.parts(batch_id)]
-        entries = [(day, [*([] if day in full else parts.get(day, [])), batch_id]) for day in days]
-        self._directory.upsert(local_frame(self._spark, entries, self._entry), batch_id)
+        entries = [(part, [*kept.get(part, []), batch_id]) for part in self._rows.parts(batch_id)]
+        self._directory.upsert(local_frame(self._spark, entries, _DIRECTORY), batch_id)
         return self._rows.read([batch_id]).where("is_new").drop("is_new")
 
-    def _parts_for(self, rows: DataFrame) -> dict[date, list[int]]:
-        known = self._directory.read().join(rows.select(self._day).distinct(), self._day)
+    def _batches_by_part(self, rows: DataFrame) -> dict[str, list[int]]:
+        parts = rows.select(self._part.alias("part")).distinct()
+        known = self._directory.read().join(parts, "part")
         return dict(collect_model(known, self._max_parts + 1, "the dates of a batch"))
 
-    def _newest(self, entries: DataFrame) -> DataFrame:
+    @staticmethod
+    def _newest(entries: DataFrame) -> DataFrame:
         newest = F.max_by("batches", F.array_max("batches"))
-        return entries.groupBy(self._day).agg(newest.alias("batches"))
+        return entries.groupBy("part").agg(newest.alias("batches"))

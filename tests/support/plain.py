@@ -154,16 +154,22 @@ def gini(y: np.ndarray, goes_left: np.ndarray) -> float:
     return sum(2 * side.sum() * (1 - side.mean()) for side in sides if len(side))
 
 
-def tree_predictions(x, y, unseen, depth) -> np.ndarray:
+def entropy(y: np.ndarray, goes_left: np.ndarray) -> float:
+    sides = (np.unique(side, return_counts=True)[1] for side in (y[goes_left], y[~goes_left]))
+    return -sum(counts @ np.log(counts / counts.sum()) for counts in sides)
+
+
+def tree_predictions(x, y, unseen, depth, impurity=gini) -> np.ndarray:
     """Predictions of a greedy tree that tries every threshold."""
     predictions = np.full(len(unseen), float(y.mean() > 0.5))
     if depth and 0 < y.mean() < 1:
         cuts = [(j, value) for j in range(x.shape[1]) for value in np.unique(x[:, j])[:-1]]
         if cuts:
-            j, value = min(cuts, key=lambda cut: gini(y, x[:, cut[0]] <= cut[1]))
+            j, value = min(cuts, key=lambda cut: impurity(y, x[:, cut[0]] <= cut[1]))
             for side in (np.less_equal, np.greater):
                 rows, asked = side(x[:, j], value), side(unseen[:, j], value)
-                predictions[asked] = tree_predictions(x[rows], y[rows], unseen[asked], depth - 1)
+                below = x[rows], y[rows], unseen[asked]
+                predictions[asked] = tree_predictions(*below, depth - 1, impurity)
     return predictions
 
 

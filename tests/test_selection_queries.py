@@ -29,9 +29,9 @@ def test_tuned_trees_are_what_their_rules_say(spark, data_dir, tmp_path):
             assert (taken.sum(axis=0) == 1).all()
             said = [float(label) for _, label in leaves] @ taken
             assert error == pytest.approx((said != truth).mean())
-        if row.impurity == "gini":
-            exhaustive = plain.tree_predictions(*sets[0], x[fit], row.max_depth) != y[fit]
-            assert abs(row.fit_error - exhaustive.mean()) <= (0.04 if row.max_bins == 8 else 0.02)
+        impurity = getattr(plain, row.impurity)
+        exhaustive = plain.tree_predictions(*sets[0], x[fit], row.max_depth, impurity) != y[fit]
+        assert abs(row.fit_error - exhaustive.mean()) <= (0.04 if row.max_bins == 8 else 0.02)
     best = min(rows, key=lambda row: row.held_out_error)
     assert [row for row in rows if row.is_best] == [best]
     assert_rows(spark.read.parquet(str(tmp_path / "best_rules")), zip(best.rules))

@@ -21,15 +21,15 @@ class Similarity:
     """What counts as a link, and how it is searched for.
 
     Texts become candidates if they agree on all ``band_values`` values of any of ``bands`` bands.
-    With the defaults, a pair right at the threshold is missed under five times in a million, and
-    one at 0.85 about once in a hundred million. A lower threshold needs more or shorter bands.
+    With the defaults, a pair right at the threshold is missed about six times in a billion, and
+    more similar ones far less often. A lower threshold needs more or shorter bands.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 32
+    bands: int = 48
     band_values: int = 5
-    tolerance: float = 1e-7
+    tolerance: float = 1e-10
     seed: int = 42
 
     @property

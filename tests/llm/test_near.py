@@ -70,7 +70,8 @@ def test_pruning_keeps_links_and_drops_distant_pairs(shift, survives):
     agreement = (signatures[pairs[0]] == signatures[pairs[1]]).mean(axis=1)
     expected = (90 - shift) / (90 + shift)
     assert agreement.mean() == pytest.approx(expected, abs=0.01)
-    assert agreement.var() == pytest.approx(expected * (1 - expected) / 160, rel=0.15)
+    binomial = expected * (1 - expected) / similarity.n_values
+    assert agreement.var() == pytest.approx(binomial, rel=0.15)
     assert similarity.prune(signatures, pairs).shape[1] == 2000 * survives
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from fitloom.operators.scaling import Scaler
 from fitloom.operators.splits import SEED, SPLITS, split_number
 from fitloom.runtime.blocks import scramble
-from fitloom.runtime.frames import require_model_size
+from fitloom.runtime.frames import per_pass, require_model_size
 from fitloom.runtime.passes import fold_batches
 
 # The fields of Moments as the plain tuple that tasks exchange.

@@ -12,7 +12,6 @@ pytest.register_assert_rewrite("tests.support.compare")
 # The tests run thousands of tiny jobs, whose time goes into planning and compiling.
 QUICK_START = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 

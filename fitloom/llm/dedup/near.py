@@ -6,9 +6,13 @@
 3. Within a tile, Bayesian pruning drops the hopeless pairs by their signatures alone.
 4. The texts of the remaining pairs travel once per tile, and their similarity is computed exactly.
 5. Each tile returns link counts and a spanning forest. Pairs never become rows.
+
+Classes alone need fewer comparisons than link counts. A cheap first round connects the near copies
+in each large bucket, and the full search then skips the pairs within its largest class.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -32,23 +36,27 @@ from fitloom.llm.common.joins import salted_join, sized_join, take_copies
 from fitloom.llm.dedup.components import component_roots, local_roots
 from fitloom.llm.dedup.pruning import Meetings, Similarity
 from fitloom.llm.dedup.shingles import Shingles
+from fitloom.llm.dedup.tiles import (
+    RIGHT,
+    all_tiles,
+    divided_buckets,
+    outsider_tiles,
+    seats_of,
+    shared_buckets,
+    tree_tiles,
+)
 from fitloom.runtime.workspace import Scratch, scratch_space, stage
 
 _BATCH_BYTES = 2**19
 _PAIRS_AT_ONCE = 2**15
 
-# Towards the size of a slice, a text counts once for every so many shingles, and at least once.
-_SHINGLES_PER_PLACE = 256
-
-# Rows of a tile pair with all later rows (one slice), or those of the left with those of the right.
-_ONLY, _LEFT, _RIGHT = range(3)
-
 
 def jaccard_join(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     slice_size: int = 1024,
     key: Column | None = None,
+    count_links: bool = True,
 ) -> DataFrame:
     """One row per document: ``class_id``, ``class_size``, ``n_links`` and ``kept``.
 
@@ -59,6 +67,9 @@ def jaccard_join(
     Words are compared as they are written. A text of fewer words than a shingle is one shingle.
     Null, empty and blank texts have no links, so each is a class of its own. ``key`` replaces the
     ``row_key`` that the report carries.
+
+    Without ``count_links`` there is no ``n_links`` and the classes are the same, but the work on a
+    large group of near copies grows with its size instead of its square.
     """
     key, text = row_key("text") if key is None else key, F.make_valid_utf8(whole_text())
     rows = docs.select(key, text.alias("text"), text.rlike(WORD).alias("has_words"))
@@ -77,21 +88,8 @@ def jaccard_join(
                 F.min("row_no").alias("node"), F.count("*").alias("copies")
             )
         )
-        candidates = scratch.stage(
-            _tiles(nodes, similarity, slice_size, scratch)
-            .repartition("tile")
-            .sortWithinPartitions("tile", "side", "node")
-            .mapInArrow(
-                partial(_prune, similarity),
-                "tile long, place long, node long, copies long, hops array<int>",
-            )
-        )
-        verified = scratch.stage(
-            _with_texts(candidates, texts)
-            .repartition("tile")
-            .sortWithinPartitions("tile", "place")
-            .mapInArrow(partial(_verify, similarity), "node long, root long, n_links long")
-        )
+        search = _Search(texts, nodes, similarity, slice_size, scratch)
+        verified = search.all_links() if count_links else search.spanning_links()
         roots = component_roots(verified.select("node", "root"), scratch)
         per_node = (
             nodes.select("digest", "node", "copies")
@@ -106,12 +104,72 @@ def jaccard_join(
             "coalesce(root, node, row_no) AS component",
             "coalesce(copies, 1) - 1 + coalesce(others, 0) AS n_links",
         )
-        return stage(_name_classes(scratch.stage(placed)), "jaccard")
+        classes = _name_classes(scratch.stage(placed))
+        return stage(classes if count_links else classes.drop("n_links"), "jaccard")
 
 
 def drop_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class that ``jaccard_join`` finds, with all its columns."""
-    return take_copies(docs, jaccard_join(docs, similarity, key=whole_row_key()), F.col("kept"))
+    classes = jaccard_join(docs, similarity, key=whole_row_key(), count_links=False)
+    return take_copies(docs, classes, F.col("kept"))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """Finds links as rows of a ``node``, its ``root`` in one tile and its ``n_links`` there."""
+
+    texts: DataFrame
+    nodes: DataFrame
+    similarity: Similarity
+    slice_size: int
+    scratch: Scratch
+
+    def all_links(self) -> DataFrame:
+        """Every link, each counted once."""
+        seats, buckets = self._seats_and_buckets()
+        return self._links(all_tiles(self._seated_in(seats, buckets)))
+
+    def spanning_links(self) -> DataFrame:
+        """Every link but some whose ends other links already connect."""
+        seats, buckets = self._seats_and_buckets()
+        small = all_tiles(self._seated_in(seats, buckets.where("slices = 1")))
+        large = buckets.where("slices > 1")
+        if large.isEmpty():
+            return self._links(small)
+
+        crowd = self.scratch.stage(sized_join(seats, large.select("bucket"), "bucket"))
+        early = self._links(tree_tiles(self._seated_in(crowd, large)))
+        roots = component_roots(early.select("node", "root"), self.scratch)
+        crowd = crowd.join(roots, "node", "left")
+        crowd = self.scratch.stage(crowd.withColumn("component", F.coalesce("root", "node")))
+        divided = self.scratch.stage(divided_buckets(crowd, self.slice_size))
+        outsiders = outsider_tiles(self._seated_in(crowd, divided))
+        return early.unionByName(self._links(small.unionByName(outsiders)))
+
+    def _seats_and_buckets(self) -> tuple[DataFrame, DataFrame]:
+        seats = seats_of(self.nodes, self.similarity)
+        return seats, self.scratch.stage(shared_buckets(seats, self.slice_size))
+
+    def _seated_in(self, seats: DataFrame, buckets: DataFrame) -> DataFrame:
+        """The seats in these buckets, with the bucket's columns and the node's signature."""
+        signatures = self.nodes.select("node", "copies", "signature")
+        return sized_join(seats, buckets, "bucket").join(signatures, "node")
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        candidates = self.scratch.stage(
+            tiles.repartition("tile")
+            .sortWithinPartitions("tile", "side", "node")
+            .mapInArrow(
+                partial(_prune, self.similarity),
+                "tile long, place long, node long, copies long, hops array<int>",
+            )
+        )
+        return self.scratch.stage(
+            _with_texts(candidates, self.texts)
+            .repartition("tile")
+            .sortWithinPartitions("tile", "place")
+            .mapInArrow(partial(_verify, self.similarity), "node long, root long, n_links long")
+        )
 
 
 def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,29 +186,6 @@ def _sketch(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterat
         )
 
 
-def _tiles(nodes: DataFrame, similarity: Similarity, size: int, scratch: Scratch) -> DataFrame:
-    """A row with its signature for each node and each tile of a bucket that it is not alone in."""
-    band, width = F.col("band"), similarity.band_values
-    banded = nodes.withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(similarity.bands - 1))))
-    bucket = F.xxhash64(band, F.substring("signature", band * width + 1, width))
-    banded = banded.select("node", "n_shingles", "band", bucket.alias("bucket"))
-
-    places = F.sum(F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
-    slices = F.least(F.ceil(places / size), F.count("*"))
-    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n_nodes"), slices.alias("slices"))
-    buckets = scratch.stage(buckets.where("n_nodes > 1").drop("n_nodes"))
-
-    own, other = F.pmod(F.xxhash64("node"), "slices"), F.col("other")
-    side = F.when(own == other, _ONLY).when(own < other, _LEFT).otherwise(_RIGHT)
-    tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
-    return (
-        sized_join(banded.drop("n_shingles"), buckets, "bucket")
-        .join(nodes.select("node", "copies", "signature"), "node")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-        .select(tile.alias("tile"), side.alias("side"), "band", "node", "copies", "signature")
-    )
-
-
 def _prune(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the rows with a hopeful partner. ``hops`` lead from each to its later partners."""
     for tiles in whole_groups(batches, "tile", "signature", _BATCH_BYTES):
@@ -182,7 +217,7 @@ def _pairs(tiles: np.ndarray, sides: np.ndarray) -> Iterator[np.ndarray]:
     """The candidates among rows sorted by tile and side, in portions of bounded size."""
     rows = np.arange(len(tiles))
     ends = np.searchsorted(tiles, tiles, side="right")
-    rights_before = offsets_of(sides == _RIGHT)
+    rights_before = offsets_of(sides == RIGHT)
     n_partners = np.choose(sides, [ends - rows - 1, rights_before[ends] - rights_before[rows], 0])
     for some in portions(n_partners, _PAIRS_AT_ONCE):
         counts = n_partners[some]

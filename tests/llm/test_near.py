@@ -8,6 +8,7 @@ import pytest
 
 from fitloom.llm import queries
 from fitloom.llm.common import joins
+from fitloom.llm.dedup import near
 from fitloom.llm.dedup.components import component_roots
 from fitloom.llm.dedup.near import jaccard_join
 from fitloom.llm.dedup.pruning import Similarity
@@ -61,6 +62,33 @@ def test_a_large_group_is_tiled_without_losing_links(spark, monkeypatch):
     assert bag(jaccard_join(documents(spark, rows), slice_size=16), *COLUMNS) == plain_join(rows)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 2**24])
+def test_classes_are_the_same_without_link_counts(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    # Two tight groups that only one text connects, and texts close to both that have no link.
+    tight = [f"{run_of_words(first, 100)} end{n}" for first in (0, 16) for n in range(60)]
+    close = [f"{run_of_words(8, 84)} {prose(seed, 16)}" for seed in range(20)]
+    rows = odd_rows() + numbered([*tight, *close, run_of_words(8, 100)])
+    expected = Counter(row[:3] + row[4:] for row in plain_join(rows).elements())
+    assert (0, 0, 121, True) in expected
+    classes = jaccard_join(documents(spark, rows), slice_size=16, count_links=False)
+    assert bag(classes.drop("row_key"), "*") == expected
+
+
+def test_classes_of_a_large_group_take_a_fixed_number_of_tiles_per_text(spark, monkeypatch):
+    tile_rows, find_links = [], near._Search._links
+
+    def counting(search, tiles):
+        tile_rows.append(tiles.count())
+        return find_links(search, tiles)
+
+    monkeypatch.setattr(near._Search, "_links", counting)
+    rows = numbered(f"{run_of_words(0, 60)} end{n}" for n in range(3000))
+    classes = jaccard_join(documents(spark, rows), slice_size=32, count_links=False)
+    assert bag(classes, "class_id", "class_size") == {(0, 3000): 3000}
+    assert sum(tile_rows) < 3 * Similarity().bands * len(rows)
+
+
 @pytest.mark.parametrize(("shift", "survives"), [(10, True), (45, False)])
 def test_pruning_keeps_links_and_drops_distant_pairs(shift, survives):
     similarity = Similarity()

@@ -9,6 +9,7 @@ from fitloom.llm.common.columns import whole_row_key
 from fitloom.runtime.workspace import Scratch
 
 MAX_BROADCAST_BYTES = 16 * 2**20
+_COPIES_AT_ONCE = 2**12
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -58,16 +59,27 @@ def with_total_before(
 def take_copies(docs: DataFrame, report: DataFrame, copies: Column) -> DataFrame:
     """Give each row of ``docs``, with all its columns, as often as a report on those rows says.
 
-    The report is keyed by ``whole_row_key``, and the copies of a repeated row add up.
+    The report is keyed by ``whole_row_key``, and the copies of a repeated row add up. Where that
+    gives very many, they are dealt over all partitions in lots before they are made.
     """
     wanted = report.groupBy("row_key").agg(F.sum(copies.cast("long")).alias("copies"))
     by_place = [f"c{place}" for place in range(len(docs.columns))]
-    return (
+    taken = (
         docs.select("*", whole_row_key())
         .toDF(*by_place, "row_key")
         .dropDuplicates(["row_key"])
         .join(wanted.where("copies > 0"), "row_key")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        .select(*by_place)
-        .toDF(*docs.columns)
+    )
+    if not wanted.where(F.col("copies") > _COPIES_AT_ONCE).isEmpty():
+        taken = _in_lots(taken)
+    repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*by_place).toDF(*docs.columns)
+
+
+def _in_lots(taken: DataFrame) -> DataFrame:
+    copies, lot = F.col("copies"), F.lit(_COPIES_AT_ONCE)
+    return (
+        taken.withColumn("first", F.explode(F.sequence(F.lit(0), copies - 1, lot)))
+        .repartition(shuffle_partitions(taken), "row_key", "first")
+        .withColumn("copies", F.least(copies - F.col("first"), lot))
     )

@@ -1,6 +1,10 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from fitloom.llm.common.columns import whole_row_key
+from fitloom.llm.common.joins import take_copies
 from fitloom.llm.mixing import mix_sources
 from tests.llm.corpora import bag, documents, numbered, odd_rows, prose, words_of
 from tests.llm.vocabularies import rank_encoding
@@ -46,6 +50,15 @@ def test_rows_that_differ_only_in_an_extra_column_stay_apart(spark):
     assert sorted(row["extra.map"]["k"] for row in mixed) == [1, 1, 2, 2]
 
 
+def test_the_copies_of_one_much_repeated_row_are_made_by_many_tasks(spark):
+    docs = documents(spark, numbered(["hot"]) * 50_001 + numbered(["kept", "dropped"], 1))
+    report = docs.select(whole_row_key(), "doc_id")
+    taken = take_copies(docs, report, 2 - F.col("doc_id"))
+    assert taken.dtypes == docs.dtypes
+    assert dict(taken.groupBy("text").count().collect()) == {"hot": 100_002, "kept": 1}
+    assert max(n for _, n in taken.groupBy(F.spark_partition_id()).count().collect()) < 40_000
+
+
 def test_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -70,25 +70,26 @@ def filter_urls(
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path, rest = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
     urls = pages.select("page_id", _lower(host), path, rest).toDF("page_id", "host", "path", "rest")
-    page = F.struct("page_id", F.concat("host", "path", "rest").alias("address"))
-    urls = urls.withColumn("page", page)
-    own_tokens = F.regexp_extract_all(_lower(F.col("page.address")), F.lit("[a-z0-9]+"), 0)
+    # Verdicts return by row number, which stays spread out even if one id or URL fills the table.
+    urls = stage(urls.withColumn("row_no", F.monotonically_increasing_id()), "urls")
+    address = F.concat("host", "path", "rest")
+    own_tokens = F.regexp_extract_all(_lower(address), F.lit("[a-z0-9]+"), 0)
     token = F.explode(F.array_append(F.array_distinct(own_tokens), _ANY_URL))
-    tokens = urls.select("page", token.alias("token"))
+    tokens = urls.select("row_no", address.alias("address"), token.alias("token"))
 
     rules = _site_rules(sites).unionByName(_pattern_rules(patterns)).dropna().distinct()
     index = stage(_index(rules, tokens), "url-rules")
     precedence = F.struct(F.length("rule"), F.col("verdict") == "block", "rule", "verdict")
     winners = (
         sized_join(tokens, index, "token")
-        .where(F.regexp_like("page.address", "regex"))
-        .groupBy("page")
+        .where(F.regexp_like("address", "regex"))
+        .groupBy("row_no")
         .agg(
             F.max(F.when(F.col("is_site"), precedence)).alias("by_site"),
             F.max(F.when(~F.col("is_site"), precedence)).alias("by_pattern"),
         )
     )
-    return urls.join(winners, "page", "left").select(
+    return urls.join(winners, "row_no", "left").select(
         "page_id",
         "host",
         "path",

@@ -51,7 +51,7 @@ def plain_verdict(page_id, url, patterns) -> tuple:
 def judged(spark, rows, patterns):
     schema = pa.schema({"page_id": pa.int64(), "url": pa.string()})
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    clashing = {name: F.lit(1) for name in ("host", "rule", "page")}
+    clashing = {name: F.lit(1) for name in ("host", "rule", "page", "row_no", "address")}
     pages = spark.createDataFrame(table).withColumns(clashing)
     return filter_urls(pages, rule_table(spark, queries.SITE_RULES), rule_table(spark, patterns))
 
@@ -80,7 +80,8 @@ def test_the_index_finds_what_trying_every_rule_finds(spark, monkeypatch, broadc
 def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     rows = list(enumerate(["http://a.com/shopping/item"] * 5 + ["http://a.com/shopping/ad/"]))
     result = judged(spark, rows, dict.fromkeys(["/shopping/ad/", "/shopping/ad*", "ad"], "block"))
-    index = spark.read.parquet(*result.inputFiles()).where("NOT is_site")
+    index_files = [name for name in result.inputFiles() if "url-rules" in name]
+    index = spark.read.parquet(*index_files).where("NOT is_site")
     filed = dict(index.select("rule", "token").collect())
     assert filed == {"/shopping/ad/": "ad", "/shopping/ad*": "shopping", "ad": ""}
 

@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitloom.operators.features import collapse_repeats, entries
+from fitloom.operators.quantiles import value_profiles
 from fitloom.operators.tree import Tree, depth_of, predict_tree
-from fitloom.operators.tree_growing import TreeSettings, grow_tree, value_profiles
+from fitloom.operators.tree_growing import TreeSettings, grow_tree
 from fitloom.runtime.frames import collect_model, local_frame, persisted_compactly
 from fitloom.runtime.totals import with_running_totals
 from fitloom.runtime.training_set import training_set
 
+_QUANTILES_PER_BIN = 32
+
 
 def fit_tree(
     points: DataFrame,
@@ -39,10 +42,13 @@ def fit_trees(
     """
     depth = max(setting.max_depth for setting in settings)
     deepest = {setting: replace(setting, max_depth=depth) for setting in settings}
-    with persisted_compactly(collapse_repeats(points, width)) as distinct:
-        profiles = value_profiles(distinct, width, max(setting.max_bins for setting in settings))
-        with training_set(distinct, width, "label", "copies") as train:
-            grown = {s: grow_tree(train, profiles, classes, s) for s in set(deepest.values())}
+    n_quantiles = _QUANTILES_PER_BIN * max(setting.max_bins for setting in settings)
+    with (
+        persisted_compactly(collapse_repeats(points, width)) as distinct,
+        training_set(distinct, width, "label", "copies") as train,
+    ):
+        profiles = value_profiles(train, n_quantiles)
+        grown = {s: grow_tree(train, profiles, classes, s) for s in set(deepest.values())}
     return [grown[deepest[setting]].cut_off(setting.max_depth) for setting in settings]
 
 

@@ -9,25 +9,18 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fitloom.operators.features import entries
+from fitloom.operators.quantiles import Profile
 from fitloom.operators.tree import ROOT, Node, Tree
 from fitloom.runtime.blocks import DenseBlock
-from fitloom.runtime.frames import collect_model, per_pass, require_model_size
-from fitloom.runtime.totals import with_running_totals
+from fitloom.runtime.frames import per_pass, require_model_size
 from fitloom.runtime.training_set import TrainingSet
 
 IMPURITIES = ("entropy", "gini")
 
-_QUANTILES_PER_BIN = 32
 # Node numbers double with every level, and must fit a 64-bit integer.
 _MAX_DEPTH = 62
 
-# Ascending values of a feature, and how many rows lie above the value before and up to each.
-Profile = tuple[np.ndarray, np.ndarray]
-
 
 @dataclass(frozen=True)
 class TreeSettings:
@@ -44,20 +37,6 @@ class TreeSettings:
             raise ValueError(f"the depth must be 0 to {_MAX_DEPTH}, with 2 bins or more: {self}")
 
 
-def value_profiles(points: DataFrame, width: int, max_bins: int) -> list[Profile]:
-    """Per feature of dense points with ``copies``: all values, or if many, exact quantiles."""
-    size = max_bins * _QUANTILES_PER_BIN
-    per_value = entries(points, "copies").groupBy("feature", "value")
-    per_value = per_value.agg(F.sum("copies").alias("n"), F.lit(1).alias("values"))
-    totals = with_running_totals(per_value, "feature", "value", ["n", "values"])
-    is_quantile = f"n_so_far * {size} div n_in_all > (n_so_far - n) * {size} div n_in_all"
-    chosen = totals.where(f"values_in_all <= {size} OR {is_quantile}")
-    rows = collect_model(chosen.select("feature", "value", "n_so_far"), 3, "the feature quantiles")
-    features, values, so_far = np.reshape(sorted(rows), (-1, 3)).T
-    own_rows = (features == feature for feature in range(width))
-    return [(values[own], np.diff(so_far[own], prepend=0)) for own in own_rows]
-
-
 def grow_tree(
     train: TrainingSet, profiles: Sequence[Profile], classes: int, settings: TreeSettings
 ) -> Tree:

@@ -27,6 +27,15 @@ def is_covariance(matrix: np.ndarray) -> bool:
     return bool(np.isfinite(factor).all()) and np.array_equal(matrix, matrix.mT)
 
 
+def shares_of(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What ``Posteriors`` return, from each component's (rows) weighted log density per point."""
+    scores = np.fmax(scores, -sys.float_info.max)
+    top = scores.max(axis=0)
+    shares = np.exp(scores - top)
+    total = shares.sum(axis=0)
+    return shares / total, top + np.log(total)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """The weights, means and covariance matrices of k components."""
@@ -47,6 +56,11 @@ class Mixture:
     def width(self) -> int:
         return self.means.shape[1]
 
+    @property
+    def spreads(self) -> np.ndarray:
+        """Each component's standard deviation along each feature."""
+        return np.sqrt(np.diagonal(self.covariances, axis1=1, axis2=2))
+
     @property
     def n_parameters(self) -> int:
         """How many of the values can vary freely."""
@@ -62,16 +76,11 @@ class Mixture:
 
     def posteriors(self) -> Posteriors:
         """The function that tasks apply to points. Logarithms keep it right for far outliers."""
-        means, (whitenings, log_peaks) = self.means[:, :, None], self._whitenings_and_peaks()
+        means, (whitenings, log_peaks) = self.means[:, :, None], self.whitenings_and_peaks()
 
         def evaluate(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             white = whitenings @ (points.T - means)
-            scores = log_peaks[:, None] - 0.5 * np.einsum("kij,kij->kj", white, white)
-            scores = np.fmax(scores, -sys.float_info.max)
-            top = scores.max(axis=0)
-            shares = np.exp(scores - top)
-            total = shares.sum(axis=0)
-            return shares / total, top + np.log(total)
+            return shares_of(log_peaks[:, None] - 0.5 * np.einsum("kij,kij->kj", white, white))
 
         return evaluate
 
@@ -108,13 +117,13 @@ class Mixture:
             F.col("col").alias("cov_ij"),
         )
 
-    def _whitenings_and_peaks(self) -> tuple[np.ndarray, np.ndarray]:
+    def whitenings_and_peaks(self) -> tuple[np.ndarray, np.ndarray]:
         """Per component, the map to unit covariance and the log of its weighted peak density.
 
         Decomposing the correlation matrix copes with features of very different scale, and the
         floor on its eigenvalues with a component that rounding has left singular.
         """
-        spreads = np.sqrt(np.diagonal(self.covariances, axis1=1, axis2=2))
+        spreads = self.spreads
         values, axes = np.linalg.eigh(self.covariances / (spreads[:, :, None] * spreads[:, None]))
         roots = np.sqrt(np.maximum(values, np.finfo(float).eps))
         log_volumes = np.log(roots * spreads * np.sqrt(2 * np.pi)).sum(axis=1)

@@ -15,11 +15,17 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from fitloom.errors import FitloomError
+from fitloom.operators.expectation import (
+    Expectation,
+    centred_expectations,
+    expanded_expectations,
+    expansion_pays,
+    suits_expansion,
+)
 from fitloom.operators.kmeans import Clustering, Restarts, best_clusterings, draw_starting_points
-from fitloom.operators.mixture import Mixture, Posteriors, is_covariance
-from fitloom.operators.moments import Part, merge_each
+from fitloom.operators.mixture import Mixture, is_covariance
+from fitloom.operators.moments import Part
 from fitloom.operators.splits import SEED
-from fitloom.runtime.blocks import DenseBlock
 from fitloom.runtime.frames import local_frame, per_pass, require_model_size
 from fitloom.runtime.training_set import TrainingSet, training_set
 
@@ -197,34 +203,24 @@ def _run_together(train: TrainingSet, schedules: list[Schedule]) -> list[Step]:
 
 
 def _iterate(train: TrainingSet, mixtures: list[Mixture]) -> list[Step]:
-    """One EM iteration for each mixture, in a single pass."""
+    """One EM iteration for each mixture, in a single pass; in two if the quick one lost digits."""
     if not all(np.isfinite(mixture.covariances).all() for mixture in mixtures):
         raise FitloomError("the points lie so far apart that their variance overflows a double")
-    all_posteriors = [mixture.posteriors() for mixture in mixtures]
+    origin = mixtures[0].weights @ mixtures[0].means
+    if expansion_pays(mixtures) and all(suits_expansion(each, origin) for each in mixtures):
+        steps = _steps(mixtures, expanded_expectations(train, mixtures, origin))
+        if all(suits_expansion(step.after, origin) for step in steps):
+            return steps
+    return _steps(mixtures, centred_expectations(train, mixtures))
 
-    def expect(block: DenseBlock, posteriors: Posteriors) -> tuple[float, list[Part]]:
-        shares, log_density = posteriors(block.features)
-        return log_density.sum(), _weighted_moments(block.features, shares)
 
-    def merge(left: list[tuple], right: list[tuple]) -> list[tuple]:
-        return [(a[0] + b[0], merge_each(a[1], b[1])) for a, b in zip(left, right)]
-
-    totals = train.fold(lambda block: [expect(block, each) for each in all_posteriors], merge)
+def _steps(mixtures: list[Mixture], expectations: list[Expectation]) -> list[Step]:
     return [
         Step(mixture, float(log_likelihood), _maximise(mixture, parts))
-        for mixture, (log_likelihood, parts) in zip(mixtures, totals)
+        for mixture, (log_likelihood, parts) in zip(mixtures, expectations)
     ]
 
 
-def _weighted_moments(points: np.ndarray, shares: np.ndarray) -> list[Part]:
-    """The moments of the points under each row of weights, from one batched matrix product."""
-    masses = shares.sum(axis=1)
-    means = shares @ points / np.where(masses > 0, masses, 1)[:, None]
-    deviations = points.T - means[:, :, None]
-    deviations *= np.sqrt(shares)[:, None]
-    return list(zip(masses, means, deviations @ deviations.mT))
-
-
 def _maximise(mixture: Mixture, parts: list[Part]) -> Mixture:
     """Refit each component to its weighted moments. One without weight keeps its shape."""
     means, covariances = mixture.means.copy(), mixture.covariances.copy()

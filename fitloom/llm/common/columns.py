@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 BLANKS = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# By default, JSON keeps only the milliseconds of a timestamp.
+_WHOLE_TIMESTAMPS = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def whole_text() -> Column:
     """The ``text`` column, in which null counts as empty."""
@@ -35,7 +41,7 @@ def row_key(*content: Column | str) -> Column:
 
 def whole_row_key() -> Column:
     """A ``row_key`` that only rows share which are equal in every column."""
-    return row_key("text", F.to_json(F.struct("*").dropFields("text")))
+    return row_key("text", F.to_json(F.struct("*").dropFields("text"), _WHOLE_TIMESTAMPS))
 
 
 def id_order() -> Column:

@@ -59,18 +59,23 @@ def with_total_before(
 def take_copies(docs: DataFrame, report: DataFrame, copies: Column) -> DataFrame:
     """Give each row of ``docs``, with all its columns, as often as a report on those rows says.
 
-    The report is keyed by ``whole_row_key``, and the copies of a repeated row add up. Where that
-    gives very many, they are dealt over all partitions in lots before they are made.
+    The report has a row for every one, keyed by ``whole_row_key``. The texts are shuffled once and
+    stream past a hash table of the keys, unsorted. If rows repeat, they are combined before that
+    shuffle and their copies add up. Where that gives very many, they are dealt over all partitions
+    in lots before they are made.
     """
-    wanted = report.groupBy("row_key").agg(F.sum(copies.cast("long")).alias("copies"))
-    by_place = [f"c{place}" for place in range(len(docs.columns))]
-    taken = (
-        docs.select("*", whole_row_key())
-        .toDF(*by_place, "row_key")
-        .dropDuplicates(["row_key"])
-        .join(wanted.where("copies > 0"), "row_key")
+    wanted = report.groupBy("row_key").agg(
+        F.count("*").alias("n_rows"), F.sum(copies.cast("long")).alias("copies")
     )
-    if not wanted.where(F.col("copies") > _COPIES_AT_ONCE).isEmpty():
+    extremes = wanted.agg(F.max("n_rows") > 1, F.max("copies") > _COPIES_AT_ONCE)
+    rows_repeat, needs_lots = extremes.first()
+
+    by_place = [f"c{place}" for place in range(len(docs.columns))]
+    keyed = docs.select("*", whole_row_key()).toDF(*by_place, "row_key")
+    if rows_repeat:
+        keyed = keyed.dropDuplicates(["row_key"])
+    taken = keyed.join(wanted.where("copies > 0").hint("shuffle_hash"), "row_key")
+    if needs_lots:
         taken = _in_lots(taken)
     repeated = taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
     return repeated.select(*by_place).toDF(*docs.columns)

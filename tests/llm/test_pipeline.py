@@ -59,6 +59,15 @@ def test_the_copies_of_one_much_repeated_row_are_made_by_many_tasks(spark):
     assert max(n for _, n in taken.groupBy(F.spark_partition_id()).count().collect()) < 40_000
 
 
+def test_the_texts_of_distinct_rows_are_taken_without_a_sort(spark, capsys):
+    docs = documents(spark, numbered(["dropped", "once", "twice"]))
+    taken = take_copies(docs, docs.select(whole_row_key(), "doc_id"), F.col("doc_id"))
+    assert bag(taken, "text") == {("once",): 1, ("twice",): 2}
+    taken.explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
 def test_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

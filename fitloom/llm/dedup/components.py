@@ -1,5 +1,7 @@
 """Connected components, on the cluster and within a task."""
 
+from itertools import cycle
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,18 +14,12 @@ def component_roots(edges: DataFrame, scratch: Scratch) -> DataFrame:
     """Link every ``node`` of a two-column edge table to ``root``, the least of its component.
 
     Roots themselves get no row. Large-star and small-star steps (Kiveris et al., 2014) alternate
-    until only stars are left; they never add edges and take few rounds even on long chains.
+    until only stars are left; they never add edges and take few rounds even on long chains. A step
+    looks up only the nodes that are still tangled, so that side of its join soon becomes small.
     """
-    links = _downward(edges, scratch)
-    while not _only_stars(links):
-        both_ways = links.union(links.select("root", "node"))
-        least = both_ways.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"))
-        upward = links.select("root", "node").toDF("node", "larger")
-        links = _downward(sized_join(upward, least, "node").select("larger", "least"), scratch)
-
-        least = links.groupBy("node").agg(F.min("root").alias("least"))
-        smaller = sized_join(links, least, "node").select("root", "least")
-        links = _downward(smaller.union(least), scratch)
+    links, steps = _downward(edges, scratch), cycle([_large_star, _small_star])
+    while not (tangled := scratch.stage(_tangled(links))).isEmpty():
+        links = _downward(next(steps)(links, tangled), scratch)
     return links
 
 
@@ -44,9 +40,20 @@ def _downward(edges: DataFrame, scratch: Scratch) -> DataFrame:
     return scratch.stage(ends.where("node != root").distinct())
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether each node that has a root appears in no other link."""
-    ends = links.select("node", F.lit(True)).union(links.select("root", F.lit(False)))
-    per_node = ends.toDF("node", "has_root").groupBy("node")
-    tangled = per_node.agg((F.bool_or("has_root") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").isEmpty()
+def _tangled(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has a root and is in another link too, with its ``least`` root."""
+    ends = links.union(links.select("root", F.lit(None)))
+    per_node = ends.groupBy("node").agg(F.min("root").alias("least"), F.count("*").alias("n_links"))
+    return per_node.where("least IS NOT NULL AND n_links > 1").drop("n_links")
+
+
+def _large_star(links: DataFrame, tangled: DataFrame) -> DataFrame:
+    """Whatever has a tangled node as its root gets that node's least root instead."""
+    joined = sized_join(links, tangled.withColumnRenamed("node", "root"), "root", "left")
+    return joined.selectExpr("node", "coalesce(least, root) AS root")
+
+
+def _small_star(links: DataFrame, tangled: DataFrame) -> DataFrame:
+    """A tangled node keeps only its least root, and hands its other roots over to that one."""
+    joined = sized_join(links, tangled, "node", "left")
+    return joined.selectExpr("if(least < root, least, node) AS node", "root")

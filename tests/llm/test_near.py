@@ -112,6 +112,16 @@ def test_components_of_long_chains(spark):
     assert roots == Counter((n, min(chain)) for chain in chains for n in chain if n != min(chain))
 
 
+def test_components_of_a_hub_with_cycles_loops_and_repeated_edges(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    hub = [(99, spoke) for spoke in range(10, 60)]
+    edges = [*hub, *hub[:5], (10, 11), (59, 100), *combinations(range(200, 206), 2), (300, 300)]
+    with scratch_space(spark, "test") as scratch:
+        roots = bag(component_roots(spark.createDataFrame(edges), scratch), "node", "root")
+    members = {10: [*range(11, 60), 99, 100], 200: range(201, 206)}
+    assert roots == Counter((node, root) for root, nodes in members.items() for node in nodes)
+
+
 def test_empty_table(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()
 

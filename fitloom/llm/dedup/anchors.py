@@ -20,6 +20,9 @@ SEGMENTS = "key long, role byte, row_no long, start int, n_windows int, anchor i
 # continues a periodic run, so that all its windows have just occurred.
 ALONE, ACCOMPANIED, ECHO = range(3)
 
+# A key modulo this number is its lot. Equal windows are always in the same lot.
+LOTS = 128
+
 _STEP_BYTES = 2**16
 
 
@@ -31,7 +34,7 @@ def find_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     """List the segments of each row's ``data``; ``anchor`` is an offset from their ``start``.
 
     Of a batch's segments with one anchor, only the first carries the anchor's hash as ``key``.
-    The others get arbitrary keys, so that a common anchor does not pile up in one task.
+    The others get arbitrary keys of its lot, so that a common anchor does not pile up in one task.
     """
     for batch in batches:
         data, borders = flat_bytes(batch["data"])
@@ -44,7 +47,8 @@ def find_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         later = first[group] != np.arange(len(keys))
         rows = np.searchsorted(borders, starts, side="right") - 1
         row_nos = batch["row_no"].to_numpy()[rows]
-        keys[later] = scramble((row_nos + starts)[later].astype(np.uint64))
+        arbitrary = scramble((row_nos + starts)[later].astype(np.uint64))
+        keys[later] = arbitrary * LOTS + keys[later] % LOTS
         roles = np.select([echoes, counts[group] > 1], [ECHO, ACCOMPANIED], ALONE)
         yield pa.record_batch(
             {

@@ -12,6 +12,9 @@ deals them into partitions by their window's anchor (see ``anchors``):
 5. All other windows of the segments are repeats, and are cut from their texts.
 
 Hashes only route suffixes. What is removed is decided by comparing bytes.
+
+Segments overlap, so those of a repeated text are about four times its size. Steps 2 to 4 therefore
+take the anchors in several passes, and each pass gives back its disk space to the next.
 """
 
 import math
@@ -35,12 +38,16 @@ from fitloom.llm.common.arrays import (
 from fitloom.llm.common.buckets import join_by_row, stage_numbered
 from fitloom.llm.common.columns import id_order, row_key, whole_text
 from fitloom.llm.common.joins import sized_join, with_total_before
-from fitloom.llm.dedup.anchors import ALONE, ECHO, SEGMENTS, anchor_bytes, find_segments
+from fitloom.llm.dedup.anchors import ALONE, ECHO, LOTS, SEGMENTS, anchor_bytes, find_segments
 from fitloom.llm.dedup.suffix_array import same_prefix, suffix_array
 from fitloom.runtime.workspace import Scratch, new_folder, release_shuffles, scratch_space, stage
 
 _SORT_BYTES = 2**16
 _CUT_BYTES = 4 * 2**20
+# A pass takes segments up to this share of the size of all texts, unless that is too few bytes to
+# be worth its jobs.
+_PASS_SHARE = 0.5
+_MIN_PASS_BYTES = 64 * 2**20
 _RUNS = "row_no long, start int, n_windows int"
 _SPAN = ["start", "end"]
 _RESULT = (
@@ -67,13 +74,8 @@ def remove_repeated_passages(
     texts = stage_numbered(rows, Scratch(new_folder(docs.sparkSession, "passage-texts")))
     with scratch_space(docs.sparkSession, "passages") as scratch:
         shared = scratch.stage(_shared_segments(texts, min_bytes))
-        release_shuffles(docs.sparkSession)
-        segments = _with_bytes(shared.where(F.col("role") != ECHO), texts, min_bytes, scratch)
-        originals = (
-            _in_bounded_groups(segments, min_bytes, group_bytes, scratch)
-            .repartition("key")
-            .sortWithinPartitions("key")
-            .mapInArrow(partial(_first_occurrences, min_bytes), _RUNS)
+        originals = _originals(
+            shared.where(F.col("role") != ECHO), texts, min_bytes, group_bytes, scratch
         )
         signed = shared.selectExpr("row_no", "start", "n_windows").union(
             originals.selectExpr("row_no", "start + n_windows", "-n_windows")
@@ -87,13 +89,43 @@ def remove_repeated_passages(
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
     segments = texts.select("row_no", "data").mapInArrow(partial(find_segments, window), SEGMENTS)
     in_company = (F.col("role") != ALONE) | (F.count("*").over(Window.partitionBy("key")) > 1)
-    return segments.withColumn("shared", in_company).where("shared").drop("key", "shared")
+    shared = segments.withColumn("shared", in_company).where("shared")
+    return shared.withColumn("lot", F.pmod("key", F.lit(LOTS))).drop("key", "shared")
 
 
-def _with_bytes(segments: DataFrame, texts: DataFrame, window: int, scratch: Scratch) -> DataFrame:
-    """Add each segment's ``content``, and its ``position`` if all texts stood in one row."""
+def _originals(
+    shared: DataFrame, texts: DataFrame, window: int, limit: int, scratch: Scratch
+) -> DataFrame:
+    """The runs of windows in ``shared`` that nothing precedes, found for some lots at a time."""
+    spark = texts.sparkSession
     lengths = texts.select("row_no", "row_key", "length")
     bases = with_total_before(lengths, [id_order(), "row_no"], F.col("length"), "base", scratch)
+    n_passes = _pass_count(shared, texts, window)
+    found = []
+    for number in range(n_passes):
+        release_shuffles(spark)
+        chosen = shared.where(F.col("lot") % n_passes == number)
+        segments = _with_bytes(chosen, texts, bases, window)
+        with scratch_space(spark, "passage-groups") as room:
+            runs = (
+                _in_bounded_groups(segments, window, limit, room)
+                .repartition("key")
+                .sortWithinPartitions("key")
+                .mapInArrow(partial(_first_occurrences, window), _RUNS)
+            )
+            found.append(scratch.stage(runs))
+    return reduce(DataFrame.union, found)
+
+
+def _pass_count(shared: DataFrame, texts: DataFrame, window: int) -> int:
+    text_bytes = texts.agg(F.sum("length")).first()[0] or 0
+    segment_bytes = shared.agg(F.sum(F.col("n_windows") + (window - 1))).first()[0] or 0
+    bytes_each = max(_PASS_SHARE * text_bytes, _MIN_PASS_BYTES)
+    return min(int(segment_bytes // bytes_each) + 1, LOTS)
+
+
+def _with_bytes(segments: DataFrame, texts: DataFrame, bases: DataFrame, window: int) -> DataFrame:
+    """Add each segment's ``content``, and its ``position`` if all texts stood in one row."""
     wanted = F.collect_list(F.struct("start", "n_windows", "anchor")).alias("segments")
     per_text = segments.groupBy("row_no").agg(wanted).join(bases.select("row_no", "base"), "row_no")
     found = join_by_row(texts, per_text).select("row_no", "data", "base", F.inline("segments"))

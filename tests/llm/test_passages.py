@@ -2,6 +2,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from fitloom.llm import queries
+from fitloom.llm.dedup import passages
 from fitloom.llm.dedup.passages import remove_repeated_passages
 from fitloom.llm.dedup.suffix_array import suffix_array
+from fitloom.runtime.workspace import Scratch
 from tests.llm.corpora import bag, by_id, documents, numbered, odd_rows, prose
 
 
@@ -75,6 +78,26 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, window, group_
     assert result == Counter(plain_removal(rows, window))
 
 
+def test_segments_on_disk_stay_smaller_than_the_texts(spark, monkeypatch):
+    held, peaks, stage = {}, [], Scratch.stage
+
+    def measured_stage(scratch, rows):
+        table = stage(scratch, rows)
+        if "content" in table.columns:
+            n_bytes = table.selectExpr("sum(length(content))").first()[0] or 0
+            held[scratch.folder] = held.get(scratch.folder, 0) + n_bytes
+            peaks.append(sum(size for folder, size in held.items() if Path(folder).exists()))
+        return table
+
+    monkeypatch.setattr(Scratch, "stage", measured_stage)
+    monkeypatch.setattr(passages, "_MIN_PASS_BYTES", 1, raising=False)
+    texts = [prose(seed, 200) for seed in range(30)]
+    texts += [text[seed:] + prose(100 + seed, 30) for seed, text in enumerate(texts[:12])]
+    rows = numbered(texts)
+    assert removal(documents(spark, rows).coalesce(2)) == Counter(plain_removal(rows, 100))
+    assert 0 < max(peaks) < 0.5 * len("".join(texts).encode())
+
+
 def test_empty_table(spark):
     assert not removal(documents(spark, []))
 

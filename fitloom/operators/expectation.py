@@ -7,11 +7,12 @@ two matrix products; but a narrow component far from the origin would lose digit
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 
-from fitloom.operators.mixture import Mixture, Posteriors, is_covariance, shares_of
+from fitloom.operators.mixture import Mixture, Posteriors, is_covariance, turn_into_shares
 from fitloom.operators.moments import Part, merge_each
 from fitloom.runtime.blocks import DenseBlock
 from fitloom.runtime.training_set import TrainingSet
@@ -22,6 +23,11 @@ _MAX_CANCELLATION = 1e5
 # Beyond this, the products take more than twice the memory of the centred points.
 _MAX_FEATURES_PER_COMPONENT = 4
 
+_CACHE_LINE_BYTES = 64
+
+# NumPy copies the operands of a broadcast into its buffer if that can hold several of their rows.
+_UFUNC_BUFFER_VALUES = 256
+
 # A mixture's total log-likelihood, and the moments of each of its components.
 Expectation = tuple[float, list[Part]]
 
@@ -50,12 +56,30 @@ def expansion_pays(mixtures: Sequence[Mixture]) -> bool:
 def expanded_expectations(
     train: TrainingSet, mixtures: Sequence[Mixture], origin: np.ndarray
 ) -> list[Expectation]:
-    """``centred_expectations``, faster, for mixtures that suit an expansion about ``origin``."""
+    """``centred_expectations``, faster, for mixtures that suit an expansion about ``origin``.
+
+    The sums are not finite if a point lies so far out that its products overflow.
+    """
     forms = [_log_density_forms(mixture, origin) for mixture in mixtures]
-    totals = train.fold(partial(_expanded_sums, forms, origin), _merge_expanded)
+    totals = train.fold(partial(_expanded_sums, forms, origin, _Buffers()), _merge_expanded)
     return [(fit, [_about_mean(row, origin) for row in sums]) for fit, sums in totals]
 
 
+@dataclass
+class _Buffers:
+    """Matrices that a task reuses for every block, so that they stay in the processor's cache."""
+
+    stores: dict[str, np.ndarray] = field(default_factory=dict)
+
+    def matrix(self, name: str, rows: int, columns: int) -> np.ndarray:
+        """An unfilled matrix that starts on a cache line, which vector instructions favour."""
+        size = rows * columns
+        if len(self.stores.get(name, ())) < size:
+            store = np.empty(size + _CACHE_LINE_BYTES)
+            self.stores[name] = store[-store.ctypes.data % _CACHE_LINE_BYTES // store.itemsize :]
+        return self.stores[name][:size].reshape(rows, columns)
+
+
 def _centred_sums(all_posteriors: list[Posteriors], block: DenseBlock) -> list[Expectation]:
     points, results = block.features, []
     for posteriors in all_posteriors:
@@ -82,20 +106,31 @@ def _log_density_forms(mixture: Mixture, origin: np.ndarray) -> np.ndarray:
     return forms[:, *np.triu_indices(mixture.width + 1)]
 
 
-def _products(offsets: np.ndarray) -> np.ndarray:
+def _products(points: np.ndarray, origin: np.ndarray, buffers: _Buffers) -> np.ndarray:
     """A column per point: the upper triangle of the outer product of (1, offset) with itself."""
-    factors = np.vstack([np.ones(len(offsets)), offsets.T])
-    ends = np.arange(len(factors), 0, -1).cumsum()
-    products = np.empty((ends[-1], len(offsets)))
-    for row, part in enumerate(np.split(products, ends[:-1])):
-        np.multiply(factors[row], factors[row:], out=part)
+    n_points, width = points.shape
+    products = buffers.matrix("products", (width + 1) * (width + 2) // 2, n_points)
+    products[0], end = 1.0, width + 1
+    offsets = np.subtract(points.T, origin[:, None], out=products[1:end])
+    for row in range(width):
+        start, end = end, end + width - row
+        np.multiply(offsets[row], offsets[row:], out=products[start:end])
     return products
 
 
-def _expanded_sums(forms: list[np.ndarray], origin: np.ndarray, block: DenseBlock) -> list[tuple]:
-    products = _products(block.features - origin)
-    posteriors = (shares_of(form @ products) for form in forms)
-    return [(log_density.sum(), shares @ products.T) for shares, log_density in posteriors]
+def _expanded_sums(
+    forms: list[np.ndarray], origin: np.ndarray, buffers: _Buffers, block: DenseBlock
+) -> list[tuple]:
+    results = []
+    # Leaving this context also restores NumPy's buffer size.
+    with np.errstate(all="ignore"):
+        np.setbufsize(_UFUNC_BUFFER_VALUES)
+        products = _products(block.features, origin, buffers)
+        for form in forms:
+            shares = np.matmul(form, products, out=buffers.matrix("shares", len(form), len(block)))
+            log_density = turn_into_shares(shares)
+            results.append((log_density.sum(), shares @ products.T))
+    return results
 
 
 def _merge_expanded(left: list[tuple], right: list[tuple]) -> list[tuple]:

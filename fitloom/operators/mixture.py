@@ -29,11 +29,17 @@ def is_covariance(matrix: np.ndarray) -> bool:
 
 def shares_of(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """What ``Posteriors`` return, from each component's (rows) weighted log density per point."""
-    scores = np.fmax(scores, -sys.float_info.max)
+    shares = np.fmax(scores, -sys.float_info.max)
+    return shares, turn_into_shares(shares)
+
+
+def turn_into_shares(scores: np.ndarray) -> np.ndarray:
+    """Overwrite finite ``scores`` with their ``shares_of``, and return each point's log density."""
     top = scores.max(axis=0)
-    shares = np.exp(scores - top)
-    total = shares.sum(axis=0)
-    return shares / total, top + np.log(total)
+    scores -= top
+    total = np.exp(scores, out=scores).sum(axis=0)
+    scores /= total
+    return top + np.log(total)
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ from fitloom.operators.mixture import Mixture, is_covariance
 from fitloom.operators.moments import Part
 from fitloom.operators.splits import SEED
 from fitloom.runtime.frames import local_frame, per_pass, require_model_size
-from fitloom.runtime.training_set import TrainingSet, training_set
+from fitloom.runtime.training_set import TrainingSet, for_many_passes, training_set
 
 # Added to every variance, so that a component cannot shrink onto a single point.
 VARIANCE_FLOOR = 1e-6
@@ -192,13 +192,14 @@ def _run_together(train: TrainingSet, schedules: list[Schedule]) -> list[Step]:
     """Run all schedules to their end, serving those still going with one pass at a time."""
     waiting = {schedule: next(schedule) for schedule in schedules}
     results = {}
-    while waiting:
-        for schedule, step in zip(list(waiting), _iterate(train, list(waiting.values()))):
-            try:
-                waiting[schedule] = schedule.send(step)
-            except StopIteration as finished:
-                results[schedule] = finished.value
-                del waiting[schedule]
+    with for_many_passes(train) as cached:
+        while waiting:
+            for schedule, step in zip(list(waiting), _iterate(cached, list(waiting.values()))):
+                try:
+                    waiting[schedule] = schedule.send(step)
+                except StopIteration as finished:
+                    results[schedule] = finished.value
+                    del waiting[schedule]
     return [results[schedule] for schedule in schedules]
 
 

@@ -8,6 +8,7 @@ from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -43,6 +44,17 @@ def fold_batches(
     return _merge_all((pickle.loads(row.summary) for row in summaries.collect()), merge)
 
 
+def fold_items[T](items: RDD[T], summarise: Callable[[T], Summary], merge: Merge) -> Summary | None:
+    """``fold_batches`` for the items of an RDD."""
+
+    def merge_present(*parts: Summary | None) -> Summary | None:
+        return _merge_all((part for part in parts if part is not None), merge)
+
+    totals = items.mapPartitions(lambda own: [_merge_all(map(summarise, own), merge)])
+    depth = math.ceil(math.log(max(items.getNumPartitions(), 2), FAN_IN))
+    return totals.treeAggregate(None, merge_present, merge_present, depth)
+
+
 def unpickled(batch: pa.RecordBatch) -> Iterator[Any]:
     """The values that an earlier task of the same job pickled into the first column."""
     return (pickle.loads(cell.as_buffer()) for cell in batch.column(0))

@@ -13,13 +13,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitloom.runtime.blocks import Block, DenseBlock, SparseBlock
 from fitloom.runtime.frames import persisted
-from fitloom.runtime.passes import Merge, Summary, fold_batches, unpickled
+from fitloom.runtime.passes import Merge, Summary, fold_batches, fold_items, unpickled
 
 # With about this many values a block stays in the processor's cache while NumPy works on it.
 _BLOCK_VALUES = 2**15
@@ -27,12 +28,15 @@ _BLOCK_VALUES = 2**15
 # Fewer vector elements than this per task cost more to schedule than to compute.
 _MIN_TASK_VALUES = 2**16
 
+# Partitions are merged to save tasks only up to about this size.
+_MAX_TASK_BYTES = 128 * 2**20
+
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Cached blocks of points. ``n_rows`` counts every row that they stand for."""
 
-    blocks: DataFrame
+    blocks: DataFrame | RDD
     open_block: Callable[..., Block]
     partitions: int
     width: int
@@ -41,6 +45,8 @@ class TrainingSet:
     def fold(self, summarise: Callable[[Block], Summary], merge: Merge = np.add) -> Summary | None:
         """Run one distributed pass that summarises every block and merges the summaries."""
         open_block = self.open_block
+        if isinstance(self.blocks, RDD):
+            return fold_items(self.blocks, lambda arrays: summarise(open_block(*arrays)), merge)
 
         def summarise_batch(batch: pa.RecordBatch) -> Iterator[Summary]:
             return (summarise(open_block(*arrays)) for arrays in unpickled(batch))
@@ -72,6 +78,26 @@ def training_set(points: DataFrame, width: int, *extras: str) -> Iterator[Traini
         )
 
 
+@contextmanager
+def for_many_passes(train: TrainingSet) -> Iterator[TrainingSet]:
+    """The same blocks in a second cache, which pays for a fit of dozens of passes or more.
+
+    A pass over an RDD needs no query plan, and its blocks stream to Python one by one instead of
+    being copied into large Arrow batches. Each core gets as few tasks as their size allows.
+    """
+    cores = train.blocks.sparkSession.sparkContext.defaultParallelism
+    n_bytes = train.blocks.agg(F.sum(F.length("block"))).first()[0] or 0
+    partitions = min(train.partitions, cores * (n_bytes // (cores * _MAX_TASK_BYTES) + 1))
+    merged = train.blocks.coalesce(partitions) if partitions < train.partitions else train.blocks
+    blocks = merged.rdd.map(lambda row: pickle.loads(row.block))
+    # The items are pickled already; at a serialised level every pass would also decompress them.
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+    try:
+        yield replace(train, blocks=blocks, partitions=partitions)
+    finally:
+        blocks.unpersist()
+
+
 def with_block_columns(
     points: DataFrame, width: int, compute: Callable[[Block], Sequence[np.ndarray]], schema: str
 ) -> DataFrame:

@@ -3,7 +3,9 @@ import numpy as np
 from fitloom.operators import expectation
 from fitloom.operators.mixture import Mixture
 from fitloom.operators.mixture_fitting import VARIANCE_FLOOR, Convergence, refine_mixture
+from fitloom.runtime import passes
 from fitloom.runtime.training_set import training_set
+from tests.support import plain
 from tests.support.points import dense_points
 
 
@@ -36,3 +38,27 @@ def test_a_step_that_ends_on_a_narrow_far_component_keeps_its_digits(spark):
     fitted = refine_mixture(points, start, Convergence(max_iter=1))
     expected = np.cov(far.T, bias=True) + VARIANCE_FLOOR * np.eye(2)
     np.testing.assert_allclose(fitted.covariances[1], expected, atol=1e-9)
+
+
+def test_an_iteration_takes_one_task_per_core_and_the_cache_is_freed(spark):
+    context = spark.sparkContext
+    cores, tracker = context.defaultParallelism, context.statusTracker()
+    x = np.random.default_rng(2).normal(size=(700, 2))
+    points = dense_points(spark, x, np.zeros(len(x))).repartition(3 * cores, "id")
+    expected = np.full(2, 0.5), x[:2], np.stack([np.eye(2)] * 2)
+    cached = set(context._jsc.getPersistentRDDs())
+
+    fitted = refine_mixture(points, Mixture(*expected), Convergence(max_iter=2))
+    last_pass = tracker.getJobInfo(max(tracker.getJobIdsForGroup()))
+    assert max(tracker.getStageInfo(stage).numTasks for stage in last_pass.stageIds) <= cores
+    assert set(context._jsc.getPersistentRDDs()) <= cached
+    for _ in range(2):
+        _, expected = plain.em_step(x, *expected)
+    for found, wanted in zip((fitted.weights, fitted.means, fitted.covariances), expected):
+        np.testing.assert_allclose(found, wanted, atol=1e-5)
+
+
+def test_items_are_merged_as_a_tree_past_empty_partitions(spark, monkeypatch):
+    monkeypatch.setattr(passes, "FAN_IN", 3)
+    assert passes.fold_items(spark.sparkContext.parallelize(range(7), 12), np.square, np.add) == 91
+    assert passes.fold_items(spark.sparkContext.parallelize([], 2), np.square, np.add) is None

exact_dedup: shuffle only the texts whose bytes must be compared

Symptom: exact_dedup shuffled 1.23 times its input: 626 MB written and read for 0.51 GB.
Evidence: Two stages of 250 MB each moved every distinct text just to store it by digest; the byte check needs 27 MB of them.
Fix: A snapshot stores its texts from the tasks that read them and buckets only digests and row numbers; the filters' positives fetch their texts by row number. Snapshots already stored can still be matched.
Effect: at 0.6 GB of input CPU 403 -> 435 s, shuffle 0.80 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 2.96 -> 1.76 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1483 -> 1232 s, shuffle 7.96 -> 2.45 GB, spill 0.00 -> 0.00 GB, read 29.07 -> 17.57 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 204 -> 151 MB; with hot keys, at 0.6 GB of input CPU 334 -> 363 s, shuffle 0.31 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.61 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -43,17 +43,23 @@ def read_bucketed(spark: SparkSession, path: str, schema: str, key: str, buckets
         return spark.table(name)
 
 
-def stage_numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
+def write_numbered(rows: DataFrame, path: str) -> DataFrame:
     """Store rows without a shuffle, with a unique ``row_no`` and the ``block`` that holds it."""
     numbered = rows.withColumn("row_no", F.monotonically_increasing_id())
     numbered = numbered.withColumn("block", F.shiftright("row_no", _BLOCK_BITS))
-    return write_bucketed(numbered, scratch.new_path(), "block", bucket_count(rows))
+    return write_bucketed(numbered, path, "block", bucket_count(rows))
+
+
+def stage_numbered(rows: DataFrame, scratch: Scratch) -> DataFrame:
+    """``write_numbered`` into a new scratch table."""
+    return write_numbered(rows, scratch.new_path())
 
 
-def join_by_row(numbered: DataFrame, values: DataFrame) -> DataFrame:
+def join_by_row(numbered: DataFrame, values: DataFrame, narrow: bool = False) -> DataFrame:
     """Left-join ``values``, at most one row per ``row_no``, without moving the numbered table.
 
     The values travel to their block as one array, in which each row finds its own by position.
+    If they are ``narrow``, a task holds those of its bucket, and the rows stream past unsorted.
     """
     names = [name for name in values.columns if name != "row_no"]
     per_block = (
@@ -63,7 +69,7 @@ def join_by_row(numbered: DataFrame, values: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("row_no", *names))).alias("_values"))
     )
     own = F.col("_values")[(F.col("row_no") % 2**_BLOCK_BITS).cast("int")]
-    joined = numbered.join(per_block, "block")
+    joined = numbered.join(per_block.hint("shuffle_hash") if narrow else per_block, "block")
     return joined.select(*numbered.columns, *(own[name].alias(name) for name in names))
 
 

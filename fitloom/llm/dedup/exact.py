@@ -2,14 +2,15 @@
 
 Every batch becomes an immutable snapshot, a folder of these tables:
 
-- ``texts``: its distinct texts without white space, bucketed by their SHA-256 digest;
+- ``texts``: its texts without white space, numbered and stored by the tasks that read them;
+- ``digests``: their distinct SHA-256 digests in buckets, each with the number of one such text;
 - ``filters``: binary fuse filters over those digests, one per shard;
 - ``homes``: for each digest, the number of the first snapshot that holds the same bytes;
 - ``members``: the digest of each of its rows;
-- ``manifest``: its sizes, written last.
+- ``manifest``: its sizes and layout, written last.
 
 A new batch groups its own copies by digest. Its distinct digests then pass each earlier
-snapshot's filters, and only the positives join that snapshot's buckets to compare bytes.
+snapshot's filters, and only the texts of the positives are shuffled, to compare bytes.
 """
 
 import math
@@ -22,25 +23,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fitloom.llm.common.buckets import bucket_count, read_bucketed, write_bucketed
+from fitloom.llm.common.buckets import (
+    bucket_count,
+    join_by_row,
+    read_bucketed,
+    write_bucketed,
+    write_numbered,
+)
 from fitloom.llm.common.columns import id_order, row_key, whole_row_key, whole_text, without_blanks
 from fitloom.llm.common.joins import salted_join, take_copies
 from fitloom.llm.dedup.fuse_filter import FuseFilter
 from fitloom.runtime.workspace import scratch_space, stage, write_table
 
-_TEXTS = "digest binary, content binary"
+_TEXTS = "digest binary, content binary, row_no long, block long"
+_DIGESTS = "digest binary, row_no long"
 _FILTERS = "shard long, seed long, segment_length long, fingerprints binary"
 
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A finished snapshot. Its ``number`` is how many snapshots came before it."""
+    """A finished snapshot. Its ``number`` is how many snapshots came before it.
+
+    If its manifest has no ``texts_by``, the texts are bucketed by digest and have no ``digests``.
+    """
 
     spark: SparkSession
     folder: str
     number: int
     buckets: int
     shards: int
+    texts_by: str = "digest"
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Snapshot":
@@ -50,7 +62,21 @@ class Snapshot:
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
     def texts(self) -> DataFrame:
-        return read_bucketed(self.spark, f"{self.folder}/texts", _TEXTS, "digest", self.buckets)
+        return self._bucketed("texts", _TEXTS, self.texts_by)
+
+    def texts_of(self, digests: DataFrame) -> DataFrame:
+        """One ``content`` for each of these digests that is stored here, picked during the scan."""
+        wanted = digests.hint("shuffle_hash")
+        if self.texts_by == "digest":
+            found = self.texts().join(wanted, "digest", "left_semi")
+        else:
+            held = self._bucketed("digests", _DIGESTS, "digest").join(wanted, "digest", "left_semi")
+            marks = held.select("row_no", F.lit(True).alias("wanted")).hint("shuffle_hash")
+            found = join_by_row(self.texts(), marks, narrow=True).where("wanted")
+        return found.select("digest", "content")
+
+    def _bucketed(self, name: str, schema: str, key: str) -> DataFrame:
+        return read_bucketed(self.spark, f"{self.folder}/{name}", schema, key, self.buckets)
 
 
 def add_snapshot(
@@ -71,24 +97,27 @@ def add_snapshot(
         F.length(whole_text()).alias("length"),
         without_blanks(whole_text()).cast("binary").alias("content"),
     ).withColumn("digest", _digest(F.col("content")))
+    texts = write_numbered(rows, f"{folder}/texts")
     member_id = F.struct(F.lit(number).alias("snapshot"), F.monotonically_increasing_id())
-    write_table(rows.drop("content").withColumn("member_id", member_id), f"{folder}/members")
+    members = texts.select("row_key", "length", "digest", member_id.alias("member_id"))
+    write_table(members, f"{folder}/members")
 
-    distinct = rows.select("digest", "content").dropDuplicates(["digest"])
-    texts = write_bucketed(distinct, f"{folder}/texts", "digest", buckets)
-    shards = texts.count() // keys_per_task + 1
-    filters = _filter_keys(texts, shards).drop("digest").groupBy("shard")
+    distinct = texts.groupBy("digest").agg(F.min("row_no").alias("row_no"))
+    digests = write_bucketed(distinct, f"{folder}/digests", "digest", buckets)
+    shards = digests.count() // keys_per_task + 1
+    filters = _filter_keys(digests, shards).drop("digest").groupBy("shard")
     write_table(filters.applyInArrow(_build_filter, _FILTERS), f"{folder}/filters")
 
-    sightings = [texts.select("digest", F.lit(number).alias("home"))]
-    sightings += [_check_bytes(texts, _screen(texts, shards, old), old) for old in earlier]
+    layout = {"number": number, "buckets": buckets, "shards": shards, "texts_by": "block"}
+    new = Snapshot(spark, folder, **layout)
+    sightings = [digests.select("digest", F.lit(number).alias("home"))]
+    sightings += [_check_bytes(new, _screen(digests, shards, old), old) for old in earlier]
     homes = _union(sightings).groupBy("digest").agg(F.min("home").alias("home"))
     write_table(homes, f"{folder}/homes")
 
-    sizes = {"number": number, "buckets": buckets, "shards": shards}
-    manifest = [F.lit(value).alias(name) for name, value in sizes.items()]
+    manifest = [F.lit(value).alias(name) for name, value in layout.items()]
     write_table(spark.range(1, numPartitions=1).select(*manifest), f"{folder}/manifest")
-    return Snapshot(spark, folder, **sizes)
+    return new
 
 
 def copy_groups(snapshots: Sequence[Snapshot]) -> DataFrame:
@@ -149,9 +178,9 @@ def _digest(content: Column) -> Column:
     return F.unhex(F.sha2(content, 256))
 
 
-def _filter_keys(texts: DataFrame, shards: int) -> DataFrame:
+def _filter_keys(digests: DataFrame, shards: int) -> DataFrame:
     key = F.xxhash64("digest")
-    return texts.select("digest", key.alias("key"), F.pmod(key, F.lit(shards)).alias("shard"))
+    return digests.select("digest", key.alias("key"), F.pmod(key, F.lit(shards)).alias("shard"))
 
 
 def _build_filter(keys: pa.Table) -> pa.Table:
@@ -166,13 +195,13 @@ def _build_filter(keys: pa.Table) -> pa.Table:
     )
 
 
-def _screen(texts: DataFrame, tasks: int, snapshot: Snapshot) -> DataFrame:
+def _screen(digests: DataFrame, tasks: int, snapshot: Snapshot) -> DataFrame:
     """The digests that a snapshot may hold. Digests go to the filters, which are not broadcast.
 
     If the batch needs more ``tasks`` than the snapshot has shards, each filter serves several.
     """
     lanes = math.ceil(tasks / snapshot.shards)
-    keys = _filter_keys(texts, snapshot.shards)
+    keys = _filter_keys(digests, snapshot.shards)
     keys = keys.withColumn("lane", F.pmod(F.hash("key"), F.lit(lanes)))
     every_lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
     filters = snapshot.table("filters").withColumn("lane", every_lane)
@@ -189,12 +218,17 @@ def _probe_filter(keys: pa.Table, filters: pa.Table) -> pa.Table:
     return keys.select(["digest"]).filter(positive)
 
 
-def _check_bytes(texts: DataFrame, positives: DataFrame, snapshot: Snapshot) -> DataFrame:
-    """Give a positive the snapshot's number as ``home`` if the same bytes are stored there."""
-    suspects = texts.join(positives.hint("shuffle_hash"), "digest", "left_semi")
-    stored = snapshot.texts().withColumnRenamed("content", "stored")
+def _check_bytes(new: Snapshot, positives: DataFrame, old: Snapshot) -> DataFrame:
+    """Give a positive the old snapshot's number as ``home`` if the same bytes first came there.
+
+    A text that many snapshots hold is fetched from the first of them only.
+    """
+    seen_before = old.table("homes").where(F.col("home") < old.number)
+    positives = positives.join(seen_before, "digest", "left_anti")
+    suspects = new.texts_of(positives)
+    stored = old.texts_of(positives).withColumnRenamed("content", "stored")
     # As a filter the comparison would become a join key, and both sides would be shuffled by it.
-    home = F.when(F.col("content") == F.col("stored"), snapshot.number)
+    home = F.when(F.col("content") == F.col("stored"), old.number)
     return suspects.join(stored, "digest").select("digest", home.alias("home"))
 
 

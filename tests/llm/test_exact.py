@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fitloom.llm import queries
+from fitloom.llm.common.buckets import write_bucketed
 from fitloom.llm.dedup import exact
 from fitloom.llm.dedup.fuse_filter import FuseFilter
+from fitloom.runtime.workspace import stage
 from tests.llm.corpora import bag, by_id, documents, numbered, odd_rows, prose, words_of
 
 COLUMNS = ("doc_id", "keep_id", "group_size", "kept", "text_sha256")
@@ -24,6 +26,32 @@ def plain_groups(rows: list[tuple]) -> Counter:
     )
 
 
+def shuffled_bytes(plan) -> int:
+    """The uncompressed size of all rows that a finished plan has shuffled."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_bytes(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(i)) for i in range(children.size()))
+
+
+def record_shuffles(spark, monkeypatch) -> list[int]:
+    """A list that gets the shuffled bytes of every table written from now on."""
+    sizes, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def measured(rows):
+        execution = rows._jdf.queryExecution()
+        execution.toRdd().count()
+        sizes.append(shuffled_bytes(execution.executedPlan()))
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(measured))
+    return sizes
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 3, 10, 1000, 200_000])
 def test_a_filter_holds_all_its_keys_and_few_others(n):
     keys = np.random.default_rng(n).integers(2**64, size=n + 100_000, dtype=np.uint64)
@@ -65,6 +93,37 @@ def test_the_byte_check_refuses_a_colliding_digest(spark, tmp_path, monkeypatch)
     assert keepers == {0: 0, 1: 3, 2: 2, 3: 3}
 
 
+def test_texts_without_a_copy_in_another_batch_are_not_shuffled(spark, monkeypatch):
+    rows = numbered(prose(seed % 190, 2000) for seed in range(200))
+    docs = stage(documents(spark, rows), "documents")
+    sizes = record_shuffles(spark, monkeypatch)
+    assert bag(exact.find_exact_copies(docs), *COLUMNS) == plain_groups(rows)
+    assert 0 < sum(sizes) < sum(len(row[1]) for row in rows) / 4
+
+
+def test_odd_rows_in_every_snapshot_have_their_home_in_the_first(spark, tmp_path):
+    batches = [odd_rows(), [], odd_rows(), odd_rows()]
+    snapshots = []
+    for name, rows in zip("abcd", batches):
+        docs = documents(spark, rows)
+        snapshots.append(exact.add_snapshot(docs, f"{tmp_path}/{name}", snapshots))
+    assert set(bag(snapshots[-1].table("homes"), "home")) == {(0,)}
+    assert bag(exact.copy_groups(snapshots), *COLUMNS) == plain_groups(odd_rows() * 3)
+
+
+def test_a_snapshot_with_texts_bucketed_by_digest_is_still_matched(spark, tmp_path):
+    old, new = numbered(["apple", "berry", None]), numbered(["ber ry", "cherry", ""], 3)
+    model = exact.add_snapshot(documents(spark, old), f"{tmp_path}/model")
+    texts = model.texts().select("digest", "content")
+    write_bucketed(texts, f"{tmp_path}/old/texts", "digest", model.buckets)
+    for name in ("filters", "homes", "members", "manifest"):
+        model.table(name).drop("texts_by").write.parquet(f"{tmp_path}/old/{name}")
+
+    first = exact.Snapshot.open(spark, f"{tmp_path}/old")
+    second = exact.add_snapshot(documents(spark, new), f"{tmp_path}/new", [first])
+    assert bag(exact.copy_groups([first, second]), *COLUMNS) == plain_groups(old + new)
+
+
 def test_empty_table(spark):
     assert exact.find_exact_copies(documents(spark, [])).isEmpty()
 
